@@ -1,0 +1,64 @@
+"""Joins of a large, possibly skewed table to a keyed dimension.
+
+One key can carry a large share of all rows (the agency placeholder
+employee holds a tenth of the performance rows, and could hold a third).
+A plain shuffle join sends every row of that key to one task.  Two
+defences are combined:
+
+* ``hot_keys`` finds the keys whose row count reaches ``min_rows`` with a
+  partially aggregated count (map-side combine, so the hot key itself never
+  lands on one task), keeping at most ``max_keys`` of them.  Its size is
+  bounded by construction, which is what makes broadcasting it safe.
+* ``salted_join`` spreads each hot key over ``buckets`` salt values: rows of
+  the large side get a deterministic salt from a hash of their own content
+  (stable across task retries), and the dimension rows of hot keys are
+  replicated once per salt.  Cold keys keep salt 0 and are not replicated.
+
+Spark's adaptive skew-join handling stays on as a second line of defence.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+SALT = "__salt"
+HOT = "__hot"
+
+
+def hot_keys(df: DataFrame, keys: list[str], min_rows: int, max_keys: int = 1000) -> DataFrame:
+    """Keys with at least ``min_rows`` rows, at most ``max_keys`` of them (the most frequent)."""
+    counts = df.where(F.greatest(*[F.col(k).isNotNull() for k in keys]) if len(keys) > 1
+                      else F.col(keys[0]).isNotNull()).groupBy(*keys).count()
+    return (counts.where(F.col("count") >= min_rows)
+            .orderBy(F.desc("count"), *keys).limit(max_keys).select(*keys))
+
+
+def salted_join(
+    large: DataFrame,
+    dim: DataFrame,
+    keys: list[str],
+    how: str = "left",
+    *,
+    hot: DataFrame | None = None,
+    buckets: int = 32,
+) -> DataFrame:
+    """``large`` joined to ``dim`` on equal ``keys`` (plain equality), hot keys spread over salts.
+
+    ``hot`` is a bounded key list such as ``hot_keys`` returns; without it the
+    join is a plain equi-join left to Spark's planner.  ``how`` is 'left' or
+    'inner'.  Result columns: those of ``large`` then those of ``dim`` other
+    than the keys.
+    """
+    if hot is None:
+        return large.join(dim, keys, how)
+    flag = F.broadcast(hot.select(*keys, F.lit(True).alias(HOT)))
+    content = F.xxhash64(*[F.col(f"`{c}`") for c in large.columns])
+    salted_large = (large.join(flag, keys, "left")
+                    .withColumn(SALT, F.when(F.col(HOT), F.pmod(content, F.lit(buckets))).otherwise(F.lit(0)))
+                    .drop(HOT))
+    salted_dim = (dim.join(flag, keys, "left")
+                  .withColumn(SALT, F.explode(F.when(F.col(HOT), F.sequence(F.lit(0), F.lit(buckets - 1)))
+                                              .otherwise(F.array(F.lit(0)))))
+                  .drop(HOT))
+    return salted_large.join(salted_dim, [*keys, SALT], how).drop(SALT)
