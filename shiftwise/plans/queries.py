@@ -9,8 +9,20 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shiftwise.operators import model, staging, views
+from shiftwise.operators import (
+    dedup,
+    hierarchy,
+    kpis,
+    model,
+    performance,
+    quality,
+    staging,
+    stores,
+    views,
+    workforce,
+)
 from shiftwise.plans.inputs import raw, staged
+from shiftwise.sources.raw import RAW_TABLES
 
 
 # -- staging ---------------------------------------------------------------
@@ -104,3 +116,222 @@ def v_promotion_candidates(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 def v_age_vs_performance(spark: SparkSession, raw_dir: str) -> DataFrame:
     return views.v_age_vs_performance(fact(spark, raw_dir))
+
+
+# -- latest versions and the clean fact ------------------------------------
+def incremental_month_refresh(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return dedup.latest_performance(staged(spark, raw_dir, "monthly_performance"))
+
+
+def upsert_role_kpis(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return dedup.latest_role_kpis(staged(spark, raw_dir, "role_kpis"))
+
+
+def upsert_business_outcomes(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return dedup.latest_business_outcomes(staged(spark, raw_dir, "business_outcomes"))
+
+
+def upsert_dim_employee(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return dedup.current_employees(staged(spark, raw_dir, "employees"))
+
+
+def scd2_employee_history(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return dedup.employee_history(staged(spark, raw_dir, "employees"))
+
+
+def clean_fact_employee_monthly(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return dedup.clean_fact(incremental_month_refresh(spark, raw_dir), upsert_role_kpis(spark, raw_dir),
+                            upsert_dim_employee(spark, raw_dir))
+
+
+# -- workforce ---------------------------------------------------------------
+def _stores(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return staged(spark, raw_dir, "stores")
+
+
+def turnover_by_store(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return workforce.turnover_by_store(upsert_dim_employee(spark, raw_dir), _stores(spark, raw_dir))
+
+
+def turnover_by_manager(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return workforce.turnover_by_manager(upsert_dim_employee(spark, raw_dir))
+
+
+def turnover_by_tenure_band(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return workforce.turnover_by_tenure_band(upsert_dim_employee(spark, raw_dir))
+
+
+def cohort_retention_by_hire_year(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return workforce.cohort_retention_by_hire_year(upsert_dim_employee(spark, raw_dir))
+
+
+def leaver_tenure_summary(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return workforce.leaver_tenure_summary(upsert_dim_employee(spark, raw_dir))
+
+
+def salary_percentiles_by_level(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return workforce.salary_percentiles_by_level(upsert_dim_employee(spark, raw_dir))
+
+
+def approx_salary_quantiles(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return workforce.approx_salary_quantiles(upsert_dim_employee(spark, raw_dir))
+
+
+def pay_gap_by_employment_type(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return workforce.pay_gap_by_employment_type(upsert_dim_employee(spark, raw_dir))
+
+
+def headcount_by_month_department(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return workforce.headcount_by_month_department(upsert_dim_employee(spark, raw_dir), dim_date_spine(spark, raw_dir))
+
+
+def rolling_attrition_by_department(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return workforce.rolling_attrition_by_department(headcount_by_month_department(spark, raw_dir))
+
+
+def manager_scorecard(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return workforce.manager_scorecard(upsert_dim_employee(spark, raw_dir), clean_fact_employee_monthly(spark, raw_dir))
+
+
+# -- hierarchy ---------------------------------------------------------------
+def reporting_chain_depth(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return hierarchy.reporting_chain_depth(upsert_dim_employee(spark, raw_dir))
+
+
+def org_unit_headcount(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return hierarchy.org_unit_headcount(upsert_dim_employee(spark, raw_dir))
+
+
+def manager_cycle_detection(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return hierarchy.manager_cycle_detection(upsert_dim_employee(spark, raw_dir))
+
+
+# -- performance -------------------------------------------------------------
+def overtime_absenteeism_by_department(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return performance.overtime_absenteeism_by_department(clean_fact_employee_monthly(spark, raw_dir))
+
+
+def promotion_rate_by_department_year(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return performance.promotion_rate_by_department_year(clean_fact_employee_monthly(spark, raw_dir))
+
+
+def bonus_by_performance_band(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return performance.bonus_by_performance_band(clean_fact_employee_monthly(spark, raw_dir))
+
+
+def performance_rolling_3m(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return performance.performance_rolling_3m(incremental_month_refresh(spark, raw_dir))
+
+
+def performance_trend_by_employee(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return performance.performance_trend_by_employee(incremental_month_refresh(spark, raw_dir))
+
+
+def engagement_drop_alerts(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return performance.engagement_drop_alerts(incremental_month_refresh(spark, raw_dir))
+
+
+def absenteeism_outliers(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return performance.absenteeism_outliers(clean_fact_employee_monthly(spark, raw_dir))
+
+
+def department_month_over_month(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return performance.department_month_over_month(clean_fact_employee_monthly(spark, raw_dir))
+
+
+def performance_cube(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return performance.performance_cube(clean_fact_employee_monthly(spark, raw_dir))
+
+
+def productivity_pivot_by_year(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return performance.productivity_pivot_by_year(clean_fact_employee_monthly(spark, raw_dir))
+
+
+def approx_performance_quantiles_by_month(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return performance.approx_performance_quantiles_by_month(incremental_month_refresh(spark, raw_dir))
+
+
+def approx_distinct_employees_by_store_month(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return performance.approx_distinct_employees_by_store_month(clean_fact_employee_monthly(spark, raw_dir))
+
+
+def audit_sample_by_department(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return performance.audit_sample_by_department(clean_fact_employee_monthly(spark, raw_dir))
+
+
+def top_candidates_per_department(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return performance.top_candidates_per_department(v_promotion_candidates(spark, raw_dir))
+
+
+# -- stores ------------------------------------------------------------------
+def store_rank_within_city(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return stores.store_rank_within_city(upsert_business_outcomes(spark, raw_dir), _stores(spark, raw_dir))
+
+
+def store_yoy_sales_growth(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return stores.store_yoy_sales_growth(upsert_business_outcomes(spark, raw_dir))
+
+
+def underperforming_store_months(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return stores.underperforming_store_months(upsert_business_outcomes(spark, raw_dir), _stores(spark, raw_dir))
+
+
+def revenue_per_employee_by_store(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return stores.revenue_per_employee_by_store(upsert_business_outcomes(spark, raw_dir),
+                                                clean_fact_employee_monthly(spark, raw_dir))
+
+
+def store_vs_staff_satisfaction(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return stores.store_vs_staff_satisfaction(upsert_business_outcomes(spark, raw_dir),
+                                              clean_fact_employee_monthly(spark, raw_dir), _stores(spark, raw_dir))
+
+
+def top_stores_by_revenue(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return stores.top_stores_by_revenue(v_store_revenue(spark, raw_dir))
+
+
+def store_top_bottom_profile(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return stores.store_top_bottom_profile(v_store_revenue(spark, raw_dir))
+
+
+def compensation_cost_by_store_month(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return stores.compensation_cost_by_store_month(incremental_month_refresh(spark, raw_dir),
+                                                   upsert_dim_employee(spark, raw_dir))
+
+
+# -- KPIs --------------------------------------------------------------------
+def kpi_long_format(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return kpis.kpi_long_format(upsert_role_kpis(spark, raw_dir))
+
+
+def kpi_stats_by_role_and_name(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return kpis.kpi_stats_by_role_and_name(kpi_long_format(spark, raw_dir), upsert_dim_employee(spark, raw_dir))
+
+
+# -- data quality --------------------------------------------------------------
+def _raw_tables(spark: SparkSession, raw_dir: str) -> dict[str, DataFrame]:
+    return {t: raw(spark, raw_dir, t) for t in RAW_TABLES}
+
+
+def _staged_tables(spark: SparkSession, raw_dir: str) -> dict[str, DataFrame]:
+    return {t: staged(spark, raw_dir, t) for t in RAW_TABLES}
+
+
+def quarantine_raw_rows(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return quality.quarantine_raw_rows(_raw_tables(spark, raw_dir))
+
+
+def column_profile(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return quality.column_profile(_raw_tables(spark, raw_dir))
+
+
+def duplicate_key_report(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return quality.duplicate_key_report(_staged_tables(spark, raw_dir))
+
+
+def orphan_reference_report(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return quality.orphan_reference_report(_staged_tables(spark, raw_dir))
+
+
+def late_arrival_report(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return quality.late_arrival_report(_staged_tables(spark, raw_dir))
