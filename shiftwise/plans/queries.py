@@ -21,7 +21,11 @@ from shiftwise.operators import (
     views,
     workforce,
 )
+from shiftwise.plans import layers
 from shiftwise.plans.inputs import raw, staged
+from shiftwise.session import run_folder
+from shiftwise.sources.tables import TableStore
+from shiftwise.streaming import jobs
 from shiftwise.sources.raw import RAW_TABLES
 
 
@@ -335,3 +339,65 @@ def orphan_reference_report(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 def late_arrival_report(spark: SparkSession, raw_dir: str) -> DataFrame:
     return quality.late_arrival_report(_staged_tables(spark, raw_dir))
+
+
+# -- layer jobs ------------------------------------------------------------------
+def _run_roots(spark: SparkSession, purpose: str) -> tuple[str, str]:
+    root = run_folder(spark, purpose)
+    return f"{root}/staging", f"{root}/analytics"
+
+
+def build_staging_layer(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Stage into a fresh run folder under the session's checkpoint folder."""
+    staging_root, _ = _run_roots(spark, "staging")
+    return layers.build_staging_layer(spark, raw_dir, staging_root)
+
+
+def build_analytics_layer(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Stage, then build the analytics layer, in a fresh run folder; returns the 15 analytics rows."""
+    staging_root, analytics_root = _run_roots(spark, "analytics")
+    layers.build_staging_layer(spark, raw_dir, staging_root)
+    return layers.build_analytics_layer(spark, staging_root, analytics_root)
+
+
+def refresh_all(spark: SparkSession, raw_dir: str) -> DataFrame:
+    staging_root, analytics_root = _run_roots(spark, "refresh")
+    return layers.refresh_all(spark, raw_dir, staging_root, analytics_root)
+
+
+def export_bi_csv(spark: SparkSession, raw_dir: str) -> DataFrame:
+    root = run_folder(spark, "export")
+    layers.refresh_all(spark, raw_dir, f"{root}/staging", f"{root}/analytics")
+    return layers.export_bi_csv(spark, f"{root}/analytics", f"{root}/export")
+
+
+# -- streaming -------------------------------------------------------------------
+def _stream_roots(spark: SparkSession, purpose: str) -> tuple[str, str]:
+    root = run_folder(spark, purpose)
+    return f"{root}/tables", f"{root}/checkpoint"
+
+
+def stream_performance_ingest(spark: SparkSession, raw_dir: str) -> DataFrame:
+    tables, checkpoint = _stream_roots(spark, "stream-ingest")
+    jobs.ingest_performance_stream(spark, raw_dir, tables, checkpoint, file_glob="monthly_performance.parquet")
+    return TableStore(spark, tables).read("monthly_performance_latest")
+
+
+def stream_monthly_performance_avg(spark: SparkSession, raw_dir: str) -> DataFrame:
+    tables, checkpoint = _stream_roots(spark, "stream-month-avg")
+    jobs.monthly_performance_avg_stream(spark, raw_dir, tables, checkpoint, file_glob="monthly_performance.parquet")
+    return jobs.monthly_performance_avg_result(TableStore(spark, tables))
+
+
+def stream_store_achievement_alerts(spark: SparkSession, raw_dir: str) -> DataFrame:
+    tables, checkpoint = _stream_roots(spark, "stream-alerts")
+    jobs.store_achievement_alert_stream(spark, raw_dir, _stores(spark, raw_dir), tables, checkpoint,
+                                        file_glob="business_outcomes.parquet")
+    return TableStore(spark, tables).read("store_achievement_alerts")
+
+
+def stream_department_satisfaction(spark: SparkSession, raw_dir: str) -> DataFrame:
+    tables, checkpoint = _stream_roots(spark, "stream-dept-sat")
+    jobs.department_satisfaction_stream(spark, raw_dir, upsert_dim_employee(spark, raw_dir), tables, checkpoint,
+                                        file_glob="monthly_performance.parquet")
+    return jobs.department_satisfaction_result(TableStore(spark, tables))

@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, LongType, StringType, StructField, StructType, TimestampType
 
 from shiftwise.functions.nulls import null_if_token
 
@@ -77,6 +78,19 @@ def read_raw(spark: SparkSession, path: str, table: str) -> DataFrame:
               .option("emptyValue", "").csv(path))
     else:
         df = spark.read.parquet(path)
+    return bind_raw(df, table)
+
+
+def raw_schema(table: str) -> StructType:
+    """The declared schema of a raw extract (for streaming reads, which do not infer)."""
+    return StructType([StructField(name, _TYPES[t], True) for name, t in RAW_TYPES[table]])
+
+
+_TYPES = {"string": StringType(), "bigint": LongType(), "double": DoubleType(), "timestamp": TimestampType()}
+
+
+def bind_raw(df: DataFrame, table: str) -> DataFrame:
+    """Null tokens to null in text columns, known columns cast by name, unknown columns kept."""
     types = dict(RAW_TYPES[table])
     missing = [c for c in types if c not in df.columns]
     if missing:

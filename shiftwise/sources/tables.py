@@ -124,6 +124,16 @@ class TableStore:
         self._write_commit(name, record)
         return record
 
+    def publish_csv(self, name: str, df: DataFrame, *, row_count: int, csv_order: list | None = None) -> dict:
+        """Write ``df`` as a CSV-only version of ``name`` and commit it (for exports)."""
+        version = f"{time.strftime('%Y%m%dT%H%M%S')}-{uuid.uuid4().hex[:12]}"
+        ordered = df.orderBy(*csv_order) if csv_order else df
+        write_csv(csv_ready(ordered), f"{self.root}/{name}/{version}/csv")
+        record = {"table": name, "version": version, "row_count": row_count, "fingerprint": None,
+                  "columns": df.columns, "published_at": time.time(), "format": "csv"}
+        self._write_commit(name, record)
+        return record
+
     def path(self, name: str, kind: str = "parquet") -> str:
         record = self.current(name)
         if record is None:
