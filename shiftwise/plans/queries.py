@@ -13,6 +13,7 @@ from shiftwise.operators import (
     dedup,
     hierarchy,
     kpis,
+    learning,
     model,
     performance,
     quality,
@@ -401,3 +402,28 @@ def stream_department_satisfaction(spark: SparkSession, raw_dir: str) -> DataFra
     jobs.department_satisfaction_stream(spark, raw_dir, upsert_dim_employee(spark, raw_dir), tables, checkpoint,
                                         file_glob="monthly_performance.parquet")
     return jobs.department_satisfaction_result(TableStore(spark, tables))
+
+
+# -- models ------------------------------------------------------------------------
+def attrition_risk_model(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return learning.attrition_risk_model(upsert_dim_employee(spark, raw_dir), clean_fact_employee_monthly(spark, raw_dir),
+                                         model_path=f"{run_folder(spark, 'models')}/attrition")
+
+
+def salary_outlier_model(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return learning.salary_outlier_model(upsert_dim_employee(spark, raw_dir),
+                                         model_path=f"{run_folder(spark, 'models')}/salary")
+
+
+def employee_segments(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return learning.employee_segments(clean_fact_employee_monthly(spark, raw_dir),
+                                      model_path=f"{run_folder(spark, 'models')}/segments")
+
+
+def performance_forecast(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return learning.performance_forecast(incremental_month_refresh(spark, raw_dir), upsert_dim_employee(spark, raw_dir),
+                                         model_path=f"{run_folder(spark, 'models')}/performance")
+
+
+def store_sales_forecast(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return learning.store_sales_forecast(upsert_business_outcomes(spark, raw_dir))
