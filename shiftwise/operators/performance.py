@@ -92,8 +92,9 @@ def performance_trend_by_employee(performance: DataFrame, origin: str = "2022-01
 def engagement_drop_alerts(performance: DataFrame, threshold: float = 1.5, min_prior: int = 2) -> DataFrame:
     """Employee-months whose engagement fell at least ``threshold`` below the prior three months' mean.
 
-    The prior mean and the drop are computed as exact decimals, so a drop
-    of exactly the threshold is always flagged.
+    The test ``mean - x >= threshold`` is evaluated exactly, without
+    division, as ``sum - n * x >= threshold * n`` over DECIMAL values, so a
+    drop of exactly the threshold is always flagged.
     """
     window = Window.partitionBy("employee_id").orderBy(month_index(F.col("year_month"))).rangeBetween(-3, -1)
     value = F.col("engagement_index").cast(EXACT)
@@ -101,14 +102,12 @@ def engagement_drop_alerts(performance: DataFrame, threshold: float = 1.5, min_p
         "employee_id", "year_month", "engagement_index",
         F.count(value).over(window).alias("prior_n"),
         F.sum(value).over(window).alias("prior_sum"))
-    prior = F.col("prior_sum") / F.col("prior_n")
-    drop = prior - F.col("engagement_index").cast(EXACT)
-    return (scored.where(F.col("engagement_index").isNotNull() & (F.col("prior_n") >= min_prior))
-            .select("employee_id", "year_month", "engagement_index", prior.cast("double").alias("prior_avg"),
-                    drop.alias("drop_exact"))
-            .where(F.col("drop_exact") >= F.lit(threshold).cast(EXACT))
-            .select("employee_id", "year_month", "engagement_index", "prior_avg",
-                    F.col("drop_exact").cast("double").alias("engagement_drop"))
+    n = F.col("prior_n").cast("decimal(20,0)")
+    exact_drop = F.col("prior_sum") - n * value >= F.lit(threshold).cast(EXACT) * n
+    prior = F.col("prior_sum").cast("double") / F.col("prior_n").cast("double")
+    return (scored.where(F.col("engagement_index").isNotNull() & (F.col("prior_n") >= min_prior) & exact_drop)
+            .select("employee_id", "year_month", "engagement_index", prior.alias("prior_avg"),
+                    (prior - F.col("engagement_index")).alias("engagement_drop"))
             .orderBy("employee_id", "year_month"))
 
 

@@ -121,7 +121,8 @@ def store_achievement_alert_stream(
     def merge(batch: DataFrame, batch_id: int) -> None:
         if batch_id <= _applied(store, name):
             return
-        fresh = batch.dropDuplicates(keys)
+        fresh = batch.groupBy(*keys).agg(F.max("sales_achievement_pct").alias("sales_achievement_pct"),
+                                         F.max("store_type").alias("store_type"))
         if store.current(name):
             existing = store.read(name)
             fresh = existing.unionByName(fresh.join(existing.select(*keys), keys, "left_anti"))

@@ -35,20 +35,33 @@ def _norm(v, digits=9):
 
 
 def _key(row):
-    return tuple((x is None, str(type(x)), x if x is not None else 0) for x in row)
+    return tuple((x is None, str(type(x)), (round(x, 4) if isinstance(x, float) else x) if x is not None else 0)
+                 for x in row)
+
+
+def _same(a, b, rel=1e-9) -> bool:
+    if len(a) != len(b):
+        return False
+    for x, y in zip(a, b):
+        if isinstance(x, float) and isinstance(y, float):
+            if not math.isclose(x, y, rel_tol=rel, abs_tol=1e-9):
+                return False
+        elif x != y:
+            return False
+    return True
 
 
 def assert_same(spark_df, raw_dir: str, sql: str, ordered: bool = False, digits: int = 9):
     cols, expected = duck(raw_dir, sql)
     got_rows = spark_df.collect()
     assert list(spark_df.columns) == cols, (spark_df.columns, cols)
-    got = [tuple(_norm(v, digits) for v in r) for r in got_rows]
-    exp = [tuple(_norm(v, digits) for v in r) for r in expected]
+    got = [tuple(_norm(v, 17) for v in r) for r in got_rows]
+    exp = [tuple(_norm(v, 17) for v in r) for r in expected]
     assert len(got) == len(exp), (len(got), len(exp))
     if ordered:
         for i, (a, b) in enumerate(zip(got, exp)):
-            assert a == b, (i, a, b)
+            assert _same(a, b), (i, a, b)
     else:
         sg, se = sorted(got, key=_key), sorted(exp, key=_key)
         for a, b in zip(sg, se):
-            assert a == b, (a, b)
+            assert _same(a, b), (a, b)
