@@ -108,7 +108,8 @@ def clean_fact(
     with_kpis = latest_perf.drop(VERSION_COLUMN).join(kpis, KPI_KEY, "left")
     attrs = employees_now.select("employee_id", *EMPLOYEE_ATTRIBUTES)
     hot = hot_keys(latest_perf.select("employee_id"), ["employee_id"], hot_employee_rows)
-    return salted_join(with_kpis, attrs, ["employee_id"], "left", hot=hot).select(*FACT_COLUMNS)
+    return salted_join(with_kpis, attrs, ["employee_id"], "left", hot=hot,
+                       salt_columns=["year_month"]).select(*FACT_COLUMNS)
 
 
 def employee_history(staged_employees: DataFrame) -> DataFrame:

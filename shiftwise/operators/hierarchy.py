@@ -15,6 +15,8 @@ the whole expansion.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -35,21 +37,29 @@ def manager_edges(employees_now: DataFrame, include_self: bool = False) -> DataF
 
 
 def ancestor_pairs(edges: DataFrame) -> DataFrame:
-    """Every (employee, ancestor, distance) reachable by following edges, each pair once at its first distance."""
+    """Every (employee, ancestor, distance) reachable by following edges, each pair once at its first distance.
+
+    Each round's new pairs are checkpointed; the pairs found so far are the
+    union of those checkpointed pieces, so the plan of every round stays
+    flat however many rounds run.
+    """
     checkpoint_root(edges.sparkSession)
+    edges = edges.checkpoint()
     frontier = edges.select(F.col("child").alias("employee_id"), F.col("parent").alias("ancestor_id"),
-                            F.lit(1).alias("distance")).checkpoint()
-    found = frontier
+                            F.lit(1).alias("distance"))
+    pieces = [frontier]
     for _ in range(MAX_ROUNDS):
+        found = reduce(DataFrame.unionByName, pieces)
         step = (frontier.join(edges, frontier["ancestor_id"] == edges["child"], "inner")
                 .select("employee_id", F.col("parent").alias("ancestor_id"), (F.col("distance") + 1).alias("distance")))
-        fresh = step.join(found.select("employee_id", "ancestor_id"), ["employee_id", "ancestor_id"], "left_anti")
-        fresh = fresh.groupBy("employee_id", "ancestor_id").agg(F.min("distance").alias("distance")).checkpoint()
+        fresh = (step.join(found.select("employee_id", "ancestor_id"), ["employee_id", "ancestor_id"], "left_anti")
+                 .groupBy("employee_id", "ancestor_id").agg(F.min("distance").alias("distance"))
+                 .checkpoint())
         if fresh.isEmpty():
             break
-        found = found.unionByName(fresh).checkpoint()
+        pieces.append(fresh)
         frontier = fresh
-    return found
+    return reduce(DataFrame.unionByName, pieces)
 
 
 def reporting_chain_depth(employees_now: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ defences are combined:
   bounded by construction, which is what makes broadcasting it safe.
 * ``salted_join`` spreads each hot key over ``buckets`` salt values: rows of
   the large side get a deterministic salt from a hash of their own content
-  (stable across task retries), and the dimension rows of hot keys are
+  (stable across task retries) of chosen grain columns, and the dimension rows of hot keys are
   replicated once per salt.  Cold keys keep salt 0 and are not replicated.
 
 Spark's adaptive skew-join handling stays on as a second line of defence.
@@ -42,18 +42,22 @@ def salted_join(
     *,
     hot: DataFrame | None = None,
     buckets: int = 32,
+    salt_columns: list[str] | None = None,
 ) -> DataFrame:
     """``large`` joined to ``dim`` on equal ``keys`` (plain equality), hot keys spread over salts.
 
     ``hot`` is a bounded key list such as ``hot_keys`` returns; without it the
     join is a plain equi-join left to Spark's planner.  ``how`` is 'left' or
-    'inner'.  Result columns: those of ``large`` then those of ``dim`` other
-    than the keys.
+    'inner'.  ``salt_columns`` (default: the keys) are hashed to pick a
+    row's salt; naming only columns the query reads anyway keeps Parquet
+    column pruning intact, and any salt is correct because the dimension
+    rows of a hot key exist under every salt.  Result columns: those of
+    ``large`` then those of ``dim`` other than the keys.
     """
     if hot is None:
         return large.join(dim, keys, how)
     flag = F.broadcast(hot.select(*keys, F.lit(True).alias(HOT)))
-    content = F.xxhash64(*[F.col(f"`{c}`") for c in large.columns])
+    content = F.xxhash64(*[F.col(f"`{c}`") for c in (salt_columns or keys)])
     salted_large = (large.join(flag, keys, "left")
                     .withColumn(SALT, F.when(F.col(HOT), F.pmod(content, F.lit(buckets))).otherwise(F.lit(0)))
                     .drop(HOT))

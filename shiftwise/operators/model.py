@@ -120,5 +120,6 @@ def fact_employee_monthly(
         (perf["employee_id"] == kpis["k_employee_id"]) & perf["year_month"].eqNullSafe(kpis["k_year_month"]),
         "left").drop("k_employee_id", "k_year_month")
     hot = hot_keys(perf.select("employee_id"), ["employee_id"], hot_employee_rows)
-    joined = salted_join(with_kpis, _employee_attributes(employees), ["employee_id"], "left", hot=hot)
+    joined = salted_join(with_kpis, _employee_attributes(employees), ["employee_id"], "left", hot=hot,
+                         salt_columns=["year_month", "Extracted_At"])
     return joined.select(*FACT_COLUMNS)

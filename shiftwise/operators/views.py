@@ -51,7 +51,8 @@ def v_salary_by_job_level(employees: DataFrame) -> DataFrame:
 
 def v_performance_by_month(fact: DataFrame) -> DataFrame:
     """Average rating and number of ratings per month."""
-    return (_non_null(fact, "year", "month", "year_month").groupBy("year", "month", "year_month").agg(
+    # year and month derive from year_month, so one null test covers all three keys.
+    return (_non_null(fact, "year_month").groupBy("year", "month", "year_month").agg(
         exact_mean(F.col("performance_rating"), 3).alias("avg_performance"),
         F.count("performance_rating").alias("employee_count"))
         .orderBy("year_month"))

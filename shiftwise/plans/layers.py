@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import hashlib
 import json
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -86,6 +87,19 @@ def _publish(store: TableStore, name: str, df: DataFrame, fingerprint: str | Non
     return int(record["row_count"])
 
 
+def _publish_all(store: TableStore, tables: list[tuple[str, DataFrame]], fingerprint: str | None, resume: bool,
+                 parallelism: int) -> list[tuple[str, int]]:
+    """Publish independent tables as concurrent Spark jobs; rows keep the given order."""
+    if parallelism <= 1:
+        return [(name, _publish(store, name, df, fingerprint, resume)) for name, df in tables]
+    with ThreadPoolExecutor(max_workers=min(parallelism, len(tables))) as pool:
+        futures = [(name, pool.submit(_publish, store, name, df, fingerprint, resume)) for name, df in tables]
+        return [(name, f.result()) for name, f in futures]
+
+
+DEFAULT_PARALLELISM = 8
+
+
 def build_staging_layer(
     spark: SparkSession,
     raw_dir: str,
@@ -94,14 +108,16 @@ def build_staging_layer(
     *,
     fingerprint: str | None = None,
     resume: bool = False,
+    parallelism: int = DEFAULT_PARALLELISM,
 ) -> DataFrame:
-    """Stage the five raw extracts and publish them (Parquet and CSV); one summary row per table."""
+    """Stage the five raw extracts and publish them (Parquet and CSV); one summary row per table.
+
+    The five tables are independent, so they are written as concurrent
+    Spark jobs that share the cluster.
+    """
     store = TableStore(spark, staging_root)
-    rows = []
-    for table in RAW_TABLES:
-        staged = stage_table(table, read_raw(spark, raw_path(raw_dir, table), table), as_of)
-        rows.append((table, _publish(store, table, staged, fingerprint, resume)))
-    return _summary(spark, rows)
+    tables = [(t, stage_table(t, read_raw(spark, raw_path(raw_dir, t), t), as_of)) for t in RAW_TABLES]
+    return _summary(spark, _publish_all(store, tables, fingerprint, resume, parallelism))
 
 
 def build_analytics_layer(
@@ -111,8 +127,13 @@ def build_analytics_layer(
     *,
     fingerprint: str | None = None,
     resume: bool = False,
+    parallelism: int = DEFAULT_PARALLELISM,
 ) -> DataFrame:
-    """Build and publish the four dimensions, the fact and the ten views from published staged tables."""
+    """Build and publish the four dimensions, the fact and the ten views from published staged tables.
+
+    Dimensions and the fact are written first (concurrently); the views
+    then read the written fact and are written concurrently as well.
+    """
     staged = TableStore(spark, staging_root)
     emp = staged.read("employees")
     stores_ = staged.read("stores")
@@ -120,28 +141,27 @@ def build_analytics_layer(
     kpis = staged.read("role_kpis")
     outcomes = staged.read("business_outcomes")
     out = TableStore(spark, analytics_root)
-    rows = []
-
-    def publish(name: str, df: DataFrame) -> None:
-        rows.append((name, _publish(out, name, df, fingerprint, resume)))
-
-    publish("dim_employee", model.dim_employee(emp))
-    publish("dim_store", model.dim_store(stores_))
-    publish("dim_manager", model.dim_manager(emp))
-    publish("dim_date", model.dim_date(perf))
-    publish("fact_employee_monthly", model.fact_employee_monthly(perf, kpis, emp))
+    first = _publish_all(out, [
+        ("dim_employee", model.dim_employee(emp)),
+        ("dim_store", model.dim_store(stores_)),
+        ("dim_manager", model.dim_manager(emp)),
+        ("dim_date", model.dim_date(perf)),
+        ("fact_employee_monthly", model.fact_employee_monthly(perf, kpis, emp)),
+    ], fingerprint, resume, parallelism)
     fact = out.read("fact_employee_monthly")
-    publish("v_turnover_by_department", views.v_turnover_by_department(emp))
-    publish("v_salary_by_job_level", views.v_salary_by_job_level(emp))
-    publish("v_performance_by_month", views.v_performance_by_month(fact))
-    publish("v_manager_team_performance", views.v_manager_team_performance(fact, emp))
-    publish("v_training_vs_performance", views.v_training_vs_performance(fact))
-    publish("v_store_revenue", views.v_store_revenue(outcomes, stores_))
-    publish("v_satisfaction_by_department", views.v_satisfaction_by_department(fact))
-    publish("v_productivity_by_role", views.v_productivity_by_role(fact))
-    publish("v_promotion_candidates", views.v_promotion_candidates(fact, emp))
-    publish("v_age_vs_performance", views.v_age_vs_performance(fact))
-    return _summary(spark, rows)
+    second = _publish_all(out, [
+        ("v_turnover_by_department", views.v_turnover_by_department(emp)),
+        ("v_salary_by_job_level", views.v_salary_by_job_level(emp)),
+        ("v_performance_by_month", views.v_performance_by_month(fact)),
+        ("v_manager_team_performance", views.v_manager_team_performance(fact, emp)),
+        ("v_training_vs_performance", views.v_training_vs_performance(fact)),
+        ("v_store_revenue", views.v_store_revenue(outcomes, stores_)),
+        ("v_satisfaction_by_department", views.v_satisfaction_by_department(fact)),
+        ("v_productivity_by_role", views.v_productivity_by_role(fact)),
+        ("v_promotion_candidates", views.v_promotion_candidates(fact, emp)),
+        ("v_age_vs_performance", views.v_age_vs_performance(fact)),
+    ], fingerprint, resume, parallelism)
+    return _summary(spark, first + second)
 
 
 def refresh_all(

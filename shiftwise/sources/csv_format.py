@@ -17,12 +17,19 @@ TIMESTAMP_FORMAT = "yyyy-MM-dd HH:mm:ss.SSSSSS"
 
 
 def plain_decimal(col: Column) -> Column:
-    """A DOUBLE as plain decimal text, with no exponent and no trailing zeros."""
+    """A DOUBLE as plain decimal text, with no exponent and no trailing zeros.
+
+    Spark prints doubles in their shortest round-trip form, which is already
+    plain between 1e-3 and 1e7; only values outside that range take the
+    DECIMAL(38,18) route and have their trailing zeros trimmed.
+    """
+    magnitude = F.abs(col)
+    needs_rewrite = (magnitude >= F.lit(1e7)) | ((magnitude < F.lit(1e-3)) & (magnitude > F.lit(0.0)))
     text = col.try_cast("decimal(38,18)").cast("string")
     text = F.regexp_replace(F.regexp_replace(text, r"(\.[0-9]*?)0+$", "$1"), r"\.$", "")
-    text = F.when(text == "-0", F.lit("0")).otherwise(text)
-    return F.when(F.isnan(col) | (F.abs(col) == F.lit(float("inf"))), col.cast("string")).otherwise(
-        F.coalesce(text, col.cast("string")))
+    rewritten = F.coalesce(text, col.cast("string"))
+    special = F.isnan(col) | (magnitude == F.lit(float("inf")))
+    return F.when(needs_rewrite & ~special, rewritten).otherwise(col.cast("string"))
 
 
 def csv_ready(df: DataFrame) -> DataFrame:

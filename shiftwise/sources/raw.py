@@ -78,7 +78,21 @@ def read_raw(spark: SparkSession, path: str, table: str) -> DataFrame:
               .option("emptyValue", "").csv(path))
     else:
         df = spark.read.parquet(path)
-    return bind_raw(df, table)
+    return bind_raw(spread_small_scan(df), table)
+
+
+def spread_small_scan(df: DataFrame) -> DataFrame:
+    """Round-robin a scan that yields fewer partitions than the cluster runs tasks.
+
+    A table stored as a few unsplittable files (one row group each) would
+    otherwise run every pre-shuffle step in a handful of tasks.  Large
+    multi-file tables already have more partitions than the default
+    parallelism and are returned untouched, without a shuffle.
+    """
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target)
+    return df
 
 
 def raw_schema(table: str) -> StructType:
