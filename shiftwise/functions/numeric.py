@@ -9,8 +9,7 @@ DOUBLE.  Inputs are measures with at most six decimals and magnitudes below
 
 Rounding is half to even on the DOUBLE scaled by a power of ten
 (``rint(x * 10^d) / 10^d``), the rule NumPy and pandas apply.  Spark's
-``round`` rounds half up and ``bround`` rounds the decimal expansion, and
-both disagree with it on values such as 0.125 and 2.675.
+``round`` rounds half up, so it turns 0.125 into 0.13 where this gives 0.12.
 """
 
 from pyspark.sql import Column
