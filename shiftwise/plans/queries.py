@@ -427,3 +427,25 @@ def performance_forecast(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 def store_sales_forecast(spark: SparkSession, raw_dir: str) -> DataFrame:
     return learning.store_sales_forecast(upsert_business_outcomes(spark, raw_dir))
+
+
+# -- raw extracts ------------------------------------------------------------------
+def load_employees(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """The raw employee extract bound by name, null tokens cleared (dates still text)."""
+    return raw(spark, raw_dir, "employees")
+
+
+def load_stores(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return raw(spark, raw_dir, "stores")
+
+
+def load_monthly_performance(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return raw(spark, raw_dir, "monthly_performance")
+
+
+def load_role_kpis(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return raw(spark, raw_dir, "role_kpis")
+
+
+def load_business_outcomes(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return raw(spark, raw_dir, "business_outcomes")
