@@ -19,7 +19,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shiftwise.operators.joins import hot_keys, salted_join
 from shiftwise.operators.model import (
     DIM_EMPLOYEE_COLUMNS,
     EMPLOYEE_ATTRIBUTES,
@@ -96,20 +95,17 @@ def merge_latest(existing: DataFrame | None, batch: DataFrame, keys: list[str])
     return latest_per_key(union, keys)
 
 
-def clean_fact(
-    latest_perf: DataFrame,
-    latest_kpis: DataFrame,
-    employees_now: DataFrame,
-    *,
-    hot_employee_rows: int = 2_000_000,
-) -> DataFrame:
-    """One fact row per deduplicated employee-month, with that month's KPIs and current attributes."""
+def clean_fact(latest_perf: DataFrame, latest_kpis: DataFrame, employees_now: DataFrame) -> DataFrame:
+    """One fact row per deduplicated employee-month, with that month's KPIs and current attributes.
+
+    Deduplication has already reduced every employee to at most one row per
+    calendar month, so no employee key can be hot in these joins (the
+    placeholder id keeps one row per month) and plain equi-joins suffice.
+    """
     kpis = latest_kpis.select(*KPI_KEY, *KPI_COLUMNS)
     with_kpis = latest_perf.drop(VERSION_COLUMN).join(kpis, KPI_KEY, "left")
     attrs = employees_now.select("employee_id", *EMPLOYEE_ATTRIBUTES)
-    hot = hot_keys(latest_perf.select("employee_id"), ["employee_id"], hot_employee_rows)
-    return salted_join(with_kpis, attrs, ["employee_id"], "left", hot=hot,
-                       salt_columns=["year_month"]).select(*FACT_COLUMNS)
+    return with_kpis.join(attrs, "employee_id", "left").select(*FACT_COLUMNS)
 
 
 def employee_history(staged_employees: DataFrame) -> DataFrame:

@@ -5,14 +5,16 @@ employee holds a tenth of the performance rows, and could hold a third).
 A plain shuffle join sends every row of that key to one task.  Two
 defences are combined:
 
-* ``hot_keys`` finds the keys whose row count reaches ``min_rows`` with a
+* ``hot_keys`` finds the keys whose row count reaches ``min_rows`` with one
   partially aggregated count (map-side combine, so the hot key itself never
-  lands on one task), keeping at most ``max_keys`` of them.  Its size is
-  bounded by construction, which is what makes broadcasting it safe.
+  lands on one task) and reads back at most ``max_keys`` of them: a list
+  whose size is bounded by construction.
 * ``salted_join`` spreads each hot key over ``buckets`` salt values: rows of
-  the large side get a deterministic salt from a hash of their own content
-  (stable across task retries) of chosen grain columns, and the dimension rows of hot keys are
+  the large side get a deterministic salt hashed from chosen grain columns
+  (stable across task retries), and the dimension rows of hot keys are
   replicated once per salt.  Cold keys keep salt 0 and are not replicated.
+  With no hot key the join is a plain equi-join, so the common case pays
+  nothing beyond the count.
 
 Spark's adaptive skew-join handling stays on as a second line of defence.
 """
@@ -24,14 +26,18 @@ from pyspark.sql import functions as F
 
 SALT = "__salt"
 HOT = "__hot"
+MAX_HOT_KEYS = 1000
 
 
-def hot_keys(df: DataFrame, keys: list[str], min_rows: int, max_keys: int = 1000) -> DataFrame:
-    """Keys with at least ``min_rows`` rows, at most ``max_keys`` of them (the most frequent)."""
-    counts = df.where(F.greatest(*[F.col(k).isNotNull() for k in keys]) if len(keys) > 1
-                      else F.col(keys[0]).isNotNull()).groupBy(*keys).count()
-    return (counts.where(F.col("count") >= min_rows)
-            .orderBy(F.desc("count"), *keys).limit(max_keys).select(*keys))
+def hot_keys(df: DataFrame, keys: list[str], min_rows: int, max_keys: int = MAX_HOT_KEYS) -> list[tuple]:
+    """Key tuples with at least ``min_rows`` rows, the ``max_keys`` most frequent at most."""
+    cond = None
+    for k in keys:
+        c = F.col(k).isNotNull()
+        cond = c if cond is None else cond & c
+    counts = df.where(cond).groupBy(*keys).count().where(F.col("count") >= min_rows)
+    rows = counts.orderBy(F.desc("count"), *keys).limit(max_keys).collect()
+    return [tuple(r[k] for k in keys) for r in rows]
 
 
 def salted_join(
@@ -40,23 +46,26 @@ def salted_join(
     keys: list[str],
     how: str = "left",
     *,
-    hot: DataFrame | None = None,
+    hot: list[tuple] | None = None,
     buckets: int = 32,
     salt_columns: list[str] | None = None,
 ) -> DataFrame:
-    """``large`` joined to ``dim`` on equal ``keys`` (plain equality), hot keys spread over salts.
+    """``large`` joined to ``dim`` on equal ``keys``, hot keys spread over salts.
 
-    ``hot`` is a bounded key list such as ``hot_keys`` returns; without it the
-    join is a plain equi-join left to Spark's planner.  ``how`` is 'left' or
-    'inner'.  ``salt_columns`` (default: the keys) are hashed to pick a
-    row's salt; naming only columns the query reads anyway keeps Parquet
-    column pruning intact, and any salt is correct because the dimension
-    rows of a hot key exist under every salt.  Result columns: those of
-    ``large`` then those of ``dim`` other than the keys.
+    ``hot`` is a bounded list of key tuples such as ``hot_keys`` returns;
+    when it is empty the join is a plain equi-join left to Spark's planner.
+    ``how`` is 'left' or 'inner'.  ``salt_columns`` (default: the keys) are
+    hashed to pick a row's salt; naming only columns the query reads anyway
+    keeps Parquet column pruning intact, and any salt is correct because the
+    dimension rows of a hot key exist under every salt.  Result columns:
+    those of ``large`` then those of ``dim`` other than the keys.
     """
-    if hot is None:
+    if not hot:
         return large.join(dim, keys, how)
-    flag = F.broadcast(hot.select(*keys, F.lit(True).alias(HOT)))
+    spark = large.sparkSession
+    key_types = dict(large.dtypes)
+    schema = ", ".join(f"`{k}` {key_types[k]}" for k in keys)
+    flag = F.broadcast(spark.createDataFrame(hot, schema).withColumn(HOT, F.lit(True)))
     content = F.xxhash64(*[F.col(f"`{c}`") for c in (salt_columns or keys)])
     salted_large = (large.join(flag, keys, "left")
                     .withColumn(SALT, F.when(F.col(HOT), F.pmod(content, F.lit(buckets))).otherwise(F.lit(0)))

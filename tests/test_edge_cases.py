@@ -159,3 +159,19 @@ def test_views_do_not_depend_on_partitioning(spark, sf0001, parts):
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", "8")
     assert base == again
+
+
+def test_fact_with_hot_keys_salted_matches_reference(spark, odd):
+    from shiftwise.operators import model_sql
+    from shiftwise.plans.inputs import staged
+    from tests.compare import assert_same
+    fact = model.fact_employee_monthly(staged(spark, odd, "monthly_performance"), staged(spark, odd, "role_kpis"),
+                                       staged(spark, odd, "employees"), hot_employee_rows=20)
+    assert_same(fact, odd, model_sql.FACT_EMPLOYEE_MONTHLY_SQL)
+
+
+def test_hot_keys_are_bounded_and_frequent(spark):
+    from shiftwise.operators.joins import hot_keys
+    df = spark.createDataFrame([("A",)] * 50 + [("B",)] * 5 + [(None,)] * 60, "k string")
+    assert hot_keys(df, ["k"], 10) == [("A",)]
+    assert hot_keys(df, ["k"], 1, max_keys=1) == [("A",)]
