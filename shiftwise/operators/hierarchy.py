@@ -1,12 +1,13 @@
 """The manager hierarchy: chain depth, transitive headcount and cycles.
 
 The hierarchy is a graph with one outgoing edge per employee (to the
-manager).  ``ancestor_pairs`` expands it level by level with joins: pairs
-``(employee, ancestor, distance)`` grow by one manager step per round, and
-an anti-join against the pairs already found keeps each pair once, so a
-cycle stops the expansion instead of looping.  Rounds equal the longest
-chain (plus the longest cycle); the output holds one row per employee and
-ancestor, that is employees times chain depth, never all pairs of a group.
+manager).  ``ancestor_pairs`` expands it by path doubling with joins:
+each round extends the known ``(employee, ancestor, distance)`` pairs by a
+jump of ``m`` manager steps and doubles ``m``, and an anti-join against the
+pairs already found keeps each pair once, so a cycle stops the expansion
+instead of looping.  Rounds grow with the logarithm of the longest chain;
+the output holds one row per employee and ancestor, that is employees
+times chain depth, never all pairs of a group.
 
 Every round cuts the lineage with a reliable ``checkpoint()`` into the
 session's checkpoint folder, so a lost executor recomputes one round, not
@@ -39,26 +40,37 @@ def manager_edges(employees_now: DataFrame, include_self: bool = False) -> DataF
 def ancestor_pairs(edges: DataFrame) -> DataFrame:
     """Every (employee, ancestor, distance) reachable by following edges, each pair once at its first distance.
 
-    Each round's new pairs are checkpointed; the pairs found so far are the
-    union of those checkpointed pieces, so the plan of every round stays
-    flat however many rounds run.
+    Path doubling: ``jumps`` maps each employee to its ancestor exactly
+    ``m`` steps up (one row per employee, since every employee has one
+    manager).  Joining the pairs found so far (distances 1..m) with the
+    jumps yields every ancestor at distances m+1..2m; an anti-join keeps the
+    pairs not seen before, and squaring the jumps doubles ``m``.  When a
+    round finds nothing new, no further ancestor exists (a chain ended or
+    came back round a cycle), so rounds are about log2 of the longest chain.
+    Each round's pieces are checkpointed; the pairs found so far are the
+    union of those pieces, so every round's plan stays flat.
     """
     checkpoint_root(edges.sparkSession)
-    edges = edges.checkpoint()
-    frontier = edges.select(F.col("child").alias("employee_id"), F.col("parent").alias("ancestor_id"),
-                            F.lit(1).alias("distance"))
-    pieces = [frontier]
+    jumps = edges.select("child", "parent").checkpoint()
+    step = 1
+    pairs = jumps.select(F.col("child").alias("employee_id"), F.col("parent").alias("ancestor_id"),
+                         F.lit(1).alias("distance"))
+    pieces = [pairs]
     for _ in range(MAX_ROUNDS):
         found = reduce(DataFrame.unionByName, pieces)
-        step = (frontier.join(edges, frontier["ancestor_id"] == edges["child"], "inner")
-                .select("employee_id", F.col("parent").alias("ancestor_id"), (F.col("distance") + 1).alias("distance")))
-        fresh = (step.join(found.select("employee_id", "ancestor_id"), ["employee_id", "ancestor_id"], "left_anti")
+        extended = (found.join(jumps, found["ancestor_id"] == jumps["child"], "inner")
+                    .select("employee_id", F.col("parent").alias("ancestor_id"),
+                            (F.col("distance") + F.lit(step)).alias("distance")))
+        fresh = (extended.join(found.select("employee_id", "ancestor_id"), ["employee_id", "ancestor_id"], "left_anti")
                  .groupBy("employee_id", "ancestor_id").agg(F.min("distance").alias("distance"))
                  .checkpoint())
         if fresh.isEmpty():
             break
         pieces.append(fresh)
-        frontier = fresh
+        upper = jumps.select(F.col("child").alias("mid"), F.col("parent").alias("top"))
+        jumps = (jumps.join(upper, jumps["parent"] == upper["mid"], "inner")
+                 .select("child", F.col("top").alias("parent")).checkpoint())
+        step *= 2
     return reduce(DataFrame.unionByName, pieces)
 
 
