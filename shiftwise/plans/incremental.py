@@ -1,9 +1,9 @@
 """Incremental merges of new extract batches into published tables.
 
 Each merge stages the batch, holds out rows whose key is incomplete in a
-``<table>_quarantine`` table, merges the rest into the latest-version
-table (latest extract wins; replaying a batch changes nothing) and
-publishes the result as a new committed version.
+``<table>_quarantine`` table, and merges the rest into the month-partitioned
+latest-version table (latest extract wins; replaying a batch changes
+nothing), rewriting only the months the batch touches.
 
 The clean fact is stored partitioned by month.  After a performance or KPI
 batch, only the months the batch touched are recomputed and their
@@ -19,6 +19,8 @@ from pyspark.sql import functions as F
 from shiftwise.operators import dedup
 from shiftwise.operators.staging import DEFAULT_AS_OF, stage_table
 from shiftwise.session import checkpoint_root
+from shiftwise.sources.partitioned import merge_months, read_partitioned
+from shiftwise.sources.raw import raw_schema
 from shiftwise.sources.tables import TableStore
 
 LATEST_TABLES = {
@@ -28,8 +30,28 @@ LATEST_TABLES = {
 }
 
 
+def latest_path(table_root: str, source_table: str) -> str:
+    """Folder of the month-partitioned latest-version table of ``source_table``."""
+    return f"{table_root.rstrip('/')}/{LATEST_TABLES[source_table][0]}"
+
+
+def read_latest(spark: SparkSession, table_root: str, source_table: str) -> DataFrame:
+    """The latest-version table of ``source_table`` in staged column order."""
+    columns = stage_table(source_table, _empty_raw(spark, source_table)).columns
+    return read_partitioned(spark, latest_path(table_root, source_table), columns)
+
+
+def _empty_raw(spark: SparkSession, table: str) -> DataFrame:
+    return spark.createDataFrame([], raw_schema(table))
+
+
 def merge_batch(spark: SparkSession, table_root: str, source_table: str, raw_batch: DataFrame) -> DataFrame:
-    """Merge one raw batch of ``source_table`` into its latest-version table; returns the touched months."""
+    """Merge one raw batch of ``source_table`` into its latest-version table; returns the touched months.
+
+    Only the months present in the batch are rewritten (see
+    ``sources.partitioned``); rows with an incomplete key are added to the
+    quarantine table as a set, so a replayed batch adds nothing.
+    """
     name, keys = LATEST_TABLES[source_table]
     checkpoint_root(spark)
     store = TableStore(spark, table_root)
@@ -37,11 +59,12 @@ def merge_batch(spark: SparkSession, table_root: str, source_table: str, raw_bat
     held = f"{name}_quarantine"
     bad = dedup.quarantined(staged, keys)
     previous_bad = store.read(held) if store.current(held) else None
-    # Quarantine is a set of rows: replaying a batch must not add them twice.
     store.publish(held, (bad if previous_bad is None else previous_bad.unionByName(bad)).distinct(), with_csv=False)
-    existing = store.read(name) if store.current(name) else None
-    store.publish(name, dedup.merge_latest(existing, staged, keys), with_csv=False)
-    return staged.where(F.col("year_month").isNotNull()).select("year_month").distinct()
+    good = staged
+    for k in keys:
+        good = good.where(F.col(k).isNotNull())
+    months = merge_months(spark, latest_path(table_root, source_table), good, keys)
+    return spark.createDataFrame([(m,) for m in months], "year_month date")
 
 
 def merge_employee_batch(spark: SparkSession, table_root: str, raw_batch: DataFrame, as_of=DEFAULT_AS_OF) -> None:
@@ -72,8 +95,8 @@ def merge_employee_batch(spark: SparkSession, table_root: str, raw_batch: DataFr
 def refresh_clean_fact(spark: SparkSession, table_root: str, fact_path: str, months: DataFrame | None = None) -> None:
     """Recompute the clean fact for ``months`` (all months when None) and replace only those partitions."""
     store = TableStore(spark, table_root)
-    perf = store.read("performance_latest")
-    kpis = store.read("role_kpis_latest")
+    perf = read_latest(spark, table_root, "monthly_performance")
+    kpis = read_latest(spark, table_root, "role_kpis")
     if months is not None:
         perf = perf.join(months, "year_month", "left_semi")
         kpis = kpis.join(months, "year_month", "left_semi")

@@ -381,7 +381,7 @@ def _stream_roots(spark: SparkSession, purpose: str) -> tuple[str, str]:
 def stream_performance_ingest(spark: SparkSession, raw_dir: str) -> DataFrame:
     tables, checkpoint = _stream_roots(spark, "stream-ingest")
     jobs.ingest_performance_stream(spark, raw_dir, tables, checkpoint, file_glob="monthly_performance.parquet")
-    return TableStore(spark, tables).read("monthly_performance_latest")
+    return jobs.read_ingested_performance(spark, tables)
 
 
 def stream_monthly_performance_avg(spark: SparkSession, raw_dir: str) -> DataFrame:

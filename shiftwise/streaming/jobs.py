@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from shiftwise.functions.numeric import half_even
 from shiftwise.operators import dedup
 from shiftwise.operators.staging import stage_business_outcomes, stage_monthly_performance
+from shiftwise.sources.partitioned import merge_months, read_partitioned
 from shiftwise.sources.raw import bind_raw, raw_schema
 from shiftwise.sources.tables import TableStore
 
@@ -48,30 +49,34 @@ def ingest_performance_stream(
 ) -> None:
     """Upsert a stream of performance extracts into the latest-version staged table.
 
-    Rows whose month does not parse go to the ``monthly_performance_quarantine``
-    table; the rest are merged by (employee_id, year_month), latest extract
-    winning.  A micro-batch already recorded in the table's commit is skipped.
+    The table lives at ``<table_root>/monthly_performance_latest``,
+    partitioned by month; each micro-batch rewrites only the months it
+    touches.  Rows whose month does not parse go to
+    ``<table_root>/monthly_performance_quarantine/batch=<id>``, one folder
+    per micro-batch, overwritten if the batch is replayed.  Both writes are
+    idempotent, so a restart that replays the last batch changes nothing.
     """
-    store = TableStore(spark, table_root)
-    name, held = "monthly_performance_latest", "monthly_performance_quarantine"
+    latest = f"{table_root.rstrip('/')}/monthly_performance_latest"
+    held = f"{table_root.rstrip('/')}/monthly_performance_quarantine"
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        if batch_id <= _applied(store, name):
-            return
-        if batch_id > _applied(store, held):
-            existing_q = store.read(held) if store.current(held) else None
-            bad = dedup.quarantined(batch, dedup.PERFORMANCE_KEY)
-            merged_q = bad if existing_q is None else existing_q.unionByName(bad)
-            store.publish(held, merged_q, fingerprint=f"batch:{batch_id}", with_csv=False)
-        existing = store.read(name) if store.current(name) else None
-        merged = dedup.merge_latest(existing, batch, dedup.PERFORMANCE_KEY)
-        store.publish(name, merged, fingerprint=f"batch:{batch_id}", with_csv=False,
-                      partition_by=None)
+        batch = batch.persist()
+        dedup.quarantined(batch, dedup.PERFORMANCE_KEY).write.mode("overwrite").parquet(f"{held}/batch={batch_id}")
+        good = batch.where(F.col("employee_id").isNotNull() & F.col("year_month").isNotNull())
+        merge_months(spark, latest, good, dedup.PERFORMANCE_KEY)
+        batch.unpersist()
 
     staged = stage_monthly_performance(read_raw_stream(spark, source, "monthly_performance", max_files_per_trigger, file_glob))
     _run(staged.writeStream.foreachBatch(upsert), checkpoint)
 
 
+def read_ingested_performance(spark: SparkSession, table_root: str) -> DataFrame:
+    """The latest-version table written by ``ingest_performance_stream``, in staged column order."""
+    from shiftwise.operators.staging import RENAMES
+    columns = list(RENAMES["monthly_performance"].values()) + ["Extracted_At", "year", "month"]
+    return read_partitioned(spark, f"{table_root.rstrip('/')}/monthly_performance_latest", columns)
+
+
 def monthly_performance_avg_stream(spark: SparkSession, source: str, table_root: str, checkpoint: str,
                                    max_files_per_trigger: int | None = None, file_glob: str | None = None) -> None:
     """Running count and exact sum of ratings per month, republished after every micro-batch.

@@ -53,10 +53,9 @@ def test_stream_ingest_survives_restart(spark, sf001, scratch):
     _deliver(parts[2], landing)
     jobs.ingest_performance_stream(spark, landing, tables, checkpoint, max_files_per_trigger=1)
     jobs.ingest_performance_stream(spark, landing, tables, checkpoint, max_files_per_trigger=1)  # nothing new
-    store = TableStore(spark, tables)
     expected = q.incremental_month_refresh(spark, sf001)
-    assert sorted(store.read("monthly_performance_latest").collect()) == sorted(expected.collect())
-    held = store.read("monthly_performance_quarantine")
+    assert sorted(jobs.read_ingested_performance(spark, tables).collect()) == sorted(expected.collect())
+    held = spark.read.parquet(os.path.join(tables, "monthly_performance_quarantine"))
     assert held.count() == q.stage_monthly_performance(spark, sf001).where(F.col("year_month").isNull()).count()
 
 

@@ -28,8 +28,10 @@ def test_batches_merge_to_the_whole_table_and_refresh_touched_months(spark, sf00
             if table == "monthly_performance":
                 incremental.refresh_clean_fact(spark, root, fact_path, touched)
     store = TableStore(spark, root)
-    assert sorted(store.read("performance_latest").collect()) == sorted(q.incremental_month_refresh(spark, sf001).collect())
-    assert sorted(store.read("role_kpis_latest").collect()) == sorted(q.upsert_role_kpis(spark, sf001).collect())
+    assert sorted(incremental.read_latest(spark, root, "monthly_performance").collect()) == sorted(
+        q.incremental_month_refresh(spark, sf001).collect())
+    assert sorted(incremental.read_latest(spark, root, "role_kpis").collect()) == sorted(
+        q.upsert_role_kpis(spark, sf001).collect())
     assert sorted(store.read("employees_current").collect()) == sorted(q.upsert_dim_employee(spark, sf001).collect())
     assert sorted(store.read("employee_history").collect()) == sorted(q.scd2_employee_history(spark, sf001).collect())
     fact = spark.read.parquet(fact_path).select(*q.clean_fact_employee_monthly(spark, sf001).columns)
