@@ -210,3 +210,16 @@ def export_bi_csv(spark: SparkSession, analytics_root: str, export_root: str, ta
         target.publish_csv(name, source.read(name), row_count=rows_in_table, csv_order=csv_order(name))
         rows.append((name, rows_in_table))
     return _summary(spark, rows)
+
+
+def publish_quarantine(spark: SparkSession, raw_dir: str, root: str, name: str = "quarantined_raw_rows") -> DataFrame:
+    """Publish the raw rows that break validity rules, with the rule broken, as their own table.
+
+    Staging still keeps every row; this table lets readers hold the listed
+    rows out or flag them.  Returns one summary row.
+    """
+    from shiftwise.operators.quality import quarantine_raw_rows
+
+    raw_tables = {t: read_raw(spark, raw_path(raw_dir, t), t) for t in RAW_TABLES}
+    record = TableStore(spark, root).publish(name, quarantine_raw_rows(raw_tables))
+    return _summary(spark, [(name, int(record["row_count"]))])
