@@ -13,13 +13,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shiftwise.functions.dates import parse_day_first_date, parse_year_month
+from shiftwise.sources.csv_format import plain_decimal
 
 
 def _union(frames: list[DataFrame]) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b), frames)
 
 
-def _text(col: Column) -> Column:
+def _text(col: Column, dtype: str = "string") -> Column:
+    """A value as text; doubles in plain decimal notation (no exponent)."""
+    if dtype in ("double", "float"):
+        return plain_decimal(col)
     return col.cast("string")
 
 
@@ -82,6 +86,7 @@ def column_profile(raw_tables: dict[str, DataFrame]) -> DataFrame:
     frames = []
     for table, df in raw_tables.items():
         cols = df.columns
+        types = dict(df.dtypes)
         wide = df.agg(F.count(F.lit(1)).alias("__rows"),
                       *[F.count(F.col(f"`{c}`")).alias(f"n{i}") for i, c in enumerate(cols)],
                       *[F.min(F.col(f"`{c}`")).alias(f"lo{i}") for i, c in enumerate(cols)],
@@ -89,7 +94,8 @@ def column_profile(raw_tables: dict[str, DataFrame]) -> DataFrame:
         stats = wide.select(F.explode(F.array(*[
             F.struct(F.lit(c).alias("column_name"), F.col("__rows").alias("row_count"),
                      (F.col("__rows") - F.col(f"n{i}")).alias("null_count"),
-                     _text(F.col(f"lo{i}")).alias("min_value"), _text(F.col(f"hi{i}")).alias("max_value"))
+                     _text(F.col(f"lo{i}"), types[c]).alias("min_value"),
+                     _text(F.col(f"hi{i}"), types[c]).alias("max_value"))
             for i, c in enumerate(cols)])).alias("s")).select("s.*")
         long = df.select(F.explode(F.array(*[
             F.struct(F.lit(c).alias("column_name"), _text(F.col(f"`{c}`")).alias("value")) for c in cols]))

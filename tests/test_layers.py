@@ -79,3 +79,11 @@ def test_csv_keeps_spaces_quotes_and_plain_numbers(spark, scratch):
     back = spark.read.schema(df.schema).option("header", True).option("escape", '"').csv(path)
     assert sorted(back.collect(), key=str) == sorted(df.collect(), key=str)
     assert back.where(F.col("a") == "trail ").count() == 1
+
+
+def test_quarantine_table_is_published(spark, sf0001, scratch):
+    summary = layers.publish_quarantine(spark, sf0001, scratch).collect()
+    expected = q.quarantine_raw_rows(spark, sf0001)
+    assert summary[0].row_count == expected.count()
+    got = TableStore(spark, scratch).read("quarantined_raw_rows")
+    assert sorted(got.collect(), key=str) == sorted(expected.collect(), key=str)
