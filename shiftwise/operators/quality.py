@@ -27,6 +27,13 @@ def _text(col: Column, dtype: str = "string") -> Column:
     return col.cast("string")
 
 
+def _distinct_text(col: Column, dtype: str) -> Column:
+    """Text that is equal exactly when the values are equal (-0.0 and 0.0 are one number)."""
+    if dtype in ("double", "float"):
+        col = F.when(col == F.lit(0.0), F.lit(0.0)).otherwise(col)
+    return col.cast("string")
+
+
 # Validity rules per raw table: (column, reason, condition on the raw column).
 def _rules(table: str) -> list[tuple[str, str, Column]]:
     def bad_date(c: str) -> Column:
@@ -98,8 +105,8 @@ def column_profile(raw_tables: dict[str, DataFrame]) -> DataFrame:
                      _text(F.col(f"hi{i}"), types[c]).alias("max_value"))
             for i, c in enumerate(cols)])).alias("s")).select("s.*")
         long = df.select(F.explode(F.array(*[
-            F.struct(F.lit(c).alias("column_name"), _text(F.col(f"`{c}`")).alias("value")) for c in cols]))
-            .alias("v")).select("v.*").where(F.col("value").isNotNull())
+            F.struct(F.lit(c).alias("column_name"), _distinct_text(F.col(f"`{c}`"), types[c]).alias("value"))
+            for c in cols])).alias("v")).select("v.*").where(F.col("value").isNotNull())
         distinct = long.distinct().groupBy("column_name").agg(F.count(F.lit(1)).alias("distinct_count"))
         frames.append(stats.join(distinct, "column_name", "left").select(
             F.lit(table).alias("table_name"), "column_name", "row_count", "null_count",
