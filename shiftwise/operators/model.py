@@ -128,8 +128,8 @@ def fact_employee_monthly(
     multiply rows.  Keys holding at least ``hot_employee_rows`` performance
     rows (an (employee, month) pair for the KPI join, an employee for the
     attribute join) are spread over salts, so a placeholder id does not
-    pile onto one task.  Both hot-key lists come from one partially
-    aggregated count of the performance keys.
+    pile onto one task; ``hot_performance_keys`` finds them with a cheap
+    per-employee count and reads back a bounded list.
     """
     month_key = F.coalesce(F.col("year_month"), F.lit("0001-01-01").cast("date")).alias("__ym")
     month_null = F.col("year_month").isNull().alias("__ym_null")

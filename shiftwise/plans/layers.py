@@ -20,6 +20,7 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shiftwise import __version__
 from shiftwise.operators import model, views
 from shiftwise.operators.staging import DEFAULT_AS_OF, stage_table
 from shiftwise.sources.raw import RAW_TABLES, raw_path, read_raw
@@ -63,7 +64,7 @@ def _summary(spark: SparkSession, rows: list[tuple[str, int]]) -> DataFrame:
 
 
 def input_fingerprint(spark: SparkSession, raw_dir: str, as_of=DEFAULT_AS_OF, tables=RAW_TABLES) -> str:
-    """Hash of the raw files (paths, sizes, modification times) and ``as_of``."""
+    """Hash of the raw files (paths, sizes, modification times), ``as_of`` and the library version."""
     jvm = spark.sparkContext._jvm
     conf = spark.sparkContext._jsc.hadoopConfiguration()
     entries = []
@@ -74,7 +75,7 @@ def input_fingerprint(spark: SparkSession, raw_dir: str, as_of=DEFAULT_AS_OF, ta
         while files.hasNext():
             st = files.next()
             entries.append((str(st.getPath().toString()), int(st.getLen()), int(st.getModificationTime())))
-    body = json.dumps({"files": sorted(entries), "as_of": str(as_of)}, sort_keys=True)
+    body = json.dumps({"files": sorted(entries), "as_of": str(as_of), "version": __version__}, sort_keys=True)
     return hashlib.sha256(body.encode("utf-8")).hexdigest()
 
 
