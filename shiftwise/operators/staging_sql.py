@@ -88,3 +88,23 @@ stg_monthly_performance AS ({STAGED_MONTHLY_PERFORMANCE_SQL}),
 stg_role_kpis AS ({STAGED_ROLE_KPIS_SQL}),
 stg_business_outcomes AS ({STAGED_BUSINESS_OUTCOMES_SQL})
 """
+
+
+def _raw_select(table: str) -> str:
+    cols = []
+    for raw_name, raw_type in RAW_TYPES[table]:
+        if raw_type == "string":
+            cols.append(f"{_text(raw_name)} AS {raw_name}")
+        elif raw_type == "timestamp":
+            cols.append(f"CAST({raw_name} AS TIMESTAMP) AS {raw_name}")
+        else:
+            cols.append(raw_name)
+    return f"SELECT {', '.join(cols)} FROM {table}"
+
+
+# The raw extracts as read: text null tokens cleared, nothing else changed.
+RAW_EMPLOYEES_SQL = _raw_select("employees")
+RAW_STORES_SQL = _raw_select("stores")
+RAW_MONTHLY_PERFORMANCE_SQL = _raw_select("monthly_performance")
+RAW_ROLE_KPIS_SQL = _raw_select("role_kpis")
+RAW_BUSINESS_OUTCOMES_SQL = _raw_select("business_outcomes")

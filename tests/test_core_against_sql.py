@@ -7,6 +7,11 @@ from shiftwise.plans import queries as q
 from tests.compare import assert_same
 
 CASES = [
+    ("load_employees", staging_sql.RAW_EMPLOYEES_SQL, False),
+    ("load_stores", staging_sql.RAW_STORES_SQL, False),
+    ("load_monthly_performance", staging_sql.RAW_MONTHLY_PERFORMANCE_SQL, False),
+    ("load_role_kpis", staging_sql.RAW_ROLE_KPIS_SQL, False),
+    ("load_business_outcomes", staging_sql.RAW_BUSINESS_OUTCOMES_SQL, False),
     ("stage_employees", staging_sql.STAGED_EMPLOYEES_SQL, False),
     ("stage_stores", staging_sql.STAGED_STORES_SQL, False),
     ("stage_monthly_performance", staging_sql.STAGED_MONTHLY_PERFORMANCE_SQL, False),
