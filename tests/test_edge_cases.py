@@ -150,14 +150,19 @@ def test_sorting_ties_by_key_and_nulls_last(spark):
 
 
 @pytest.mark.parametrize("parts", [1, 4])
-def test_views_do_not_depend_on_partitioning(spark, sf0001, parts):
+@pytest.mark.parametrize("name", ["v_satisfaction_by_department", "v_promotion_candidates", "dim_manager",
+                                  "incremental_month_refresh", "scd2_employee_history", "performance_cube",
+                                  "audit_sample_by_department"])
+def test_results_do_not_depend_on_partitioning(spark, sf0001, parts, name):
     from shiftwise.plans import queries as q
-    base = q.v_satisfaction_by_department(spark, sf0001).collect()
+    base = getattr(q, name)(spark, sf0001).collect()
     spark.conf.set("spark.sql.shuffle.partitions", str(parts))
     try:
-        again = q.v_satisfaction_by_department(spark, sf0001).collect()
+        again = getattr(q, name)(spark, sf0001).collect()
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", "8")
+    if name in ("dim_manager", "incremental_month_refresh", "scd2_employee_history"):
+        base, again = sorted(base), sorted(again)
     assert base == again
 
 
