@@ -406,8 +406,13 @@ def stream_department_satisfaction(spark: SparkSession, raw_dir: str) -> DataFra
 
 # -- models ------------------------------------------------------------------------
 def attrition_risk_model(spark: SparkSession, raw_dir: str) -> DataFrame:
-    return learning.attrition_risk_model(upsert_dim_employee(spark, raw_dir), clean_fact_employee_monthly(spark, raw_dir),
-                                         model_path=f"{run_folder(spark, 'models')}/attrition")
+    """Train, save the model, write every employee's score as a table and return that table."""
+    root = run_folder(spark, "attrition")
+    scores = learning.attrition_risk_model(upsert_dim_employee(spark, raw_dir),
+                                           clean_fact_employee_monthly(spark, raw_dir), model_path=f"{root}/model")
+    store = TableStore(spark, f"{root}/tables")
+    store.publish("attrition_scores", scores)
+    return store.read("attrition_scores")
 
 
 def salary_outlier_model(spark: SparkSession, raw_dir: str) -> DataFrame:
