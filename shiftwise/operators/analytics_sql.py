@@ -482,3 +482,11 @@ SELECT * FROM ({' UNION ALL '.join([
     _dup('monthly_performance', ['employee_id', 'year_month']), _dup('role_kpis', ['employee_id', 'year_month']),
     _dup('business_outcomes', ['store_id', 'department', 'year_month'])])})
 ORDER BY 1, 2, 3, 4"""
+
+STORE_DEPARTMENT_STAFFING_SQL = f"""{_W},
+staff AS (SELECT store_id, department, year_month, count(*) AS employee_months FROM clean_fact
+          WHERE store_id IS NOT NULL AND department IS NOT NULL GROUP BY 1, 2, 3)
+SELECT o.store_id, o.department, o.year_month, o.sales_actual, coalesce(s.employee_months, 0) AS employee_months,
+       o.sales_actual / nullif(CAST(coalesce(s.employee_months, 0) AS DOUBLE), 0) AS sales_per_employee_month
+FROM latest_outcomes o LEFT JOIN staff s USING (store_id, department, year_month)
+ORDER BY 1, 2, 3"""

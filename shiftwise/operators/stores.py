@@ -142,3 +142,22 @@ def compensation_cost_by_store_month(performance: DataFrame, employees_now: Data
         F.coalesce(F.sum(F.col("base_salary_annual") / F.lit(12.0)), F.lit(0.0)).alias("salary_cost"))
     return (agg.withColumn("total_cost", F.col("bonus_total") + F.col("benefits_total") + F.col("salary_cost"))
             .orderBy("store_id", "year_month"))
+
+
+def store_department_staffing(outcomes: DataFrame, fact: DataFrame) -> DataFrame:
+    """Per store department month: actual sales, employee-months recorded there and sales per employee-month.
+
+    Both sides are reduced to one row per (store, department, month) before
+    the join (the outcomes are already latest-version rows), so the join is
+    one-to-one whatever the skew of the underlying rows.
+    """
+    keys = ["store_id", "department", "year_month"]
+    staff = (fact.where(F.col("store_id").isNotNull() & F.col("department").isNotNull())
+             .groupBy(*keys).agg(F.count(F.lit(1)).alias("employee_months")))
+    sales = outcomes.select(*keys, "sales_actual")
+    joined = sales.join(staff, keys, "left").withColumn(
+        "employee_months", F.coalesce(F.col("employee_months"), F.lit(0)).cast("bigint"))
+    return (joined.withColumn("sales_per_employee_month",
+                              F.try_divide(F.col("sales_actual"), F.col("employee_months").cast("double")))
+            .select(*keys, "sales_actual", "employee_months", "sales_per_employee_month")
+            .orderBy(*keys))

@@ -454,3 +454,8 @@ def load_role_kpis(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 def load_business_outcomes(spark: SparkSession, raw_dir: str) -> DataFrame:
     return raw(spark, raw_dir, "business_outcomes")
+
+
+def store_department_staffing(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return stores.store_department_staffing(upsert_business_outcomes(spark, raw_dir),
+                                            clean_fact_employee_monthly(spark, raw_dir))

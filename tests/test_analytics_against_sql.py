@@ -45,6 +45,7 @@ CASES = [
     ("top_stores_by_revenue", sql.TOP_STORES_BY_REVENUE_SQL, True),
     ("store_top_bottom_profile", sql.STORE_TOP_BOTTOM_PROFILE_SQL, False),
     ("compensation_cost_by_store_month", sql.COMPENSATION_COST_BY_STORE_MONTH_SQL, True),
+    ("store_department_staffing", sql.STORE_DEPARTMENT_STAFFING_SQL, True),
     ("kpi_long_format", sql.KPI_LONG_FORMAT_SQL, False),
     ("kpi_stats_by_role_and_name", sql.KPI_STATS_BY_ROLE_AND_NAME_SQL, True),
     ("quarantine_raw_rows", sql.QUARANTINE_RAW_ROWS_SQL, False),
