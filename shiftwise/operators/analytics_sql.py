@@ -490,3 +490,12 @@ SELECT o.store_id, o.department, o.year_month, o.sales_actual, coalesce(s.employ
        o.sales_actual / nullif(CAST(coalesce(s.employee_months, 0) AS DOUBLE), 0) AS sales_per_employee_month
 FROM latest_outcomes o LEFT JOIN staff s USING (store_id, department, year_month)
 ORDER BY 1, 2, 3"""
+
+MANAGER_SPAN_OF_CONTROL_SQL = f"""{_W},
+spans AS (SELECT manager_id AS employee_id, count(*) AS direct_reports FROM emp_now
+          WHERE manager_id IS NOT NULL AND manager_id <> employee_id GROUP BY 1)
+SELECT e.job_level, count(*) AS managers, CAST(sum(s.direct_reports) AS BIGINT) AS direct_reports,
+       avg(s.direct_reports) AS mean_span, CAST(median(s.direct_reports) AS DOUBLE) AS median_span,
+       max(s.direct_reports) AS max_span
+FROM spans s JOIN emp_now e USING (employee_id) WHERE e.job_level IS NOT NULL
+GROUP BY 1 ORDER BY 1"""

@@ -209,3 +209,22 @@ def manager_scorecard(employees_now: DataFrame, fact: DataFrame) -> DataFrame:
             .select("manager_id", F.coalesce("manager_found", F.lit(False)).alias("manager_found"),
                     "direct_reports", "active_reports", "leavers", "avg_team_performance", "avg_active_salary")
             .orderBy("manager_id"))
+
+
+def manager_span_of_control(employees_now: DataFrame) -> DataFrame:
+    """Per job level of the manager: managers, their direct reports in total, and mean, median and largest span.
+
+    Direct reports are current employees naming the manager (not
+    themselves); managers are counted at their own current job level, and
+    managers with no current employee row or no job level are left out.
+    """
+    spans = (employees_now.where(F.col("manager_id").isNotNull() & (F.col("manager_id") != F.col("employee_id")))
+             .groupBy(F.col("manager_id").alias("employee_id")).agg(F.count(F.lit(1)).alias("direct_reports")))
+    levels = employees_now.where(F.col("job_level").isNotNull()).select("employee_id", "job_level")
+    return (spans.join(levels, "employee_id", "inner").groupBy("job_level").agg(
+        F.count(F.lit(1)).alias("managers"),
+        F.sum("direct_reports").cast("bigint").alias("direct_reports"),
+        F.avg("direct_reports").alias("mean_span"),
+        F.median("direct_reports").alias("median_span"),
+        F.max("direct_reports").alias("max_span"))
+        .orderBy("job_level"))

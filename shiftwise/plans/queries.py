@@ -459,3 +459,7 @@ def load_business_outcomes(spark: SparkSession, raw_dir: str) -> DataFrame:
 def store_department_staffing(spark: SparkSession, raw_dir: str) -> DataFrame:
     return stores.store_department_staffing(upsert_business_outcomes(spark, raw_dir),
                                             clean_fact_employee_monthly(spark, raw_dir))
+
+
+def manager_span_of_control(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return workforce.manager_span_of_control(upsert_dim_employee(spark, raw_dir))

@@ -23,6 +23,7 @@ CASES = [
     ("headcount_by_month_department", sql.HEADCOUNT_BY_MONTH_DEPARTMENT_SQL, True),
     ("rolling_attrition_by_department", sql.ROLLING_ATTRITION_BY_DEPARTMENT_SQL, True),
     ("manager_scorecard", sql.MANAGER_SCORECARD_SQL, True),
+    ("manager_span_of_control", sql.MANAGER_SPAN_OF_CONTROL_SQL, True),
     ("reporting_chain_depth", sql.REPORTING_CHAIN_DEPTH_SQL, True),
     ("org_unit_headcount", sql.ORG_UNIT_HEADCOUNT_SQL, True),
     ("manager_cycle_detection", sql.MANAGER_CYCLE_DETECTION_SQL, True),
