@@ -394,7 +394,7 @@ def stream_store_achievement_alerts(spark: SparkSession, raw_dir: str) -> DataFr
     tables, checkpoint = _stream_roots(spark, "stream-alerts")
     jobs.store_achievement_alert_stream(spark, raw_dir, _stores(spark, raw_dir), tables, checkpoint,
                                         file_glob="business_outcomes.parquet")
-    return TableStore(spark, tables).read("store_achievement_alerts")
+    return jobs.read_alerts(spark, tables)
 
 
 def stream_department_satisfaction(spark: SparkSession, raw_dir: str) -> DataFrame:

@@ -30,12 +30,15 @@ def read_partitioned(spark: SparkSession, path: str, columns: list[str]) -> Data
     return spark.read.parquet(path).select(*columns)
 
 
-def merge_months(spark: SparkSession, path: str, batch: DataFrame, keys: list[str]) -> list:
+def merge_months(spark: SparkSession, path: str, batch: DataFrame, keys: list[str], reduce=None) -> list:
     """Merge a staged batch (non-null keys) into the month-partitioned table at ``path``.
 
-    Returns the months touched.  Their number is bounded by the calendar
-    span of one batch, so reading them back to the driver is cheap.
+    ``reduce`` collapses the union of existing and new rows to one row per
+    key (default: latest extract wins).  Returns the months touched; their
+    number is bounded by the calendar span of one batch, so reading them
+    back to the driver is cheap.
     """
+    reduce = reduce or (lambda rows: latest_per_key(rows, keys))
     columns = batch.columns
     months = [r[0] for r in batch.select(MONTH).distinct().collect()]
     if not months:
@@ -44,6 +47,6 @@ def merge_months(spark: SparkSession, path: str, batch: DataFrame, keys: list[st
     if _exists(spark, path):
         existing = read_partitioned(spark, path, columns).where(F.col(MONTH).isin(months))
         merged = existing.unionByName(batch)
-    (latest_per_key(merged, keys).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    (reduce(merged).select(*columns).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(MONTH).parquet(path))
     return months

@@ -110,32 +110,38 @@ def store_achievement_alert_stream(
 ) -> None:
     """Alerts for store department months whose achievement arrives below ``threshold``.
 
-    Each micro-batch's alerts are merged into the alert table by key
-    (store, department, month, extract time), so repeats and replays add
-    nothing and every alert is written exactly once.
+    Alerts live at ``<table_root>/store_achievement_alerts``, partitioned by
+    month.  Each micro-batch's alerts are merged by key (store, department,
+    month, extract time) into the months they touch, so repeats and replays
+    add nothing and every alert is written exactly once.
     """
-    store = TableStore(spark, table_root)
-    name = "store_achievement_alerts"
+    path = f"{table_root.rstrip('/')}/store_achievement_alerts"
     staged = stage_business_outcomes(read_raw_stream(spark, source, "business_outcomes", max_files_per_trigger, file_glob))
-    keys = ["store_id", "department", "year_month", "Extracted_At"]
     alerts = (staged.where(F.col("year_month").isNotNull() & F.col("sales_achievement_pct").isNotNull()
                            & (F.col("sales_achievement_pct") < threshold))
               .join(stores.select("store_id", "store_type"), "store_id", "left")
-              .select(*keys, "sales_achievement_pct", "store_type"))
+              .select(*ALERT_KEYS, "sales_achievement_pct", "store_type"))
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        if batch_id <= _applied(store, name):
-            return
-        fresh = batch.groupBy(*keys).agg(F.max("sales_achievement_pct").alias("sales_achievement_pct"),
-                                         F.max("store_type").alias("store_type"))
-        if store.current(name):
-            existing = store.read(name)
-            fresh = existing.unionByName(fresh.join(existing.select(*keys), keys, "left_anti"))
-        store.publish(name, fresh, fingerprint=f"batch:{batch_id}", with_csv=False)
+        merge_months(spark, path, batch, ALERT_KEYS, reduce=one_alert_per_key)
 
     _run(alerts.writeStream.foreachBatch(merge), checkpoint)
 
 
+ALERT_KEYS = ["store_id", "department", "year_month", "Extracted_At"]
+
+
+def one_alert_per_key(rows: DataFrame) -> DataFrame:
+    """One alert per key; rows sharing a key keep the largest achievement and store type."""
+    return rows.groupBy(*ALERT_KEYS).agg(F.max("sales_achievement_pct").alias("sales_achievement_pct"),
+                                         F.max("store_type").alias("store_type"))
+
+
+def read_alerts(spark: SparkSession, table_root: str) -> DataFrame:
+    columns = ALERT_KEYS + ["sales_achievement_pct", "store_type"]
+    return read_partitioned(spark, f"{table_root.rstrip('/')}/store_achievement_alerts", columns)
+
+
 def department_satisfaction_stream(
     spark: SparkSession, source: str, employees_now: DataFrame, table_root: str, checkpoint: str,
     max_files_per_trigger: int | None = None, file_glob: str | None = None,

@@ -81,7 +81,7 @@ def test_stream_alerts_are_written_once(spark, sf001, scratch):
     jobs.store_achievement_alert_stream(spark, landing, stores, tables, checkpoint)
     _deliver(parts[1], landing)
     jobs.store_achievement_alert_stream(spark, landing, stores, tables, checkpoint)
-    got = TableStore(spark, tables).read("store_achievement_alerts")
+    got = jobs.read_alerts(spark, tables)
     keys = ["store_id", "department", "year_month", "Extracted_At"]
     assert got.count() == got.select(*keys).distinct().count()
     assert sorted(got.collect()) == sorted(q.stream_store_achievement_alerts(spark, sf001).collect())
