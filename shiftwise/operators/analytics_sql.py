@@ -5,7 +5,7 @@ every remaining column descending with nulls last, which is the tie rule
 the Spark operators implement with a struct maximum.
 """
 
-from shiftwise.operators.model_sql import FACT_BODY_SQL, STORE_REVENUE_SQL, PROMOTION_CANDIDATES_SQL
+from shiftwise.operators.model_sql import PROMOTION_CANDIDATES_SQL, STORE_REVENUE_SQL
 from shiftwise.operators.staging_sql import STAGED_CTES_SQL, _text
 from shiftwise.sources.raw import RAW_TYPES
 
