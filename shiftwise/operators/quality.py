@@ -169,8 +169,9 @@ def late_arrival_report(staged_tables: dict[str, DataFrame], late_days: int = 35
     frames = []
     for table in ("monthly_performance", "role_kpis", "business_outcomes"):
         df = staged_tables[table].where(F.col("year_month").isNotNull())
-        month_end = F.add_months(F.col("year_month"), 1).cast("timestamp")
-        delay = F.floor((F.unix_micros(F.col("Extracted_At")) - F.unix_micros(month_end)) / F.lit(86_400_000_000))
+        # Midnight UTC of the first day of the next month, independent of the session time zone.
+        month_end_micros = F.unix_date(F.add_months(F.col("year_month"), 1)).cast("bigint") * F.lit(86_400_000_000)
+        delay = F.floor((F.unix_micros(F.col("Extracted_At")) - month_end_micros) / F.lit(86_400_000_000))
         frames.append(df.select("year_month", delay.cast("bigint").alias("delay_days"))
                       .groupBy("year_month").agg(
                           F.count(F.lit(1)).alias("total_rows"),
