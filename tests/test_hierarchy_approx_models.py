@@ -156,3 +156,28 @@ def test_sales_forecast_follows_season(spark):
     got = {r.year_month: r.forecast_sales_actual
            for r in learning.store_sales_forecast(outcomes, horizon=12).collect()}
     assert got[dt.date(2024, 12, 1)] > 1.8 * got[dt.date(2024, 6, 1)]
+
+
+def test_performance_forecast_is_for_active_employees_next_month(spark, sf001):
+    emp = q.upsert_dim_employee(spark, sf001)
+    forecast = learning.performance_forecast(q.incremental_month_refresh(spark, sf001), emp)
+    rows = forecast.collect()
+    active = {r.employee_id for r in emp.where("is_active").select("employee_id").collect()}
+    assert rows and all(r.employee_id in active for r in rows)
+    assert all(1.0 <= r.forecast_rating <= 5.0 for r in rows)
+    assert all((r.forecast_month.year * 12 + r.forecast_month.month)
+               - (r.last_rated_month.year * 12 + r.last_rated_month.month) == 1 for r in rows)
+    assert len(rows) == len({r.employee_id for r in rows})
+
+
+def test_salary_outlier_model_flags_a_planted_outlier(spark, sf001):
+    emp = q.upsert_dim_employee(spark, sf001)
+    sample = emp.where("base_salary_annual > 0 AND job_level IS NOT NULL").orderBy("employee_id").first()
+    # A made-up employee paid fifty times the usual salary for the same attributes.
+    planted = emp.where(F.col("employee_id") == sample.employee_id).withColumn(
+        "employee_id", F.lit("EMP-MADE-UP")).withColumn("base_salary_annual", F.lit(sample.base_salary_annual * 50))
+    scored = learning.salary_outlier_model(emp.unionByName(planted))
+    row = scored.where(F.col("employee_id") == "EMP-MADE-UP").first()
+    assert row.is_outlier and row.z_score > 3
+    flagged = scored.where("is_outlier").collect()
+    assert all(abs(r.z_score) >= 3 for r in flagged)
