@@ -181,3 +181,13 @@ def test_salary_outlier_model_flags_a_planted_outlier(spark, sf001):
     assert row.is_outlier and row.z_score > 3
     flagged = scored.where("is_outlier").collect()
     assert all(abs(r.z_score) >= 3 for r in flagged)
+
+
+def test_segments_cover_every_employee_and_repeat_with_the_seed(spark, sf001):
+    fact = q.clean_fact_employee_monthly(spark, sf001)
+    first = learning.employee_segments(fact, k=4, seed=3).collect()
+    again = learning.employee_segments(fact, k=4, seed=3).collect()
+    employees = {r.employee_id for r in fact.select("employee_id").distinct().collect()}
+    assert {r.employee_id for r in first} == employees
+    assert {r.segment for r in first} <= {0, 1, 2, 3} and len({r.segment for r in first}) > 1
+    assert [(r.employee_id, r.segment) for r in first] == [(r.employee_id, r.segment) for r in again]
