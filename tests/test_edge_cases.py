@@ -180,3 +180,22 @@ def test_hot_keys_are_bounded_and_frequent(spark):
     df = spark.createDataFrame([("A",)] * 50 + [("B",)] * 5 + [(None,)] * 60, "k string")
     assert hot_keys(df, ["k"], 10) == [("A",)]
     assert hot_keys(df, ["k"], 1, max_keys=1) == [("A",)]
+
+
+def test_views_account_for_every_row_on_clean_input(spark, sf001):
+    from shiftwise.plans import queries as q
+    fact = q.fact_employee_monthly(spark, sf001).where(
+        "year_month IS NOT NULL AND department IS NOT NULL AND job_role IS NOT NULL AND age_band IS NOT NULL "
+        "AND performance_rating IS NOT NULL").cache()
+    rows = fact.count()
+    assert rows > 0
+    assert views.v_performance_by_month(fact).agg(F.sum("employee_count")).first()[0] == rows
+    for view in (views.v_satisfaction_by_department, views.v_productivity_by_role, views.v_age_vs_performance):
+        assert view(fact).agg(F.sum("employee_months")).first()[0] == rows
+    emp = q.stage_employees(spark, sf001).where(
+        "department IS NOT NULL AND job_level IS NOT NULL AND base_salary_annual IS NOT NULL").cache()
+    total = emp.count()
+    assert views.v_turnover_by_department(emp).agg(F.sum("total_employees")).first()[0] == total
+    assert views.v_salary_by_job_level(emp).agg(F.sum("employee_count")).first()[0] == total
+    fact.unpersist()
+    emp.unpersist()
