@@ -9,16 +9,17 @@ of two or more:
 1. *First digit.*  Every ``length``-byte window holds one anchor: its gram
    (``gram`` bytes) with the smallest hash.  Equal windows have equal anchors
    at equal places, so one record per run of windows with the same anchor
-   stands for about fifty suffixes.  Runs whose gram occurs once end here.
-2. *Second digit.*  Runs are grouped by their whole content.  Where two or
-   more are alike, all their windows are repeated.
+   stands for dozens of suffixes.  Runs whose gram occurs once end here.
+2. *Second digit.*  Runs around one gram are ordered by their whole content.
+   Where two or more are alike, all their windows are repeated.
 3. *Last digit.*  Different contents around the same gram are the edges of
    shared passages: one copy of each goes on window by window, and windows
    that meet again are repeated.
 
-Bytes are compared by two independent 64-bit hashes.  A hot passage is
-counted with partial aggregation and only ever joined by key; no group is
-gathered.
+Contents are compared by two independent 64-bit hashes.  Copies within a task
+are settled there, and one of them goes on to meet the others, so a passage
+that fills the corpus sends one record per task; sorting spills to disk, and no
+group is gathered in memory.
 """
 
 from __future__ import annotations
@@ -28,14 +29,15 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shiftwise.llm.frames import saved, text_key
+from shiftwise.llm.frames import saved
 from shiftwise.llm.text_arrays import PrefixHash, mix, text_blocks
 
 LENGTH = 200
 GRAM = 100
+RUNS_AT_ONCE = 1 << 19
 LOW32 = np.uint64(0xFFFFFFFF)
 
 
@@ -67,46 +69,73 @@ def anchor_runs(content: np.ndarray, offsets: np.ndarray, length: int, gram: int
     return rows[low], begin, end, anchor, grams[anchor], mix(whole + mix(shape))
 
 
+def _settled(gram: np.ndarray, whole: np.ndarray) -> np.ndarray:
+    """Mark runs that a task holds twice as repeated, all but one of each, which still has to meet those of other tasks."""
+    order = np.lexsort((whole, gram))
+    again = np.zeros(len(order), bool)
+    again[1:] = (gram[order][1:] == gram[order][:-1]) & (whole[order][1:] == whole[order][:-1])
+    first = np.r_[again[1:], False] & ~again
+    state = np.zeros(len(order), np.int8)  # 0: unknown, 1: repeated and going on, 2: repeated and settled
+    state[order[first]], state[order[again]] = 1, 2
+    return state
+
+
 def _emit_runs(length: int, gram: int):
     def emit(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         first, second = PrefixHash(1), PrefixHash(2)
+        held, ids, keys, count = [], [], [], 0
+
+        def close() -> pa.RecordBatch:
+            runs = [np.concatenate(part) for part in zip(*held)]
+            state, at = _settled(runs[2], runs[3]), pa.array(runs[0])
+            # settled runs meet nobody: a group of their own spreads them
+            alone = mix(runs[2] + np.arange(len(state), dtype=np.uint64))
+            return pa.RecordBatch.from_arrays(
+                [pa.concat_arrays(ids).take(at), pa.concat_arrays(keys).take(at), pa.array(runs[1]),
+                 pa.array(np.where(state == 2, alone, runs[2]).view(np.int64)), pa.array(runs[3].view(np.int64)), pa.array(state)],
+                names=["id", "key", "run", "gram", "whole", "state"])
+
+        rows_before = 0
         for rows, content, offsets in text_blocks(batches, "text"):
             row, begin, end, anchor, grams, whole = anchor_runs(content, offsets, length, gram, first, second)
             if len(row):
-                base = offsets[row]
-                yield pa.RecordBatch.from_arrays([
-                    rows.column(0).take(pa.array(row)), rows.column(1).take(pa.array(row)),
-                    pa.array(begin - base), pa.array((end - begin).astype(np.int32)), pa.array((anchor - begin).astype(np.int32)),
-                    pa.array(grams.astype(np.int64)), pa.array(whole.view(np.int64))],
-                    names=["id", "key", "start", "more", "lead", "gram", "whole"])
+                packed = (begin - offsets[row] << 32) | (end - begin << 16) | (anchor - begin)
+                held.append((row + rows_before, packed, grams, whole))
+                ids.append(rows.column(0))
+                keys.append(rows.column(1))
+                rows_before += len(rows)
+                count += len(row)
+            if count >= RUNS_AT_ONCE:
+                yield close()
+                held, ids, keys, count, rows_before = [], [], [], 0, 0
+        if held:
+            yield close()
     return emit
 
 
 def _emit_windows(length: int):
-    """Every window of the listed runs, keyed by gram, lead to the anchor and content."""
+    """Every window of the listed runs with the hash of its anchor's gram, its place around it and its content."""
     def emit(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         second = PrefixHash(3)
         for rows, content, offsets in text_blocks(batches, "text"):
-            runs = rows.column(rows.schema.get_field_index("runs"))
-            owner = np.repeat(np.arange(len(rows)), np.diff(np.asarray(runs.offsets)))
-            fields = runs.flatten()
-            begin, more, lead, gram, alone = (fields.field(k).to_numpy(zero_copy_only=False) for k in range(5))
+            edges = rows.column(rows.schema.get_field_index("edges"))
+            owner = np.repeat(np.arange(len(rows)), np.diff(np.asarray(edges.offsets)))
+            run, gram, known = (edges.flatten().field(k).to_numpy(zero_copy_only=False) for k in range(3))
+            begin, more, lead = run >> 32, run >> 16 & 0xFFFF, run & 0xFFFF
             counts = more + 1
             step = np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts)
             each = np.repeat(np.arange(len(begin)), counts)
             starts = begin[each] + step
             at = starts + offsets[owner[each]]
             sums = second.sums(content)
-            content_hash = second.of(sums, at, at + length) + mix((lead[each] - step).astype(np.uint64))
-            # rows of runs that are repeated as a whole only bear witness: they need no address
-            witness = pa.array(~alone[each])
+            whole = second.of(sums, at, at + length) + mix((lead[each] - step).astype(np.uint64))
             address = pa.array(owner[each])
             for low in range(0, len(each), 1 << 17):
                 cut = slice(low, low + (1 << 17))
                 yield pa.RecordBatch.from_arrays([
-                    rows.column(0).take(address[cut]), rows.column(1).take(address[cut]), pa.array(starts[cut]),
-                    witness[cut], pa.array(gram[each][cut]), pa.array(content_hash[cut].view(np.int64))],
-                    names=["id", "key", "start", "witness", "gram", "whole"])
+                    rows.column(0).take(address[cut]), rows.column(1).take(address[cut]), pa.array(starts[cut] << 32),
+                    pa.array(known[each][cut]), pa.array((gram[each][cut] & 0xFFFFFFFF).astype(np.int64)),
+                    pa.array(whole[cut].view(np.int64))], names=["id", "key", "run", "known", "gram", "whole"])
     return emit
 
 
@@ -118,7 +147,8 @@ def _cut(length: int):
                 text = memoryview(text.as_buffer())
                 merged: list[list[int]] = []
                 for span in np.sort(np.array(spans.as_py() or [], np.int64)).tolist() if spans.is_valid else ():
-                    begin, end = span >> 16, (span >> 16) + (span & 0xFFFF) + length
+                    begin = span >> 32
+                    end = begin + (span >> 16 & 0xFFFF) + length
                     if merged and begin <= merged[-1][1]:
                         merged[-1][1] = max(merged[-1][1], end)
                     else:
@@ -151,32 +181,28 @@ def repeated_passages(documents: DataFrame, id_column: str = "doc_id", text_colu
     """
     id_type = documents.schema[id_column].dataType.simpleString()
     content = F.coalesce(F.col(text_column), F.lit("")).cast("binary")
-    texts = documents.select(F.col(id_column).alias("id"), text_key(F.col(text_column)).alias("key"), content.alias("text"))
-    runs = saved(texts.mapInArrow(_emit_runs(length, gram),
-                                  f"id {id_type}, key long, start long, more int, lead int, gram long, whole long"), "runs")
-    grams = runs.groupBy("gram").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("gram")
-    shared = saved(runs.join(grams, "gram", "left_semi"), "shared-runs")
-    contents = (shared.groupBy("gram", "whole")
-                .agg(F.count(F.lit(1)).alias("n"), F.min(F.struct("id", "key", "start", "more", "lead")).alias("one")))
-    copied = contents.where("n > 1").select("gram", "whole")
-    full = shared.join(copied, ["gram", "whole"], "left_semi").select("id", "key", "start", "more")
-    mixed = contents.groupBy("gram").agg(F.count(F.lit(1)).alias("kinds")).where("kinds > 1").select("gram")
-    edges = (contents.join(mixed, "gram", "left_semi")
-             .select("one.id", "one.key", F.struct("one.start", "one.more", "one.lead", "gram",
-                                                   (F.col("n") == 1).alias("alone")).alias("run"))
-             .groupBy("id", "key").agg(F.collect_list("run").alias("runs")))
-    there = lambda left, right: left["id"].eqNullSafe(right["id"]) & (left["key"] == right["key"])
-    once = texts.join(edges, there(texts, edges)).select(texts["id"], texts["key"], texts["text"], edges["runs"])
-    windows = saved(once.mapInArrow(
-        _emit_windows(length), f"id {id_type}, key long, start long, witness boolean, gram long, whole long"), "windows")
-    met = (windows.groupBy("gram", "whole").agg(F.count(F.lit(1)).alias("n"), F.min("witness").alias("all_known"))
-           .where("n > 1 and not all_known").select("gram", "whole"))
-    partial = (windows.where("not witness").join(met, ["gram", "whole"], "left_semi")
-               .select("id", "key", "start", F.lit(0).alias("more")))
-    # a start and the number of further starts in one number: runs are shorter than 2^16
-    found = (full.union(partial).groupBy("id", "key")
-             .agg(F.collect_list(F.col("start") * 65536 + F.col("more")).alias("found")))
-    return (texts.join(found, there(texts, found), "left").select(texts["id"], texts["text"], found["found"])
+    texts = documents.select(F.col(id_column).alias("id"), F.hash(text_column).alias("key"), content.alias("text"))
+    address = f"id {id_type}, key int, run long"
+    runs = texts.mapInArrow(_emit_runs(length, gram), f"{address}, gram long, whole long, state byte")
+    by_gram, by_content = Window.partitionBy("gram"), Window.partitionBy("gram").orderBy("whole")
+    met = lambda column, order: (F.lag(column).over(order).eqNullSafe(F.col(column)) | F.lead(column).over(order).eqNullSafe(F.col(column)))
+    marks = (runs.withColumns({
+        "repeated": (F.col("state") > 0) | met("whole", by_content),
+        "mixed": F.min("whole").over(by_gram) != F.max("whole").over(by_gram),
+        "one": ~F.lag("whole").over(by_content).eqNullSafe(F.col("whole"))})
+        .select("id", "key", F.when(F.col("repeated"), F.col("run")).alias("full"),
+                F.when(F.col("mixed") & F.col("one"), F.struct("run", "gram", F.col("repeated").alias("known"))).alias("edge"))
+        .where("full is not null or edge is not null"))
+    listed = saved(marks.groupBy("id", "key").agg(F.collect_list("full").alias("full"), F.collect_list("edge").alias("edges")), "passages")
+    there = lambda right: texts["id"].eqNullSafe(right["id"]) & (texts["key"] == right["key"])
+    edges = listed.where(F.size("edges") > 0).select("id", "key", "edges")
+    windows = (texts.join(edges, there(edges)).select(texts["id"], texts["key"], texts["text"], edges["edges"])
+               .mapInArrow(_emit_windows(length), f"{address}, known boolean, gram long, whole long"))
+    same_gram = Window.partitionBy("gram", "whole").orderBy("known")
+    partial = (windows.withColumn("again", F.lag("whole").over(same_gram).isNotNull() | F.lead("whole").over(same_gram).isNotNull())
+               .where("again and not known").groupBy("id", "key").agg(F.collect_list("run").alias("full")))
+    found = (listed.select("id", "key", "full").union(partial).groupBy("id", "key").agg(F.flatten(F.collect_list("full")).alias("found")))
+    return (texts.join(found, there(found), "left").select(texts["id"], texts["text"], found["found"])
             .mapInArrow(_cut(length), f"id {id_type}, n_bytes long, n_removed long, n_spans long, kept_sha256 string, "
                                       "spans array<struct<start: long, end: long>>")
             .withColumnRenamed("id", id_column))
