@@ -3,9 +3,9 @@
 Averages are rounded right after they are computed, so a floating-point sum
 whose value depends on the order rows arrive in could flip the last rounded
 digit between runs or partitionings.  Sums are therefore taken as
-DECIMAL(18,6), which is exact and associative, and only then turned into a
+DECIMAL(28,6), which is exact and associative, and only then turned into a
 DOUBLE.  Inputs are measures with at most six decimals and magnitudes below
-10^12.
+10^22.
 
 Rounding is half to even on the DOUBLE scaled by a power of ten
 (``rint(x * 10^d) / 10^d``), the rule NumPy and pandas apply.  Spark's
@@ -15,7 +15,7 @@ Rounding is half to even on the DOUBLE scaled by a power of ten
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-EXACT = "decimal(18,6)"
+EXACT = "decimal(28,6)"
 
 
 def exact_sum(col: Column) -> Column:

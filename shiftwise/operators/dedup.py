@@ -58,8 +58,18 @@ def latest_per_key(df: DataFrame, keys: list[str], version: str = VERSION_COLUMN
     return reduced.select(*[(F.col(c) if c in keys else picked[c]).alias(c) for c in df.columns])
 
 
-def latest_performance(staged_performance: DataFrame) -> DataFrame:
-    """Staged performance rows with a parsed month, one per (employee_id, year_month)."""
+def latest_performance(staged_performance: DataFrame, measures: list[str] | None = None) -> DataFrame:
+    """Staged performance rows with a parsed month, one per (employee_id, year_month).
+
+    With ``measures`` the result stops at the last of these columns.  Later ones
+    only settle ties between rows that agree in all earlier ones, so the
+    values are the same and the scan leaves the rest unread.
+    """
+    if measures:
+        columns = staged_performance.columns
+        kept = columns[:max(columns.index(m) for m in measures) + 1]
+        staged_performance = staged_performance.select(
+            *kept, *[c for c in (VERSION_COLUMN, "year", "month") if c not in kept])
     return latest_per_key(_non_null_keys(staged_performance, PERFORMANCE_KEY), PERFORMANCE_KEY)
 
 

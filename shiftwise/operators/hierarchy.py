@@ -1,7 +1,8 @@
 """The manager hierarchy: chain depth, transitive headcount and cycles.
 
 The hierarchy is a graph with one outgoing edge per employee (to the
-manager).  ``ancestor_pairs`` expands it by path doubling with joins:
+manager).  ``chain_ends`` follows every chain to its top with one row per
+employee; ``ancestor_pairs`` expands it by path doubling with joins:
 each round extends the known ``(employee, ancestor, distance)`` pairs by a
 jump of ``m`` manager steps and doubles ``m``, and an anti-join against the
 pairs already found keeps each pair once, so a cycle stops the expansion
@@ -23,8 +24,6 @@ from pyspark.sql import functions as F
 
 from shiftwise.session import checkpoint_root
 
-MAX_ROUNDS = 10_000
-
 
 def manager_edges(employees_now: DataFrame, include_self: bool = False) -> DataFrame:
     """Edges (child, parent): the manager is non-null and a current employee; self-edges optional."""
@@ -56,7 +55,7 @@ def ancestor_pairs(edges: DataFrame) -> DataFrame:
     pairs = jumps.select(F.col("child").alias("employee_id"), F.col("parent").alias("ancestor_id"),
                          F.lit(1).alias("distance"))
     pieces = [pairs]
-    for _ in range(MAX_ROUNDS):
+    while True:
         found = reduce(DataFrame.unionByName, pieces)
         extended = (found.join(jumps, found["ancestor_id"] == jumps["child"], "inner")
                     .select("employee_id", F.col("parent").alias("ancestor_id"),
@@ -74,24 +73,39 @@ def ancestor_pairs(edges: DataFrame) -> DataFrame:
     return reduce(DataFrame.unionByName, pieces)
 
 
+def chain_ends(employees_now: DataFrame, edges: DataFrame) -> DataFrame:
+    """How far each employee is from the top of their chain: (employee_id, at, steps, done).
+
+    Every employee points ``steps`` managers up.  Each round a pointer takes over
+    the pointer of whom it points at, which doubles the steps, until it
+    reaches someone without a manager.  A chain has employees at every distance from its top, so
+    a round in which nobody arrives leaves only those whose chain runs into a cycle (not ``done``).
+    """
+    checkpoint_root(edges.sparkSession)
+    everyone = employees_now.select("employee_id").distinct()
+    now = (everyone.join(edges.withColumnRenamed("child", "employee_id"), "employee_id", "left")
+           .select("employee_id", F.coalesce("parent", "employee_id").alias("at"),
+                   F.col("parent").isNotNull().cast("int").alias("steps"), F.col("parent").isNull().alias("done")).checkpoint())
+    left = now.where(~F.col("done")).count()
+    while left:
+        ahead = now.select(F.col("employee_id").alias("at"), F.col("at").alias("next"), F.col("steps").alias("more"),
+                           F.col("done").alias("arrived"))
+        moved = (now.where(~F.col("done")).join(ahead, "at")
+                 .select("employee_id", F.col("next").alias("at"), (F.col("steps") + F.col("more")).alias("steps"),
+                         F.col("arrived").alias("done")))
+        now = now.where("done").unionByName(moved).checkpoint()
+        before, left = left, now.where(~F.col("done")).count()
+        if left == before:
+            break
+    return now
+
+
 def reporting_chain_depth(employees_now: DataFrame) -> DataFrame:
     """Depth and top manager of every current employee, or ``in_cycle`` when the chain never ends."""
-    edges = manager_edges(employees_now)
-    pairs = ancestor_pairs(edges)
-    has_manager = edges.select(F.col("child").alias("ancestor_id")).withColumn("ancestor_has_manager", F.lit(True))
-    per_employee = (pairs.join(has_manager, "ancestor_id", "left")
-                    .groupBy("employee_id").agg(
-                        F.count(F.lit(1)).alias("ancestors"),
-                        F.max_by("ancestor_id", "distance").alias("farthest"),
-                        F.count_if(F.col("ancestor_has_manager").isNull()).alias("tops_reached")))
-    everyone = employees_now.select("employee_id").distinct()
-    joined = everyone.join(per_employee, "employee_id", "left")
-    ends = F.col("ancestors").isNull() | (F.col("tops_reached") > 0)
-    return joined.select(
-        "employee_id",
-        F.when(ends, F.coalesce(F.col("ancestors"), F.lit(0))).cast("int").alias("depth"),
-        F.when(F.col("ancestors").isNull(), F.col("employee_id")).when(ends, F.col("farthest")).alias("top_manager_id"),
-        (~ends).alias("in_cycle")).orderBy("employee_id")
+    ends = chain_ends(employees_now, manager_edges(employees_now))
+    return ends.select("employee_id", F.when(F.col("done"), F.col("steps")).alias("depth"),
+                       F.when(F.col("done"), F.col("at")).alias("top_manager_id"), (~F.col("done")).alias("in_cycle")
+                       ).orderBy("employee_id")
 
 
 def org_unit_headcount(employees_now: DataFrame) -> DataFrame:
@@ -117,7 +131,9 @@ def manager_cycle_detection(employees_now: DataFrame) -> DataFrame:
     An employee is on a cycle exactly when it is its own ancestor, and then
     its ancestors are the members of that cycle.
     """
-    pairs = ancestor_pairs(manager_edges(employees_now, include_self=True))
+    edges = manager_edges(employees_now, include_self=True)
+    endless = chain_ends(employees_now, edges).where(~F.col("done")).select(F.col("employee_id").alias("child"))
+    pairs = ancestor_pairs(edges.join(endless, "child", "left_semi"))
     on_cycle = pairs.where(F.col("employee_id") == F.col("ancestor_id")).select("employee_id")
     return (pairs.join(on_cycle, "employee_id", "left_semi").groupBy("employee_id").agg(
         F.min("ancestor_id").alias("cycle_id"), F.count(F.lit(1)).cast("int").alias("cycle_length"))

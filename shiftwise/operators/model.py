@@ -12,8 +12,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shiftwise.operators.joins import MAX_HOT_KEYS, hot_keys, salted_join
-
 DIM_EMPLOYEE_COLUMNS = [
     "employee_id", "full_name", "age", "age_band", "education_level", "hire_date", "exit_date",
     "is_active", "tenure_days", "department", "job_role", "job_level", "employment_type",
@@ -41,9 +39,6 @@ KPI_COLUMNS = [
 
 DIM_DATE_COLUMNS = ["year_month", "year", "month", "month_name", "quarter", "year_month_label"]
 
-# Rows per employee above which the attribute join spreads that employee over salts.
-HOT_EMPLOYEE_ROWS = 2_000_000
-
 
 def dim_employee(employees: DataFrame) -> DataFrame:
     """Staged employees projected to the 18 reporting columns, one row per staged row."""
@@ -97,48 +92,19 @@ def _employee_attributes(employees: DataFrame) -> DataFrame:
     return employees.select("employee_id", *EMPLOYEE_ATTRIBUTES)
 
 
-def hot_performance_keys(perf: DataFrame, keys: list[str], min_rows: int, max_keys: int = MAX_HOT_KEYS):
-    """Hot (employee, month) keys and hot employees of the performance rows.
-
-    A partially aggregated count per employee id finds the hot employees
-    (at most ``max_keys`` are read back).  Every hot (employee, month) pair
-    belongs to a hot employee, so month-level counts are only taken for
-    those few employees; with none, nothing more is computed.
-    """
-    hot_employees = hot_keys(perf, ["employee_id"], min_rows, max_keys)
-    if not hot_employees:
-        return [], []
-    ids = [e for (e,) in hot_employees]
-    hot_pairs = hot_keys(perf.where(F.col("employee_id").isin(ids)), keys, min_rows, max_keys)
-    return hot_pairs, hot_employees
-
-
-def fact_employee_monthly(
-    monthly_performance: DataFrame,
-    role_kpis: DataFrame,
-    employees: DataFrame,
-    *,
-    hot_employee_rows: int = HOT_EMPLOYEE_ROWS,
-) -> DataFrame:
+def fact_employee_monthly(monthly_performance: DataFrame, role_kpis: DataFrame, employees: DataFrame) -> DataFrame:
     """Performance rows joined to the month's KPI rows, then to the employee's attributes.
 
     KPI rows match on employee_id and year_month with null months matching
     each other (a coalesced month plus an is-null flag); attribute rows
     match on employee_id.  Missing matches give nulls; duplicate matches
-    multiply rows.  Keys holding at least ``hot_employee_rows`` performance
-    rows (an (employee, month) pair for the KPI join, an employee for the
-    attribute join) are spread over salts, so a placeholder id does not
-    pile onto one task; ``hot_performance_keys`` finds them with a cheap
-    per-employee count and reads back a bounded list.
+    multiply rows.  A placeholder id that holds a large share of the rows
+    is split by adaptive execution (see ``session.RECOMMENDED_CONF``).
     """
     month_key = F.coalesce(F.col("year_month"), F.lit("0001-01-01").cast("date")).alias("__ym")
     month_null = F.col("year_month").isNull().alias("__ym_null")
-    keys = ["employee_id", "__ym", "__ym_null"]
     perf = monthly_performance.select("*", month_key, month_null)
     kpis = role_kpis.select("employee_id", month_key, month_null, *KPI_COLUMNS)
-    hot_pairs, hot_employees = hot_performance_keys(perf, keys, hot_employee_rows)
-    with_kpis = salted_join(perf, kpis, keys, "left", hot=hot_pairs, salt_columns=["Extracted_At"]).drop(
-        "__ym", "__ym_null")
-    joined = salted_join(with_kpis, _employee_attributes(employees), ["employee_id"], "left", hot=hot_employees,
-                         salt_columns=["year_month", "Extracted_At"])
+    joined = (perf.join(kpis, ["employee_id", "__ym", "__ym_null"], "left").drop("__ym", "__ym_null")
+              .join(_employee_attributes(employees), ["employee_id"], "left"))
     return joined.select(*FACT_COLUMNS)

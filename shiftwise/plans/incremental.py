@@ -6,9 +6,9 @@ latest-version table (latest extract wins; replaying a batch changes
 nothing), rewriting only the months the batch touches.
 
 The clean fact is stored partitioned by month.  After a performance or KPI
-batch, only the months the batch touched are recomputed and their
-partitions replaced (Spark's dynamic partition overwrite); other months
-are not rewritten.
+batch, only the months the batch touched are recomputed and replaced in
+one commit; after an employee batch, the months that hold rows of its
+employees are.  Other months are not rewritten.
 """
 
 from __future__ import annotations
@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from shiftwise.operators import dedup
 from shiftwise.operators.staging import DEFAULT_AS_OF, stage_table
 from shiftwise.session import checkpoint_root
-from shiftwise.sources.partitioned import merge_months, read_partitioned
+from shiftwise.sources.partitioned import merge_months, read_partitioned, replace_months
 from shiftwise.sources.raw import raw_schema
 from shiftwise.sources.tables import TableStore
 
@@ -67,9 +67,11 @@ def merge_batch(spark: SparkSession, table_root: str, source_table: str, raw_bat
     return spark.createDataFrame([(m,) for m in months], "year_month date")
 
 
-def merge_employee_batch(spark: SparkSession, table_root: str, raw_batch: DataFrame, as_of=DEFAULT_AS_OF) -> None:
+def merge_employee_batch(spark: SparkSession, table_root: str, raw_batch: DataFrame, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Merge a raw employee batch into the current employee dimension and the type-2 history.
 
+    Returns the ids in the batch, whose rows in the clean fact ``months_of`` finds.
+
     The history of an employee is recomputed from all of that employee's
     snapshots when the batch holds a snapshot of them, so late snapshots
     that arrive out of order still open and close the right versions;
@@ -90,6 +92,13 @@ def merge_employee_batch(spark: SparkSession, table_root: str, raw_batch: DataFr
         kept = store.read("employee_history").join(touched, "employee_id", "left_anti")
         recomputed = kept.unionByName(recomputed)
     store.publish("employee_history", recomputed, with_csv=False)
+    return touched
+
+
+def months_of(spark: SparkSession, table_root: str, employees: DataFrame) -> DataFrame:
+    """The months with performance rows of ``employees`` (employee_id): those whose clean fact holds their attributes."""
+    return (read_latest(spark, table_root, "monthly_performance").join(employees, "employee_id", "left_semi")
+            .select("year_month").distinct())
 
 
 def refresh_clean_fact(spark: SparkSession, table_root: str, fact_path: str, months: DataFrame | None = None) -> None:
@@ -101,5 +110,5 @@ def refresh_clean_fact(spark: SparkSession, table_root: str, fact_path: str, mon
         perf = perf.join(months, "year_month", "left_semi")
         kpis = kpis.join(months, "year_month", "left_semi")
     fact = dedup.clean_fact(perf, kpis, store.read("employees_current"))
-    (fact.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("year_month").parquet(fact_path))
+    touched = months if months is not None else perf.select("year_month").distinct()
+    replace_months(spark, fact_path, fact, [r[0] for r in touched.collect()])

@@ -10,11 +10,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from shiftwise.operators.staging import DEFAULT_AS_OF, stage_table
-from shiftwise.sources.raw import raw_path, read_raw
+from shiftwise.sources.raw import find_raw, read_raw
 
 
 def raw(spark: SparkSession, raw_dir: str, table: str) -> DataFrame:
-    return read_raw(spark, raw_path(raw_dir, table), table)
+    return read_raw(spark, find_raw(spark, raw_dir, table), table)
 
 
 def staged(spark: SparkSession, raw_dir: str, table: str, as_of=DEFAULT_AS_OF) -> DataFrame:

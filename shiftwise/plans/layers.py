@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from shiftwise import __version__
 from shiftwise.operators import model, views
 from shiftwise.operators.staging import DEFAULT_AS_OF, stage_table
-from shiftwise.sources.raw import RAW_TABLES, raw_path, read_raw
+from shiftwise.sources.raw import RAW_TABLES, find_raw, read_raw
 from shiftwise.sources.tables import TableStore
 
 ANALYTICS_TABLES = (
@@ -69,7 +69,7 @@ def input_fingerprint(spark: SparkSession, raw_dir: str, as_of=DEFAULT_AS_OF, ta
     conf = spark.sparkContext._jsc.hadoopConfiguration()
     entries = []
     for table in tables:
-        path = jvm.org.apache.hadoop.fs.Path(raw_path(raw_dir, table))
+        path = jvm.org.apache.hadoop.fs.Path(find_raw(spark, raw_dir, table))
         fs = path.getFileSystem(conf)
         files = fs.listFiles(path, True)
         while files.hasNext():
@@ -117,7 +117,7 @@ def build_staging_layer(
     Spark jobs that share the cluster.
     """
     store = TableStore(spark, staging_root)
-    tables = [(t, stage_table(t, read_raw(spark, raw_path(raw_dir, t), t), as_of)) for t in RAW_TABLES]
+    tables = [(t, stage_table(t, read_raw(spark, find_raw(spark, raw_dir, t), t), as_of)) for t in RAW_TABLES]
     return _summary(spark, _publish_all(store, tables, fingerprint, resume, parallelism))
 
 
@@ -221,6 +221,6 @@ def publish_quarantine(spark: SparkSession, raw_dir: str, root: str, name: str =
     """
     from shiftwise.operators.quality import quarantine_raw_rows
 
-    raw_tables = {t: read_raw(spark, raw_path(raw_dir, t), t) for t in RAW_TABLES}
+    raw_tables = {t: read_raw(spark, find_raw(spark, raw_dir, t), t) for t in RAW_TABLES}
     record = TableStore(spark, root).publish(name, quarantine_raw_rows(raw_tables))
     return _summary(spark, [(name, int(record["row_count"]))])

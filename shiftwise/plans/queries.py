@@ -211,6 +211,11 @@ def manager_cycle_detection(spark: SparkSession, raw_dir: str) -> DataFrame:
     return hierarchy.manager_cycle_detection(upsert_dim_employee(spark, raw_dir))
 
 
+def _ratings(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Latest performance rows as far as the rating."""
+    return dedup.latest_performance(staged(spark, raw_dir, "monthly_performance"), ["performance_rating"])
+
+
 # -- performance -------------------------------------------------------------
 def overtime_absenteeism_by_department(spark: SparkSession, raw_dir: str) -> DataFrame:
     return performance.overtime_absenteeism_by_department(clean_fact_employee_monthly(spark, raw_dir))
@@ -225,11 +230,11 @@ def bonus_by_performance_band(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 
 def performance_rolling_3m(spark: SparkSession, raw_dir: str) -> DataFrame:
-    return performance.performance_rolling_3m(incremental_month_refresh(spark, raw_dir))
+    return performance.performance_rolling_3m(_ratings(spark, raw_dir))
 
 
 def performance_trend_by_employee(spark: SparkSession, raw_dir: str) -> DataFrame:
-    return performance.performance_trend_by_employee(incremental_month_refresh(spark, raw_dir))
+    return performance.performance_trend_by_employee(_ratings(spark, raw_dir))
 
 
 def engagement_drop_alerts(spark: SparkSession, raw_dir: str) -> DataFrame:
@@ -253,7 +258,7 @@ def productivity_pivot_by_year(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 
 def approx_performance_quantiles_by_month(spark: SparkSession, raw_dir: str) -> DataFrame:
-    return performance.approx_performance_quantiles_by_month(incremental_month_refresh(spark, raw_dir))
+    return performance.approx_performance_quantiles_by_month(_ratings(spark, raw_dir))
 
 
 def approx_distinct_employees_by_store_month(spark: SparkSession, raw_dir: str) -> DataFrame:

@@ -13,6 +13,8 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # split a hot key also where that costs the aggregation above the join an extra exchange
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
 }
 
 

@@ -1,33 +1,60 @@
 """Month-partitioned latest-version tables, merged one batch at a time.
 
 A batch only rewrites the months it touches: the existing rows of those
-months are read back (the month filter prunes every other partition), the
-batch is merged into them with the latest-extract-wins rule, and the
-touched month partitions are replaced with Spark's dynamic partition
-overwrite.  The merge is idempotent, so replaying a batch rewrites the same
-partitions with the same rows.
+months are read back, the batch is merged into them with the
+latest-extract-wins rule, and the merged months go to a new folder.  One commit
+record then names the folder of every month, so readers see either all
+months as they were or all as they are now.  A merge that stops before the
+record leaves nothing but an unused folder, and replaying it starts from the
+same rows; a merge that is replayed after the record changes nothing.
 """
 
 from __future__ import annotations
 
+import json
+import time
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from shiftwise.operators.dedup import latest_per_key
+from shiftwise.sources.tables import TableStore
 
 MONTH = "year_month"
+FOLDER = "month_folder"
+
+
+def _store(spark: SparkSession, path: str) -> tuple[TableStore, str]:
+    root, name = path.rstrip("/").rsplit("/", 1)
+    return TableStore(spark, root), name
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(p)
+def read_partitioned(spark: SparkSession, path: str, columns: list[str] | None = None, months: list | None = None) -> DataFrame:
+    """The committed rows of the table at ``path``; only the folders of ``months`` are read when given."""
+    store, name = _store(spark, path)
+    record = store.current(name)
+    if record is None:
+        raise FileNotFoundError(f"table {path} was never written")
+    schema = StructType.fromJson(json.loads(record["schema"]))
+    folders = [f for m, f in record["months"].items() if months is None or m in {str(x) for x in months}]
+    rows = spark.read.schema(schema).parquet(*folders) if folders else spark.createDataFrame([], schema)
+    return rows.select(*(columns or schema.names))
 
 
-def read_partitioned(spark: SparkSession, path: str, columns: list[str]) -> DataFrame:
-    """The table at ``path`` with its columns in ``columns`` order (the month comes back from the folder names)."""
-    return spark.read.parquet(path).select(*columns)
+def replace_months(spark: SparkSession, path: str, rows: DataFrame, months: list) -> None:
+    """Put ``rows`` in place of all rows of ``months``, the only months they may hold, in one step for readers."""
+    store, name = _store(spark, path)
+    version = f"{time.strftime('%Y%m%dT%H%M%S')}-{uuid.uuid4().hex[:12]}"
+    folder = f"{path.rstrip('/')}/{version}"
+    (rows.withColumn(FOLDER, F.col(MONTH)).hint("rebalance", F.col(FOLDER))
+     .write.partitionBy(FOLDER).parquet(folder))
+    record = store.current(name) or {"months": {}}
+    touched = {str(m) for m in months}
+    kept = {m: f for m, f in record["months"].items() if m not in touched}
+    written = {part.split("=", 1)[1]: f"{folder}/{part}" for part in store.folders(folder) if part.startswith(FOLDER)}
+    store.commit(name, {"version": version, "months": kept | written, "schema": rows.schema.json()})
 
 
 def merge_months(spark: SparkSession, path: str, batch: DataFrame, keys: list[str], reduce=None) -> list:
@@ -41,12 +68,11 @@ def merge_months(spark: SparkSession, path: str, batch: DataFrame, keys: list[st
     reduce = reduce or (lambda rows: latest_per_key(rows, keys))
     columns = batch.columns
     months = [r[0] for r in batch.select(MONTH).distinct().collect()]
-    if not months:
+    store, name = _store(spark, path)
+    if not months and store.current(name):
         return []
     merged = batch
-    if _exists(spark, path):
-        existing = read_partitioned(spark, path, columns).where(F.col(MONTH).isin(months))
-        merged = existing.unionByName(batch)
-    (reduce(merged).select(*columns).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(MONTH).parquet(path))
+    if store.current(name):
+        merged = read_partitioned(spark, path, columns, months).unionByName(batch)
+    replace_months(spark, path, reduce(merged).select(*columns), months)
     return months

@@ -61,6 +61,15 @@ def raw_path(root: str, table: str) -> str:
     return f"{root.rstrip('/')}/{table}.parquet"
 
 
+def find_raw(spark: SparkSession, root: str, table: str) -> str:
+    """Where the extract lies under ``root``: ``<table>.csv`` when only that exists, else ``<table>.parquet``."""
+    parquet, csv = raw_path(root, table), f"{root.rstrip('/')}/{table}.csv"
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+    exists = lambda p: path(p).getFileSystem(conf).exists(path(p))
+    return csv if not exists(parquet) and exists(csv) else parquet
+
+
 def _is_csv(path: str) -> bool:
     return path.rstrip("/").lower().endswith(".csv")
 
@@ -102,11 +111,15 @@ def bind_raw(df: DataFrame, table: str) -> DataFrame:
         if current[name] == "string":
             col = null_if_token(col)
         if name in types and current[name] != types[name]:
+            if types[name] == "bigint" and current[name] == "string":
+                col = col.cast("double")  # exports write whole numbers as 34.0 where the column has gaps
             col = col.cast(types[name])
+        if types.get(name) == "double":
+            col = F.when(~F.isnan(col), col)
         cols.append(col.alias(name))
     return df.select(*cols)
 
 
 def read_raw_tables(spark: SparkSession, root: str, tables=RAW_TABLES) -> dict[str, DataFrame]:
     """All raw extracts found under ``root`` as ``<name>.parquet``."""
-    return {t: read_raw(spark, raw_path(root, t), t) for t in tables}
+    return {t: read_raw(spark, find_raw(spark, root, t), t) for t in tables}

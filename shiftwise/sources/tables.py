@@ -83,6 +83,14 @@ class TableStore:
                 return
         raise RuntimeError(f"could not commit a new version of {name}")
 
+    def commit(self, name: str, record: dict) -> None:
+        """Make ``record`` the current one of ``name``; it needs a ``version`` of its own."""
+        self._write_commit(name, record)
+
+    def folders(self, path: str) -> list[str]:
+        """Names of what lies directly below ``path``."""
+        return [s.getPath().getName() for s in self._fs.listStatus(self._Path(path))]
+
     # -- publish / read --------------------------------------------------
     def publish(
         self,

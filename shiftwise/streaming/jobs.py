@@ -5,15 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shiftwise.functions.numeric import half_even
+from shiftwise.functions.numeric import EXACT, half_even
 from shiftwise.operators import dedup
 from shiftwise.operators.staging import stage_business_outcomes, stage_monthly_performance
 from shiftwise.sources.partitioned import merge_months, read_partitioned
 from shiftwise.sources.raw import bind_raw, raw_schema
 from shiftwise.sources.tables import TableStore
 
-EXACT = "decimal(18,6)"
-
 
 def read_raw_stream(spark: SparkSession, source: str, table: str, max_files_per_trigger: int | None = None,
                     file_glob: str | None = None) -> DataFrame:

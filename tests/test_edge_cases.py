@@ -137,7 +137,7 @@ def test_bad_months_join_each_other_and_duplicates_multiply(spark):
         ("E2", "2022-1", 1.0, "A", 2.0, "B", None, None, 1.1, ts),
         ("E2", "2022-01", 1.0, "A", 2.0, "B", None, None, 1.2, ts)], kpi_schema))
     emp = stage_employees(_raw_employees(spark, [_employee("E1"), _employee("E2")]))
-    fact = model.fact_employee_monthly(perf, kpis, emp, hot_employee_rows=1)
+    fact = model.fact_employee_monthly(perf, kpis, emp)
     rows = sorted((r.employee_id, r.productivity_index) for r in fact.collect())
     assert rows == [("E1", 1.5), ("E2", 1.1), ("E2", 1.2), ("E3", None)]
 
@@ -166,20 +166,32 @@ def test_results_do_not_depend_on_partitioning(spark, sf0001, parts, name):
     assert base == again
 
 
-def test_fact_with_hot_keys_salted_matches_reference(spark, odd):
-    from shiftwise.operators import model_sql
-    from shiftwise.plans.inputs import staged
-    from tests.compare import assert_same
-    fact = model.fact_employee_monthly(staged(spark, odd, "monthly_performance"), staged(spark, odd, "role_kpis"),
-                                       staged(spark, odd, "employees"), hot_employee_rows=20)
-    assert_same(fact, odd, model_sql.FACT_EMPLOYEE_MONTHLY_SQL)
+def test_hot_employee_is_split_by_adaptive_execution(spark, sf001):
+    from shiftwise.plans import queries as q
+    from tests.test_plans import _plan
+    lowered = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "2k",
+               "spark.sql.adaptive.advisoryPartitionSizeInBytes": "2k", "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1.2",
+               "spark.sql.adaptive.coalescePartitions.enabled": "false",
+               "spark.sql.adaptive.forceOptimizeSkewedJoin": "true", "spark.sql.shuffle.partitions": "40"}
+    before = {k: spark.conf.get(k, None) for k in lowered}
+    for k, v in lowered.items():
+        spark.conf.set(k, v)
+    try:
+        fact = q.fact_employee_monthly(spark, sf001)
+        fact.collect()
+        assert "skew=true" in _plan(fact)
+    finally:
+        for k, v in before.items():
+            spark.conf.unset(k) if v is None else spark.conf.set(k, v)
 
 
-def test_hot_keys_are_bounded_and_frequent(spark):
-    from shiftwise.operators.joins import hot_keys
-    df = spark.createDataFrame([("A",)] * 50 + [("B",)] * 5 + [(None,)] * 60, "k string")
-    assert hot_keys(df, ["k"], 10) == [("A",)]
-    assert hot_keys(df, ["k"], 1, max_keys=1) == [("A",)]
+def test_nan_and_very_large_measures(spark):
+    from shiftwise.functions.numeric import exact_mean
+    from shiftwise.sources.raw import bind_raw
+    schema = ", ".join(f"{n} {t}" for n, t in RAW_TYPES["stores"])
+    rows = bind_raw(spark.createDataFrame([("S1", "a", "c", float("nan"), 4.0, "Regular", None), ("S2", "b", "c", 2e12, 4.0, None, None)],
+                                          schema), "stores")
+    assert rows.agg(exact_mean(F.col("City_Latitude"))).first()[0] == 2e12
 
 
 def test_views_account_for_every_row_on_clean_input(spark, sf001):

@@ -2,11 +2,13 @@
 
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from shiftwise.operators import dedup
 from shiftwise.plans import incremental
 from shiftwise.plans import queries as q
+from shiftwise.sources.partitioned import read_partitioned
 from shiftwise.sources.raw import read_raw
 from shiftwise.sources.tables import TableStore
 
@@ -34,7 +36,7 @@ def test_batches_merge_to_the_whole_table_and_refresh_touched_months(spark, sf00
         q.upsert_role_kpis(spark, sf001).collect())
     assert sorted(store.read("employees_current").collect()) == sorted(q.upsert_dim_employee(spark, sf001).collect())
     assert sorted(store.read("employee_history").collect()) == sorted(q.scd2_employee_history(spark, sf001).collect())
-    fact = spark.read.parquet(fact_path).select(*q.clean_fact_employee_monthly(spark, sf001).columns)
+    fact = read_partitioned(spark, fact_path)
     assert sorted(fact.collect()) == sorted(q.clean_fact_employee_monthly(spark, sf001).collect())
     held = store.read("performance_latest_quarantine")
     assert held.count() == q.stage_monthly_performance(spark, sf001).where(F.col("year_month").isNull()).distinct().count()
@@ -57,3 +59,38 @@ def test_late_snapshot_reopens_history(spark, scratch):
            TableStore(spark, root).read("employee_history").orderBy("valid_from").collect()]
     assert got == [(1, "A", False), (2, "B", False), (3, "A", True)]
     assert dedup.VERSION_COLUMN == "Extracted_At"
+
+
+def test_merge_stopped_before_its_commit_is_replayed_whole(spark, sf0001, scratch, monkeypatch):
+    raw = read_raw(spark, os.path.join(sf0001, "monthly_performance.parquet"), "monthly_performance")
+    first, second = _batches(raw, 2)
+    root = os.path.join(scratch, "t")
+    incremental.merge_batch(spark, root, "monthly_performance", first)
+    before = sorted(incremental.read_latest(spark, root, "monthly_performance").collect())
+
+    def stop(*_):
+        raise KeyboardInterrupt
+
+    with monkeypatch.context() as m, pytest.raises(KeyboardInterrupt):
+        m.setattr(TableStore, "commit", stop)
+        incremental.merge_batch(spark, root, "monthly_performance", second)
+    assert sorted(incremental.read_latest(spark, root, "monthly_performance").collect()) == before
+    incremental.merge_batch(spark, root, "monthly_performance", second)
+    assert sorted(incremental.read_latest(spark, root, "monthly_performance").collect()) == sorted(
+        q.incremental_month_refresh(spark, sf0001).collect())
+
+
+def test_clean_fact_follows_an_employee_who_moves(spark, sf0001, scratch):
+    root, fact_path = os.path.join(scratch, "t"), os.path.join(scratch, "fact")
+    for table in ("monthly_performance", "role_kpis"):
+        incremental.merge_batch(spark, root, table, read_raw(spark, os.path.join(sf0001, f"{table}.parquet"), table))
+    employees = read_raw(spark, os.path.join(sf0001, "employees.parquet"), "employees")
+    incremental.merge_employee_batch(spark, root, employees)
+    incremental.refresh_clean_fact(spark, root, fact_path)
+    mover = read_partitioned(spark, fact_path).where("department is not null").first()["employee_id"]
+    moved = employees.where(F.col("Employee_Id") == mover).limit(1).withColumns(
+        {"Department": F.lit("Elsewhere"), "Extracted_At": F.lit("2030-01-01").cast("timestamp")})
+    touched = incremental.merge_employee_batch(spark, root, moved)
+    incremental.refresh_clean_fact(spark, root, fact_path, incremental.months_of(spark, root, touched))
+    departments = read_partitioned(spark, fact_path).where(F.col("employee_id") == mover).select("department").distinct().collect()
+    assert [r[0] for r in departments] == ["Elsewhere"]
