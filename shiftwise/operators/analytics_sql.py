@@ -499,3 +499,56 @@ SELECT e.job_level, count(*) AS managers, CAST(sum(s.direct_reports) AS BIGINT)
        max(s.direct_reports) AS max_span
 FROM spans s JOIN emp_now e USING (employee_id) WHERE e.job_level IS NOT NULL
 GROUP BY 1 ORDER BY 1"""
+
+
+EMPLOYEE_HISTORY_AS_OF_SQL = f"""WITH h AS ({SCD2_EMPLOYEE_HISTORY_SQL})
+SELECT employee_id, valid_from, department, job_role, job_level, employment_type, base_salary_annual, store_id,
+       manager_id, exit_date
+FROM h WHERE valid_from < TIMESTAMP '2025-02-01' AND (valid_to IS NULL OR valid_to >= TIMESTAMP '2025-02-01')"""
+
+MONTH_CLOSE_RESTATEMENTS_SQL = f"""{_W},
+early AS (SELECT * FROM stg_monthly_performance
+          WHERE Extracted_At <= year_month + INTERVAL 1 MONTH + INTERVAL 35 DAY),
+closed AS ({_latest('early', ['employee_id', 'year_month'], PERF_COLUMNS)})
+SELECT f.year_month, count(c.employee_id) AS closed_count, count(*) AS final_count,
+       count(*) FILTER (WHERE c.employee_id IS NULL) AS added_late,
+       count(*) FILTER (WHERE c.employee_id IS NOT NULL
+                        AND c.performance_rating IS DISTINCT FROM f.performance_rating) AS restated,
+       avg(c.performance_rating) AS closed_avg, avg(f.performance_rating) AS final_avg
+FROM latest_perf f LEFT JOIN closed c ON f.employee_id = c.employee_id AND f.year_month = c.year_month
+GROUP BY f.year_month ORDER BY f.year_month"""
+
+LEAVER_RUN_UP_SQL = f"""{_W},
+run_up AS (
+  SELECT f.*, CAST(date_diff('month', f.year_month, e.exit_date) AS INTEGER) AS months_before
+  FROM clean_fact f JOIN emp_now e ON f.employee_id = e.employee_id
+  WHERE f.department IS NOT NULL AND e.exit_date IS NOT NULL),
+peers AS (
+  SELECT department, year_month, avg(employee_satisfaction) AS s, avg(engagement_index) AS g, avg(absenteeism_days) AS a
+  FROM clean_fact WHERE is_active GROUP BY department, year_month)
+SELECT months_before, count(*) AS leaver_rows,
+       avg(employee_satisfaction) FILTER (WHERE s IS NOT NULL) AS leaver_satisfaction,
+       avg(s) FILTER (WHERE employee_satisfaction IS NOT NULL) AS peer_satisfaction,
+       avg(engagement_index) FILTER (WHERE g IS NOT NULL) AS leaver_engagement,
+       avg(g) FILTER (WHERE engagement_index IS NOT NULL) AS peer_engagement,
+       avg(absenteeism_days) FILTER (WHERE a IS NOT NULL) AS leaver_absence,
+       avg(a) FILTER (WHERE absenteeism_days IS NOT NULL) AS peer_absence
+FROM run_up r LEFT JOIN peers p ON r.department = p.department AND r.year_month = p.year_month
+WHERE months_before BETWEEN 0 AND 12 GROUP BY months_before ORDER BY months_before"""
+
+CONFORMED_KEYS_SQL = f"""WITH {STAGED_CTES_SQL},
+keys AS (
+  SELECT 'employees' AS table_name, store_id, department FROM stg_employees
+  UNION ALL SELECT 'business_outcomes', store_id, department FROM stg_business_outcomes),
+names AS (
+  SELECT department, lower(trim(department, chr(32) || chr(9) || chr(10) || chr(13))) AS alike, count(*) AS n
+  FROM keys WHERE department IS NOT NULL GROUP BY department),
+best AS (SELECT department, first_value(department) OVER (PARTITION BY alike ORDER BY n DESC, department) AS repaired FROM names),
+ids AS (SELECT lower(trim(store_id, chr(32) || chr(9) || chr(10) || chr(13))) AS alike, min(store_id) AS repaired
+        FROM stg_stores WHERE store_id IS NOT NULL GROUP BY 1)
+SELECT table_name, 'store_id' AS column_name, store_id AS found_value, repaired AS repaired_value, count(*) AS row_count
+FROM keys JOIN ids ON lower(trim(store_id, chr(32) || chr(9) || chr(10) || chr(13))) = alike
+WHERE NOT EXISTS (SELECT 1 FROM stg_stores s WHERE s.store_id = keys.store_id) GROUP BY ALL
+UNION ALL
+SELECT table_name, 'department', k.department, repaired, count(*)
+FROM keys k JOIN best b ON k.department = b.department WHERE k.department <> repaired GROUP BY ALL"""

@@ -16,6 +16,8 @@ in one task.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -138,3 +140,10 @@ def employee_history(staged_employees: DataFrame) -> DataFrame:
         "employee_id", F.col(VERSION_COLUMN).alias("valid_from"), "valid_to",
         F.col("valid_to").isNull().alias("is_current"),
         *[F.col(f"t.{c}").alias(c) for c in TRACKED_EMPLOYEE_COLUMNS])
+
+
+def history_as_of(history: DataFrame, on_date: dt.date = dt.date(2025, 1, 31)) -> DataFrame:
+    """The version of each employee that held at the end (midnight UTC) of ``on_date``; later extracts don't matter."""
+    end = F.lit(dt.datetime.combine(on_date + dt.timedelta(days=1), dt.time(), dt.timezone.utc))
+    return (history.where((F.col("valid_from") < end) & (F.col("valid_to").isNull() | (F.col("valid_to") >= end)))
+            .select("employee_id", "valid_from", *TRACKED_EMPLOYEE_COLUMNS))

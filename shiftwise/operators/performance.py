@@ -205,3 +205,61 @@ def top_candidates_per_department(candidates: DataFrame, k: int = 10) -> DataFra
             .where(F.col("candidate_rank") <= k)
             .select("department", "candidate_rank", "employee_id", "promotion_score")
             .orderBy("department", "candidate_rank"))
+
+
+def month_close_restatements(staged_performance: DataFrame, close_days: int = 35) -> DataFrame:
+    """How extracts made after a month was closed changed its ratings, per month.
+
+    A month closes ``close_days`` days after it ended (midnight UTC).  The last
+    version of each employee-month and the last one before the close come from
+    one aggregation; ties go to the higher rating, as in ``dedup``.
+    """
+    close = (F.unix_date(F.add_months("year_month", 1)) + close_days).cast("bigint") * F.lit(86_400_000_000)
+    version = F.struct("Extracted_At", "performance_rating")
+    versions = (staged_performance.where(F.col("employee_id").isNotNull() & F.col("year_month").isNotNull())
+                .groupBy("employee_id", "year_month")
+                .agg(F.max(version).alias("final"),
+                     F.max(F.when(F.unix_micros("Extracted_At") <= close, version)).alias("closed")))
+    known, before, after = F.col("closed").isNotNull(), F.col("closed.performance_rating"), F.col("final.performance_rating")
+    return (versions.groupBy("year_month").agg(
+        F.count_if(known).alias("closed_count"),
+        F.count(F.lit(1)).alias("final_count"),
+        F.count_if(~known).alias("added_late"),
+        F.count_if(known & ~before.eqNullSafe(after)).alias("restated"),
+        exact_mean(before).alias("closed_avg"),
+        exact_mean(after).alias("final_avg"))
+        .orderBy("year_month"))
+
+
+RUN_UP_MEASURES = {"satisfaction": "employee_satisfaction", "engagement": "engagement_index", "absence": "absenteeism_days"}
+
+
+def leaver_run_up(fact: DataFrame, employees_now: DataFrame, months: int = 12) -> DataFrame:
+    """Leavers' measures in each of the last ``months`` months before they leave, beside those of colleagues who stay.
+
+    A leaver's peers are the active employees of the same department and
+    month.  A value counts only where the peers have one too.  Both sides are
+    summed per department and month before they meet, so a large department is
+    no hot join key.
+    """
+    group = ["department", "year_month"]
+    known = fact.where(F.col("department").isNotNull())
+    exits = (employees_now.where(F.col("exit_date").isNotNull())
+             .select("employee_id", month_index(F.col("exit_date")).alias("exit_month")))
+    peers = known.where("is_active").groupBy(*group).agg(
+        *[exact_mean(F.col(c)).alias(f"peer_{m}") for m, c in RUN_UP_MEASURES.items()])
+    leavers = (known.join(exits, "employee_id")
+               .withColumn("months_before", (F.col("exit_month") - month_index(F.col("year_month"))).cast("int"))
+               .where(F.col("months_before").between(0, months))
+               .groupBy("months_before", *group).agg(
+                   F.count(F.lit(1)).alias("rows"),
+                   *[F.count(c).alias(f"n_{m}") for m, c in RUN_UP_MEASURES.items()],
+                   *[exact_total(F.col(c)).alias(f"own_{m}") for m, c in RUN_UP_MEASURES.items()]))
+    means = []
+    for m in RUN_UP_MEASURES:
+        paired = F.col(f"peer_{m}").isNotNull()
+        n = F.sum(F.when(paired, F.col(f"n_{m}")))
+        means += [F.try_divide(F.sum(F.when(paired, F.col(f"own_{m}"))), n).alias(f"leaver_{m}"),
+                  F.try_divide(F.sum(F.col(f"peer_{m}") * F.col(f"n_{m}")), n).alias(f"peer_{m}")]
+    return (leavers.join(peers, group, "left").groupBy("months_before")
+            .agg(F.sum("rows").alias("leaver_rows"), *means).orderBy("months_before"))

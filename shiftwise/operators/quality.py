@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shiftwise.functions.dates import parse_day_first_date, parse_year_month
+from shiftwise.functions.nulls import is_null_token
 from shiftwise.sources.csv_format import plain_decimal
 
 
@@ -123,6 +124,30 @@ NATURAL_KEYS = {
 }
 
 
+def unkeyed_rows(extracts: dict[str, DataFrame]) -> DataFrame:
+    """Raw rows that no staged key can name: one row per input row and failing key column.
+
+    ``extracts`` hold the values as exported.  The reason is ``null_key`` for a
+    null or null token and ``unparsed_month`` for a month text that is none;
+    ``record`` is the whole row as JSON.
+    """
+    frames = []
+    for table, df in extracts.items():
+        found = []
+        for key in (c for c in df.columns if c.lower() in NATURAL_KEYS[table]):
+            value = F.col(f"`{key}`")
+            reason = F.when(is_null_token(value), "null_key")
+            if key == "Year_Month":
+                reason = reason.when(parse_year_month(value).isNull(), "unparsed_month")
+            found.append(F.struct(F.lit(key).alias("column_name"), reason.alias("reason"), value.alias("raw_value")))
+        failing = F.filter(F.array(*found), lambda f: f["reason"].isNotNull())
+        frames.append(df.where(F.size(failing) > 0)
+                      .select(F.explode(failing).alias("f"), F.to_json(F.struct(*[f"`{c}`" for c in df.columns]),
+                                                                       {"ignoreNullFields": "false"}).alias("record"))
+                      .select(F.lit(table).alias("table_name"), "f.*", "record"))
+    return _union(frames)
+
+
 def _key_text(df: DataFrame, col: str) -> Column:
     return F.date_format(F.col(col), "yyyy-MM") if dict(df.dtypes)[col] == "date" else F.col(col).cast("string")
 

@@ -16,6 +16,8 @@ from __future__ import annotations
 import hashlib
 import json
 from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
+from operator import add
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -51,6 +53,33 @@ CSV_ORDER = {
 }
 
 
+# How each analytics table is made from the staged tables and, for most views, the written fact.
+BUILDERS = {
+    "dim_employee": lambda t: model.dim_employee(t["employees"]),
+    "dim_store": lambda t: model.dim_store(t["stores"]),
+    "dim_manager": lambda t: model.dim_manager(t["employees"]),
+    "dim_date": lambda t: model.dim_date(t["monthly_performance"]),
+    "fact_employee_monthly": lambda t: model.fact_employee_monthly(t["monthly_performance"], t["role_kpis"], t["employees"]),
+    "v_turnover_by_department": lambda t: views.v_turnover_by_department(t["employees"]),
+    "v_salary_by_job_level": lambda t: views.v_salary_by_job_level(t["employees"]),
+    "v_performance_by_month": lambda t: views.v_performance_by_month(t["fact_employee_monthly"]),
+    "v_manager_team_performance": lambda t: views.v_manager_team_performance(t["fact_employee_monthly"], t["employees"]),
+    "v_training_vs_performance": lambda t: views.v_training_vs_performance(t["fact_employee_monthly"]),
+    "v_store_revenue": lambda t: views.v_store_revenue(t["business_outcomes"], t["stores"]),
+    "v_satisfaction_by_department": lambda t: views.v_satisfaction_by_department(t["fact_employee_monthly"]),
+    "v_productivity_by_role": lambda t: views.v_productivity_by_role(t["fact_employee_monthly"]),
+    "v_promotion_candidates": lambda t: views.v_promotion_candidates(t["fact_employee_monthly"], t["employees"]),
+    "v_age_vs_performance": lambda t: views.v_age_vs_performance(t["fact_employee_monthly"]),
+}
+
+
+def build_table(name: str, staged: dict[str, DataFrame]) -> DataFrame:
+    """One of the twenty tables of the two layers, from the staged tables."""
+    if name in staged:
+        return staged[name]
+    return BUILDERS[name]({**staged, "fact_employee_monthly": BUILDERS["fact_employee_monthly"](staged)})
+
+
 def csv_order(name: str) -> list | None:
     """Sort columns for the CSV copy of ``name`` (nulls last), or None when it is unordered."""
     spec = CSV_ORDER.get(name)
@@ -135,33 +164,15 @@ def build_analytics_layer(
     Dimensions and the fact are written first (concurrently); the views
     then read the written fact and are written concurrently as well.
     """
-    staged = TableStore(spark, staging_root)
-    emp = staged.read("employees")
-    stores_ = staged.read("stores")
-    perf = staged.read("monthly_performance")
-    kpis = staged.read("role_kpis")
-    outcomes = staged.read("business_outcomes")
-    out = TableStore(spark, analytics_root)
-    first = _publish_all(out, [
-        ("dim_employee", model.dim_employee(emp)),
-        ("dim_store", model.dim_store(stores_)),
-        ("dim_manager", model.dim_manager(emp)),
-        ("dim_date", model.dim_date(perf)),
-        ("fact_employee_monthly", model.fact_employee_monthly(perf, kpis, emp)),
-    ], fingerprint, resume, parallelism)
-    fact = out.read("fact_employee_monthly")
-    second = _publish_all(out, [
-        ("v_turnover_by_department", views.v_turnover_by_department(emp)),
-        ("v_salary_by_job_level", views.v_salary_by_job_level(emp)),
-        ("v_performance_by_month", views.v_performance_by_month(fact)),
-        ("v_manager_team_performance", views.v_manager_team_performance(fact, emp)),
-        ("v_training_vs_performance", views.v_training_vs_performance(fact)),
-        ("v_store_revenue", views.v_store_revenue(outcomes, stores_)),
-        ("v_satisfaction_by_department", views.v_satisfaction_by_department(fact)),
-        ("v_productivity_by_role", views.v_productivity_by_role(fact)),
-        ("v_promotion_candidates", views.v_promotion_candidates(fact, emp)),
-        ("v_age_vs_performance", views.v_age_vs_performance(fact)),
-    ], fingerprint, resume, parallelism)
+    staged, out = TableStore(spark, staging_root), TableStore(spark, analytics_root)
+    tables = {t: staged.read(t) for t in RAW_TABLES}
+
+    def publish(names) -> list[tuple[str, int]]:
+        return _publish_all(out, [(n, BUILDERS[n](tables)) for n in names], fingerprint, resume, parallelism)
+
+    first = publish(ANALYTICS_TABLES[:5])
+    tables["fact_employee_monthly"] = out.read("fact_employee_monthly")
+    second = publish(ANALYTICS_TABLES[5:])
     return _summary(spark, first + second)
 
 
@@ -197,6 +208,19 @@ def refresh_restart(
     return refresh_all(spark, raw_dir, staging_root, analytics_root, as_of, resume=True)
 
 
+def table_report(spark: SparkSession, staging_root: str, analytics_root: str) -> DataFrame:
+    """Rows and null values (summed over all columns) of each of the twenty published tables."""
+    frames = []
+    for root, names in ((staging_root, RAW_TABLES), (analytics_root, ANALYTICS_TABLES)):
+        store = TableStore(spark, root)
+        for name in names:
+            df = store.read(name)
+            filled = reduce(add, [F.count(F.col(f"`{c}`")) for c in df.columns])
+            frames.append(df.agg(F.lit(name).alias("table_name"), F.count(F.lit(1)).alias("row_count"),
+                                 (F.count(F.lit(1)) * len(df.columns) - filled).alias("null_count")))
+    return reduce(DataFrame.unionByName, frames)
+
+
 def export_bi_csv(spark: SparkSession, analytics_root: str, export_root: str, tables=ANALYTICS_TABLES) -> DataFrame:
     """Export analytics tables as CSV for reporting tools; one row per table with its data rows.
 

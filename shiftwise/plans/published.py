@@ -11,10 +11,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shiftwise.plans import incremental, layers, queries
-from shiftwise.plans.inputs import raw
+from shiftwise.operators import conform, quality
+from shiftwise.operators.staging import DEFAULT_AS_OF
+from shiftwise.plans import incremental, layers, queries, retention
+from shiftwise.plans.inputs import raw, staged
 from shiftwise.session import run_folder
 from shiftwise.sources.partitioned import read_partitioned
+from shiftwise.sources.raw import RAW_TABLES, find_raw, read_extract
 from shiftwise.sources.tables import TableStore
 
 
@@ -107,3 +110,45 @@ def scd2_employee_history(spark: SparkSession, raw_dir: str) -> DataFrame:
     root = run_folder(spark, "history")
     incremental.merge_employee_batch(spark, root, raw(spark, raw_dir, "employees"))
     return TableStore(spark, root).read("employee_history")
+
+
+def publish_one_table(spark: SparkSession, raw_dir: str, root: str | None = None, name: str = "dim_employee",
+                      as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Publish one of the twenty tables of the refresh by name and return the rows of its CSV copy.
+
+    Other tables under ``root`` (default: a new folder) stay as they are.  An
+    unknown name is an error and writes nothing.
+    """
+    if name not in (*RAW_TABLES, *layers.ANALYTICS_TABLES):
+        raise ValueError(f"no table is called {name!r}")
+    store, order = TableStore(spark, root or run_folder(spark, "tables")), layers.csv_order(name)
+    store.publish(name, layers.build_table(name, {t: staged(spark, raw_dir, t, as_of) for t in RAW_TABLES}), csv_order=order)
+    rows = store.read_csv(name)
+    return rows.orderBy(*order) if order else rows
+
+
+def stage_layer_quarantine(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Publish the raw rows that staging can't key, and their number per table and reason."""
+    store = TableStore(spark, run_folder(spark, "unkeyed"))
+    store.publish("unkeyed_rows", quality.unkeyed_rows(
+        {t: read_extract(spark, find_raw(spark, raw_dir, t)) for t in RAW_TABLES}))
+    rows = store.read("unkeyed_rows")
+    store.publish("unkeyed_row_counts", rows.groupBy("table_name", "reason").count().withColumnRenamed("count", "row_count"))
+    return rows
+
+
+def conform_staged_keys(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Publish employees and outcomes with repaired store ids and departments; return the repairs."""
+    store = TableStore(spark, run_folder(spark, "conformed"))
+    tables = {t: staged(spark, raw_dir, t) for t in ("employees", "business_outcomes")}
+    store.publish("key_repairs", conform.key_repairs(*tables.values(), staged(spark, raw_dir, "stores")))
+    repairs = store.read("key_repairs")
+    for name, df in tables.items():
+        store.publish(name, conform.repair_keys(df, repairs, name))
+    return repairs
+
+
+def erase_expired_leavers(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Publish the staged tables without employees who left over two years ago; return what was erased."""
+    tables = {t: staged(spark, raw_dir, t) for t in retention.PERSONAL_TABLES}
+    return retention.erase_expired_leavers(spark, tables, run_folder(spark, "erased"))

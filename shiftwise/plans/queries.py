@@ -144,6 +144,10 @@ def scd2_employee_history(spark: SparkSession, raw_dir: str) -> DataFrame:
     return dedup.employee_history(staged(spark, raw_dir, "employees"))
 
 
+def employee_history_as_of(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return dedup.history_as_of(scd2_employee_history(spark, raw_dir))
+
+
 def clean_fact_employee_monthly(spark: SparkSession, raw_dir: str) -> DataFrame:
     return dedup.clean_fact(incremental_month_refresh(spark, raw_dir), upsert_role_kpis(spark, raw_dir),
                             upsert_dim_employee(spark, raw_dir))
@@ -273,6 +277,14 @@ def top_candidates_per_department(spark: SparkSession, raw_dir: str) -> DataFram
     return performance.top_candidates_per_department(v_promotion_candidates(spark, raw_dir))
 
 
+def month_close_restatements(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return performance.month_close_restatements(staged(spark, raw_dir, "monthly_performance"))
+
+
+def leaver_run_up(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return performance.leaver_run_up(clean_fact_employee_monthly(spark, raw_dir), upsert_dim_employee(spark, raw_dir))
+
+
 # -- stores ------------------------------------------------------------------
 def store_rank_within_city(spark: SparkSession, raw_dir: str) -> DataFrame:
     return stores.store_rank_within_city(upsert_business_outcomes(spark, raw_dir), _stores(spark, raw_dir))

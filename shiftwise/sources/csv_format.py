@@ -10,8 +10,9 @@ with an integer part above 20 digits keep Spark's own notation.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 TIMESTAMP_FORMAT = "yyyy-MM-dd HH:mm:ss.SSSSSS"
 
@@ -60,3 +61,16 @@ def write_csv(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
        .option("timestampFormat", TIMESTAMP_FORMAT)
        .option("dateFormat", "yyyy-MM-dd")
        .csv(path))
+
+
+def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """Rows of a CSV copy made by ``write_csv``, in the types of ``schema``."""
+    return (spark.read.schema(schema)
+            .option("header", True)
+            .option("quote", '"')
+            .option("escape", '"')
+            .option("multiLine", True)
+            .option("lineSep", "\n")
+            .option("timestampFormat", TIMESTAMP_FORMAT)
+            .option("dateFormat", "yyyy-MM-dd")
+            .csv(path))

@@ -74,20 +74,27 @@ def _is_csv(path: str) -> bool:
     return path.rstrip("/").lower().endswith(".csv")
 
 
-def read_raw(spark: SparkSession, path: str, table: str) -> DataFrame:
-    """Read one raw extract (Parquet, or CSV when the path ends in ``.csv``), bound by name.
+def read_extract(spark: SparkSession, path: str) -> DataFrame:
+    """The rows of one extract as exported (Parquet, or CSV when the path ends in ``.csv``), all values untouched.
 
-    Text columns have null tokens turned into null; known columns are cast
-    to their raw type by name; unknown columns are kept in place.
+    Quoted CSV fields may hold line breaks, so a CSV file is read by one task;
+    large extracts should come as a folder of several files.
     """
     if _is_csv(path):
-        df = (spark.read.option("header", True).option("escape", '"').option("multiLine", True)
+        return (spark.read.option("header", True).option("escape", '"').option("multiLine", True)
               .option("inferSchema", False).option("ignoreLeadingWhiteSpace", False)
               .option("ignoreTrailingWhiteSpace", False).option("nullValue", None)
               .option("emptyValue", "").csv(path))
-    else:
-        df = spark.read.parquet(path)
-    return bind_raw(df, table)
+    return spark.read.parquet(path)
+
+
+def read_raw(spark: SparkSession, path: str, table: str) -> DataFrame:
+    """Read one raw extract, bound by name.
+
+    Text columns have null tokens turned into null; known columns are cast
+    to their raw type by name; unknown columns are kept in place.
+    """
+    return bind_raw(read_extract(spark, path), table)
 
 
 def raw_schema(table: str) -> StructType:
@@ -113,6 +120,9 @@ def bind_raw(df: DataFrame, table: str) -> DataFrame:
         if name in types and current[name] != types[name]:
             if types[name] == "bigint" and current[name] == "string":
                 col = col.cast("double")  # exports write whole numbers as 34.0 where the column has gaps
+            if types[name] == "timestamp" and current[name] == "string":
+                # times without an offset are UTC, whatever the session's zone
+                col = F.when(col.rlike("^[0-9-]+[T ][0-9:.]+$"), F.concat(col, F.lit("Z"))).otherwise(col)
             col = col.cast(types[name])
         if types.get(name) == "double":
             col = F.when(~F.isnan(col), col)

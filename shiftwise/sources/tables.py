@@ -27,7 +27,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shiftwise.sources.csv_format import csv_ready, write_csv
+from shiftwise.sources.csv_format import csv_ready, read_csv, write_csv
 
 
 class TableStore:
@@ -156,6 +156,10 @@ class TableStore:
         df = self.spark.read.parquet(f"{self.root}/{name}/{record['version']}/parquet")
         return df.select(*[f"`{c}`" for c in record["columns"]])
 
+    def read_csv(self, name: str) -> DataFrame:
+        """The CSV copy of the latest committed version, in the types of the table."""
+        return read_csv(self.spark, self.path(name, "csv"), self.read(name).schema)
+
 
 def read_published(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Read the latest committed version of a published table."""

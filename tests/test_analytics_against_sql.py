@@ -53,6 +53,9 @@ CASES = [
     ("duplicate_key_report", sql.DUPLICATE_KEY_REPORT_SQL, True),
     ("orphan_reference_report", sql.ORPHAN_REFERENCE_REPORT_SQL, True),
     ("late_arrival_report", sql.LATE_ARRIVAL_REPORT_SQL, True),
+    ("employee_history_as_of", sql.EMPLOYEE_HISTORY_AS_OF_SQL, False),
+    ("month_close_restatements", sql.MONTH_CLOSE_RESTATEMENTS_SQL, True),
+    ("leaver_run_up", sql.LEAVER_RUN_UP_SQL, True),
 ]
 
 
