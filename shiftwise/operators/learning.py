@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shiftwise.functions.dates import month_index
+from shiftwise.session import checkpoint_root
 
 HISTORY_MEASURES = [
     "performance_rating", "employee_satisfaction", "engagement_index", "productivity_index",
@@ -36,6 +37,12 @@ def employee_history_features(fact: DataFrame) -> DataFrame:
         F.min(month_index(F.col("year_month"))).cast("double").alias("first_month_index"))
 
 
+def _written(features: DataFrame) -> DataFrame:
+    """The feature table written once to the shared checkpoint folder, so that no fitting step repeats the joins behind it."""
+    checkpoint_root(features.sparkSession)
+    return features.checkpoint()
+
+
 def _categorical_stages(columns: list[str]):
     indexers = [StringIndexer(inputCol=c, outputCol=f"{c}__idx", handleInvalid="keep") for c in columns]
     encoder = OneHotEncoder(inputCols=[f"{c}__idx" for c in columns], outputCols=[f"{c}__vec" for c in columns],
@@ -72,6 +79,7 @@ def attrition_risk_model(
     base = base.withColumns({c: F.col(c).cast("double") for c in numeric})
     for c in ATTRITION_CATEGORIES:
         base = base.withColumn(c, F.coalesce(F.col(c), F.lit("unknown")))
+    base = _written(base)
     num_stages, num_cols = _numeric_stages(numeric)
     cat_stages, cat_cols = _categorical_stages(ATTRITION_CATEGORIES)
     assembler = VectorAssembler(inputCols=num_cols + ["has_history"] + cat_cols, outputCol="raw_features")
@@ -98,6 +106,7 @@ def salary_outlier_model(employees_now: DataFrame, model_path: str | None = None
                                 (F.col("tenure_days") / F.lit(365.25)).alias("tenure_years"))
     for c in cats:
         rows = rows.withColumn(c, F.coalesce(F.col(c), F.lit("unknown")))
+    rows = _written(rows)
     num_stages, num_cols = _numeric_stages(["tenure_years"])
     cat_stages, cat_cols = _categorical_stages(cats)
     assembler = VectorAssembler(inputCols=num_cols + cat_cols, outputCol="features")
@@ -121,7 +130,7 @@ SEGMENT_FEATURES = ["performance_rating", "employee_satisfaction", "engagement_i
 
 def employee_segments(fact: DataFrame, k: int = 4, seed: int = 11, model_path: str | None = None) -> DataFrame:
     """Behavioural segments: k-means on each employee's standardised average measures."""
-    means = fact.groupBy("employee_id").agg(*[F.avg(c).alias(f"avg_{c}") for c in SEGMENT_FEATURES])
+    means = _written(fact.groupBy("employee_id").agg(*[F.avg(c).alias(f"avg_{c}") for c in SEGMENT_FEATURES]))
     cols = [f"avg_{c}" for c in SEGMENT_FEATURES]
     num_stages, num_cols = _numeric_stages(cols)
     assembler = VectorAssembler(inputCols=num_cols, outputCol="raw_features")
@@ -134,41 +143,53 @@ def employee_segments(fact: DataFrame, k: int = 4, seed: int = 11, model_path: s
         "employee_id")
 
 
+FORECAST_CATEGORIES = ["department", "job_level", "employment_type"]
+
+
 def performance_forecast(performance: DataFrame, employees_now: DataFrame, model_path: str | None = None) -> DataFrame:
     """Next-month rating of each active employee from recent ratings, trend and attributes.
 
     Training pairs are every employee-month whose next calendar month is
-    rated: features are the current rating, the three-month mean, the
-    employee's running mean and months rated so far; the target is the
-    next month's rating.  The fitted linear model is then applied to each
-    active employee's latest rated month.
+    rated, and every employee's first rating, which has no history before it.
+    History features are the current rating, the three-month mean, the
+    running mean and the months rated so far; attributes are department,
+    level, employment type, age and salary.  The fitted linear model is then
+    applied to each active employee's latest rated month.  An active employee
+    without any rating gets a forecast from attributes alone, for the month
+    after the last rated one of all.
     """
     rated = performance.where(F.col("performance_rating").isNotNull()).select(
         "employee_id", "year_month", "performance_rating", month_index(F.col("year_month")).alias("m"))
     by_month = Window.partitionBy("employee_id").orderBy("m")
     recent = by_month.rangeBetween(-2, 0)
     history = by_month.rowsBetween(Window.unboundedPreceding, 0)
-    feats = rated.select(
-        "employee_id", "year_month", "m", "performance_rating",
+    known = rated.select(
+        "employee_id", "year_month", F.col("performance_rating").alias("last_rating"),
         F.avg("performance_rating").over(recent).alias("mean_3m"),
         F.avg("performance_rating").over(history).alias("mean_to_date"),
         F.count(F.lit(1)).over(history).cast("double").alias("months_to_date"),
-        F.lead("performance_rating").over(by_month).alias("next_rating"),
-        F.lead("m").over(by_month).alias("next_m"))
-    inputs = ["performance_rating", "mean_3m", "mean_to_date", "months_to_date"]
-    assembler = VectorAssembler(inputCols=inputs, outputCol="features")
+        F.when(F.lead("m").over(by_month) == F.col("m") + 1, F.lead("performance_rating").over(by_month)).alias("next_rating"),
+        F.lead("m").over(by_month).isNull().alias("latest"))
+    firsts = rated.groupBy("employee_id").agg(F.min_by("performance_rating", "m").alias("next_rating"))
+    starts = (employees_now.select("employee_id").join(firsts, "employee_id", "left")
+              .withColumns({"months_to_date": F.lit(0.0), "latest": F.col("next_rating").isNull()}))
+    attributes = employees_now.select(
+        "employee_id", "is_active", F.col("age").cast("double").alias("age"), F.col("base_salary_annual").alias("salary"),
+        *[F.coalesce(c, F.lit("unknown")).alias(c) for c in FORECAST_CATEGORIES])
+    feats = _written(known.unionByName(starts, allowMissingColumns=True).join(attributes, "employee_id")
+                     .withColumn("no_history", (F.col("months_to_date") == 0).cast("double")))
+    num_stages, num_cols = _numeric_stages(["last_rating", "mean_3m", "mean_to_date", "age", "salary"])
+    cat_stages, cat_cols = _categorical_stages(FORECAST_CATEGORIES)
+    assembler = VectorAssembler(inputCols=num_cols + ["months_to_date", "no_history"] + cat_cols, outputCol="features")
     lr = LinearRegression(featuresCol="features", labelCol="next_rating", regParam=0.01)
-    train = feats.where(F.col("next_m") == F.col("m") + 1)
-    model = Pipeline(stages=[assembler, lr]).fit(train)
+    model = Pipeline(stages=num_stages + cat_stages + [assembler, lr]).fit(feats.where(F.col("next_rating").isNotNull()))
     if model_path:
         model.write().overwrite().save(model_path)
-    latest = (feats.where(F.col("next_m").isNull())
-              .join(employees_now.where(F.col("is_active")).select("employee_id"), "employee_id", "left_semi"))
-    return model.transform(latest).select(
+    last_month = feats.agg(F.max("year_month")).first()[0]
+    return model.transform(feats.where("latest and is_active")).select(
         "employee_id", F.col("year_month").alias("last_rated_month"),
-        F.add_months(F.col("year_month"), 1).alias("forecast_month"),
-        F.col("performance_rating").alias("last_rating"),
-        F.greatest(F.lit(1.0), F.least(F.lit(5.0), F.col("prediction"))).alias("forecast_rating")).orderBy("employee_id")
+        F.add_months(F.coalesce("year_month", F.lit(last_month)), 1).alias("forecast_month"), "last_rating",
+        F.greatest(F.lit(1.0), F.least(F.lit(5.0), F.col("prediction"))).alias("forecast_rating"))
 
 
 def store_sales_forecast(outcomes: DataFrame, horizon: int = 3) -> DataFrame:

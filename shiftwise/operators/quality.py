@@ -28,11 +28,15 @@ def _text(col: Column, dtype: str = "string") -> Column:
     return col.cast("string")
 
 
-def _distinct_text(col: Column, dtype: str) -> Column:
-    """Text that is equal exactly when the values are equal (-0.0 and 0.0 are one number)."""
-    if dtype in ("double", "float"):
-        col = F.when(col == F.lit(0.0), F.lit(0.0)).otherwise(col)
-    return col.cast("string")
+def _typed_value(number: int, column: str, dtype: str) -> Column:
+    """A column's number and value, the value in the slot of its type."""
+    value = F.col(f"`{column}`")
+    slot = {"double": "real", "float": "real", "bigint": "whole", "int": "whole", "timestamp": "whole"}.get(dtype, "text")
+    if dtype == "timestamp":
+        value = F.unix_micros(value)
+    types = {"text": "string", "real": "double", "whole": "bigint"}
+    return F.struct(F.lit(number).alias("number"),
+                    *[(value if s == slot else F.lit(None)).cast(t).alias(s) for s, t in types.items()])
 
 
 # Validity rules per raw table: (column, reason, condition on the raw column).
@@ -88,8 +92,8 @@ def column_profile(raw_tables: dict[str, DataFrame]) -> DataFrame:
     """Rows, nulls (null tokens included), exact distinct values and text min/max per raw column.
 
     Null counts and typed min/max come from one wide aggregation per table;
-    distinct counts from the long form (column, value) reduced by a
-    partially aggregated ``distinct`` and then counted per column.
+    distinct counts from the long form (column number, typed value) reduced by
+    a partially aggregated ``distinct`` and then counted per column.
     """
     frames = []
     for table, df in raw_tables.items():
@@ -105,10 +109,10 @@ def column_profile(raw_tables: dict[str, DataFrame]) -> DataFrame:
                      _text(F.col(f"lo{i}"), types[c]).alias("min_value"),
                      _text(F.col(f"hi{i}"), types[c]).alias("max_value"))
             for i, c in enumerate(cols)])).alias("s")).select("s.*")
-        long = df.select(F.explode(F.array(*[
-            F.struct(F.lit(c).alias("column_name"), _distinct_text(F.col(f"`{c}`"), types[c]).alias("value"))
-            for c in cols])).alias("v")).select("v.*").where(F.col("value").isNotNull())
-        distinct = long.distinct().groupBy("column_name").agg(F.count(F.lit(1)).alias("distinct_count"))
+        long = (df.select(F.explode(F.array(*[_typed_value(i, c, types[c]) for i, c in enumerate(cols)])).alias("v"))
+                .select("v.*").where("text is not null or real is not null or whole is not null"))
+        distinct = (long.distinct().groupBy("number").agg(F.count(F.lit(1)).alias("distinct_count"))
+                    .select(F.element_at(F.array(*map(F.lit, cols)), F.col("number") + 1).alias("column_name"), "distinct_count"))
         frames.append(stats.join(distinct, "column_name", "left").select(
             F.lit(table).alias("table_name"), "column_name", "row_count", "null_count",
             F.coalesce("distinct_count", F.lit(0)).alias("distinct_count"), "min_value", "max_value"))
@@ -153,16 +157,20 @@ def _key_text(df: DataFrame, col: str) -> Column:
 
 
 def duplicate_key_report(staged_tables: dict[str, DataFrame]) -> DataFrame:
-    """Natural keys on more than one staged row, with how many distinct full rows they hold."""
+    """Natural keys on more than one staged row, with how many distinct full rows they hold.
+
+    Keys are counted first; only the rows of repeated keys are then compared in full.
+    """
     frames = []
     for table, df in staged_tables.items():
         keys = NATURAL_KEYS[table]
         cond = reduce(lambda a, b: a & b, [F.col(k).isNotNull() for k in keys])
-        rows = df.where(cond)
+        repeated = df.where(cond).groupBy(*keys).agg(F.count(F.lit(1)).alias("__rows")).where("__rows > 1").select(*keys)
+        rows = df.where(cond).join(repeated, keys, "left_semi")
         per_row = rows.groupBy(*[F.col(f"`{c}`") for c in rows.columns]).agg(F.count(F.lit(1)).alias("__n"))
         per_key = per_row.groupBy(*keys).agg(F.sum("__n").alias("row_count"), F.count(F.lit(1)).alias("distinct_rows"))
         parts = [_key_text(df, k) for k in keys] + [F.lit(None).cast("string")] * (3 - len(keys))
-        frames.append(per_key.where(F.col("row_count") > 1).select(
+        frames.append(per_key.select(
             F.lit(table).alias("table_name"), *[p.alias(f"key_{i + 1}") for i, p in enumerate(parts)],
             F.col("row_count").cast("bigint").alias("row_count"), "distinct_rows"))
     return _union(frames).orderBy("table_name", "key_1", "key_2", "key_3")

@@ -7,12 +7,11 @@ exact text.
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shiftwise.functions.numeric import exact_total
+from shiftwise.session import checkpoint_root
 
 
 def _store_totals(outcomes: DataFrame) -> DataFrame:
@@ -90,17 +89,11 @@ def store_vs_staff_satisfaction(outcomes: DataFrame, fact: DataFrame, stores: Da
 def top_stores_by_revenue(store_revenue: DataFrame, k: int = 5) -> DataFrame:
     """Stores ranked by total actual sales with rank at most ``k`` (ties at the boundary kept).
 
-    The k-th largest total comes from a distributed top-k (each task keeps
-    k rows) and is read back as one scalar, so only the kept stores are
-    ranked in one window.
+    The rank filter lets Spark keep only the first ``k`` ranks in every task
+    before they meet, so the revenue is computed once and little of it moves.
     """
-    cutoff = (store_revenue.select("total_sales_actual").where(F.col("total_sales_actual").isNotNull())
-              .orderBy(F.desc("total_sales_actual")).limit(k).agg(F.min("total_sales_actual")).first()[0])
-    if cutoff is None:
-        return store_revenue.select(F.lit(None).cast("int").alias("sales_rank"), "store_id", "total_sales_actual",
-                                    "overall_achievement_pct", "store_name", "city", "store_type").where(F.lit(False))
-    kept = store_revenue.where(F.col("total_sales_actual") >= F.lit(cutoff))
-    ranked = kept.withColumn("sales_rank", F.rank().over(Window.orderBy(F.desc("total_sales_actual"))).cast("int"))
+    ranked = (store_revenue.where(F.col("total_sales_actual").isNotNull())
+              .withColumn("sales_rank", F.rank().over(Window.orderBy(F.desc("total_sales_actual")))))
     return (ranked.where(F.col("sales_rank") <= k)
             .select("sales_rank", "store_id", "total_sales_actual", "overall_achievement_pct", "store_name",
                     "city", "store_type")
@@ -108,26 +101,32 @@ def top_stores_by_revenue(store_revenue: DataFrame, k: int = 5) -> DataFrame:
 
 
 def store_top_bottom_profile(store_revenue: DataFrame, share: float = 0.2) -> DataFrame:
-    """Customer outcomes, waste, delivery and store-type mix of the top and bottom fifth of stores by sales."""
-    typed = store_revenue.where(F.col("store_type").isNotNull())
-    n = typed.count()
-    m = int(math.ceil(n * share)) if n else 0
-    top = typed.orderBy(F.desc_nulls_last("total_sales_actual"), F.asc("store_id")).limit(m)
-    bottom = typed.orderBy(F.asc_nulls_first("total_sales_actual"), F.desc("store_id")).limit(m)
-
-    def profile(tier: DataFrame, name: str) -> DataFrame:
-        return tier.agg(
-            F.lit(name).alias("tier"),
-            F.count(F.lit(1)).alias("stores"),
-            F.avg("avg_customer_satisfaction").alias("mean_customer_satisfaction"),
-            F.avg("avg_nps_score").alias("mean_nps"),
-            F.avg("avg_waste_pct").alias("mean_waste_pct"),
-            F.avg("avg_on_time_delivery").alias("mean_on_time_delivery"),
-            F.avg((F.col("store_type") == "Superstore").cast("double")).alias("superstore_share"),
-            F.avg("overall_achievement_pct").alias("mean_achievement_pct"))
-
-    result = profile(top, "top").unionByName(profile(bottom, "bottom"))
-    return result.where(F.col("stores") > 0)
+    """Customer outcomes, waste, delivery and store-type mix of the top and bottom fifth of stores by sales.
+
+    Stores are dealt into ranges of their sales and written once; a store's
+    place is its row number in its range plus the sizes of the ranges before,
+    so no task holds a whole fifth of the stores.
+    """
+    checkpoint_root(store_revenue.sparkSession)
+    order = [F.desc_nulls_last("total_sales_actual"), F.asc("store_id")]
+    placed = (store_revenue.where(F.col("store_type").isNotNull()).repartitionByRange(*order)
+              .withColumn("part", F.spark_partition_id()).checkpoint())
+    earlier = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    sizes = placed.groupBy("part").agg(F.count(F.lit(1)).alias("size"))
+    parts = sizes.select("part", F.coalesce(F.sum("size").over(earlier), F.lit(0)).alias("before"),
+                         F.sum("size").over(Window.partitionBy(F.lit(0))).alias("n"))
+    place = F.col("before") + F.row_number().over(Window.partitionBy("part").orderBy(*order))
+    fifth = F.ceil(F.col("n") * share)
+    tiers = F.array_compact(F.array(F.when(F.col("place") <= fifth, "top"), F.when(F.col("place") > F.col("n") - fifth, "bottom")))
+    return (placed.join(F.broadcast(parts), "part").withColumn("place", place)
+            .withColumn("tier", F.explode(tiers)).groupBy("tier").agg(
+                F.count(F.lit(1)).alias("stores"),
+                F.avg("avg_customer_satisfaction").alias("mean_customer_satisfaction"),
+                F.avg("avg_nps_score").alias("mean_nps"),
+                F.avg("avg_waste_pct").alias("mean_waste_pct"),
+                F.avg("avg_on_time_delivery").alias("mean_on_time_delivery"),
+                F.avg((F.col("store_type") == "Superstore").cast("double")).alias("superstore_share"),
+                F.avg("overall_achievement_pct").alias("mean_achievement_pct")))
 
 
 def compensation_cost_by_store_month(performance: DataFrame, employees_now: DataFrame) -> DataFrame:

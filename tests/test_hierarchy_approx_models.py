@@ -166,8 +166,35 @@ def test_performance_forecast_is_for_active_employees_next_month(spark, sf001):
     assert rows and all(r.employee_id in active for r in rows)
     assert all(1.0 <= r.forecast_rating <= 5.0 for r in rows)
     assert all((r.forecast_month.year * 12 + r.forecast_month.month)
-               - (r.last_rated_month.year * 12 + r.last_rated_month.month) == 1 for r in rows)
-    assert len(rows) == len({r.employee_id for r in rows})
+               - (r.last_rated_month.year * 12 + r.last_rated_month.month) == 1 for r in rows if r.last_rated_month)
+    assert len(rows) == len({r.employee_id for r in rows}) == len(active)
+    last = max(r.last_rated_month for r in rows if r.last_rated_month)
+    assert all(r.forecast_month > last for r in rows if not r.last_rated_month)
+
+
+def _mean_error(pairs, forecast):
+    return pairs.agg(F.avg(F.abs(F.col(forecast) - F.col("actual")))).first()[0]
+
+
+def test_performance_forecast_beats_the_last_rating_on_a_held_out_month(spark, sf001):
+    ratings, held_out = q.incremental_month_refresh(spark, sf001), dt.date(2024, 12, 1)
+    forecast = learning.performance_forecast(ratings.where(F.col("year_month") < held_out), q.upsert_dim_employee(spark, sf001))
+    actual = ratings.select("employee_id", F.col("year_month").alias("forecast_month"), F.col("performance_rating").alias("actual"))
+    pairs = (forecast.where(F.col("forecast_month") == held_out).join(actual, ["employee_id", "forecast_month"])
+             .where("actual is not null and last_rating is not null"))
+    assert _mean_error(pairs, "forecast_rating") < _mean_error(pairs, "last_rating")
+
+
+def test_sales_forecast_beats_the_last_month_on_held_out_months(spark, sf001):
+    sales, first = q.upsert_business_outcomes(spark, sf001), dt.date(2024, 10, 1)
+    known = sales.where(F.col("year_month") < first)
+    last = (known.where("sales_actual is not null").groupBy("store_id", "department")
+            .agg(F.max_by("sales_actual", "year_month").alias("last_sales")))
+    actual = sales.where("sales_actual is not null").select("store_id", "department", "year_month", F.col("sales_actual").alias("actual"))
+    pairs = (learning.store_sales_forecast(known).join(actual, ["store_id", "department", "year_month"])
+             .join(last, ["store_id", "department"]))
+    assert pairs.count() > 100
+    assert _mean_error(pairs, "forecast_sales_actual") < _mean_error(pairs, "last_sales")
 
 
 def test_salary_outlier_model_flags_a_planted_outlier(spark, sf001):
