@@ -28,22 +28,17 @@ def read_raw_stream(spark: SparkSession, source: str, table: str, max_files_per_
     return bind_raw(reader.parquet(source), table)
 
 
-def _applied(store: TableStore, name: str) -> int:
-    current = store.current(name)
-    if current is None or not (current.get("fingerprint") or "").startswith("batch:"):
-        return -1
-    return int(current["fingerprint"].split(":", 1)[1])
-
-
-def _run(query_builder, checkpoint: str):
-    query = query_builder.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+def _run(query_builder, checkpoint: str, every: str | None):
+    """Process what has arrived and stop or, with ``every`` (such as "1 minute"), go on at that interval until stopped."""
+    trigger = {"processingTime": every} if every else {"availableNow": True}
+    query = query_builder.option("checkpointLocation", checkpoint).trigger(**trigger).start()
     query.awaitTermination()
     return query
 
 
 def ingest_performance_stream(
     spark: SparkSession, source: str, table_root: str, checkpoint: str, max_files_per_trigger: int | None = None,
-    file_glob: str | None = None,
+    file_glob: str | None = None, every: str | None = None,
 ) -> None:
     """Upsert a stream of performance extracts into the latest-version staged table.
 
@@ -65,7 +60,7 @@ def ingest_performance_stream(
         batch.unpersist()
 
     staged = stage_monthly_performance(read_raw_stream(spark, source, "monthly_performance", max_files_per_trigger, file_glob))
-    _run(staged.writeStream.foreachBatch(upsert), checkpoint)
+    _run(staged.writeStream.foreachBatch(upsert), checkpoint, every)
 
 
 def read_ingested_performance(spark: SparkSession, table_root: str) -> DataFrame:
@@ -76,7 +71,8 @@ def read_ingested_performance(spark: SparkSession, table_root: str) -> DataFrame
 
 
 def monthly_performance_avg_stream(spark: SparkSession, source: str, table_root: str, checkpoint: str,
-                                   max_files_per_trigger: int | None = None, file_glob: str | None = None) -> None:
+                                   max_files_per_trigger: int | None = None, file_glob: str | None = None,
+                                   every: str | None = None) -> None:
     """Running count and exact sum of ratings per month, republished after every micro-batch.
 
     The aggregation state holds one entry per calendar month, so it stays
@@ -89,10 +85,9 @@ def monthly_performance_avg_stream(spark: SparkSession, source: str, table_root:
                     F.sum(F.col("performance_rating").cast(EXACT)).alias("rating_sum")))
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        if batch_id > _applied(store, "monthly_performance_avg"):
-            store.publish("monthly_performance_avg", batch, fingerprint=f"batch:{batch_id}", with_csv=False)
+        store.publish("monthly_performance_avg", batch, fingerprint=f"batch:{batch_id}", with_csv=False)
 
-    _run(running.writeStream.outputMode("complete").foreachBatch(publish), checkpoint)
+    _run(running.writeStream.outputMode("complete").foreachBatch(publish), checkpoint, every)
 
 
 def monthly_performance_avg_result(store: TableStore) -> DataFrame:
@@ -104,7 +99,7 @@ def monthly_performance_avg_result(store: TableStore) -> DataFrame:
 
 def store_achievement_alert_stream(
     spark: SparkSession, source: str, stores: DataFrame, table_root: str, checkpoint: str,
-    threshold: float = 80.0, max_files_per_trigger: int | None = None, file_glob: str | None = None,
+    threshold: float = 80.0, max_files_per_trigger: int | None = None, file_glob: str | None = None, every: str | None = None,
 ) -> None:
     """Alerts for store department months whose achievement arrives below ``threshold``.
 
@@ -123,7 +118,7 @@ def store_achievement_alert_stream(
     def merge(batch: DataFrame, batch_id: int) -> None:
         merge_months(spark, path, batch, ALERT_KEYS, reduce=one_alert_per_key)
 
-    _run(alerts.writeStream.foreachBatch(merge), checkpoint)
+    _run(alerts.writeStream.foreachBatch(merge), checkpoint, every)
 
 
 ALERT_KEYS = ["store_id", "department", "year_month", "Extracted_At"]
@@ -142,7 +137,7 @@ def read_alerts(spark: SparkSession, table_root: str) -> DataFrame:
 
 def department_satisfaction_stream(
     spark: SparkSession, source: str, employees_now: DataFrame, table_root: str, checkpoint: str,
-    max_files_per_trigger: int | None = None, file_glob: str | None = None,
+    max_files_per_trigger: int | None = None, file_glob: str | None = None, every: str | None = None,
 ) -> None:
     """Running employee-months and satisfaction per department, each row joined to the current employee."""
     store = TableStore(spark, table_root)
@@ -154,10 +149,9 @@ def department_satisfaction_stream(
                     F.sum(F.col("employee_satisfaction").cast(EXACT)).alias("satisfaction_sum")))
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        if batch_id > _applied(store, "department_satisfaction"):
-            store.publish("department_satisfaction", batch, fingerprint=f"batch:{batch_id}", with_csv=False)
+        store.publish("department_satisfaction", batch, fingerprint=f"batch:{batch_id}", with_csv=False)
 
-    _run(running.writeStream.outputMode("complete").foreachBatch(publish), checkpoint)
+    _run(running.writeStream.outputMode("complete").foreachBatch(publish), checkpoint, every)
 
 
 def department_satisfaction_result(store: TableStore) -> DataFrame:

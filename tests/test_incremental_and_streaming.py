@@ -1,6 +1,8 @@
 """Batch merges and streams: any batch split, replays and restarts give the whole-table result."""
 
 import os
+import time
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import functions as F
 
@@ -73,6 +75,31 @@ def test_stream_month_average_counts_every_row(spark, sf001, scratch):
         F.count("performance_rating")).first()[0]
 
 
+def test_stream_with_a_new_checkpoint_publishes_again(spark, sf0001, scratch):
+    landing, parts = _landing(spark, sf0001, scratch, "monthly_performance", 2)
+    tables = os.path.join(scratch, "tables")
+    for i, part in enumerate(parts):
+        _deliver(part, landing)
+        jobs.monthly_performance_avg_stream(spark, landing, tables, os.path.join(scratch, f"ckpt{i}"))
+    got = jobs.monthly_performance_avg_result(TableStore(spark, tables)).collect()
+    assert got == q.stream_monthly_performance_avg(spark, sf0001).collect()
+
+
+def test_stream_at_an_interval_goes_on_until_stopped(spark, sf0001, scratch):
+    landing, parts = _landing(spark, sf0001, scratch, "monthly_performance", 1)
+    _deliver(parts[0], landing)
+    store = TableStore(spark, os.path.join(scratch, "tables"))
+    with ThreadPoolExecutor(1) as pool:
+        run = pool.submit(jobs.monthly_performance_avg_stream, spark, landing, store.root, os.path.join(scratch, "ckpt"),
+                          every="1 second")
+        while not store.current("monthly_performance_avg") and not run.done():
+            time.sleep(0.5)
+        assert not run.done()
+        for query in spark.streams.active:
+            query.stop()
+        run.result()
+
+
 def test_stream_alerts_are_written_once(spark, sf001, scratch):
     landing, parts = _landing(spark, sf001, scratch, "business_outcomes", 2)
     tables, checkpoint = os.path.join(scratch, "tables"), os.path.join(scratch, "ckpt")
