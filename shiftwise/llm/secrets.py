@@ -4,7 +4,7 @@ Three shapes are always reported: assignments to credential names
 (``assign``), access key ids (``access``) and long hexadecimal runs (``hex``).
 Beyond them, the value that follows a credential name in any looser form is
 measured by ``guess_cost`` and reported as ``guess`` when it withstands
-``10^min_cost`` guesses; words, dates, repeats and keyboard walks do not.
+``10^min_cost`` guesses; words, sentences, dates, repeats and keyboard walks do not.
 """
 
 from __future__ import annotations
@@ -26,11 +26,12 @@ ASSIGN = re.compile(r"""(?:password|passwd|secret|token|api_?key)["']?\x20*[:=]\
                     re.ASCII | re.IGNORECASE)
 ACCESS = re.compile(r"AKIA[A-Z0-9]{16,}")
 HEX = re.compile(r"[0-9a-f]{24,}")
-# A credential name, a separator or "is", and a quoted or unbroken value.
+# A credential name, a separator or "is", and a quoted value, which may hold blanks, or an unbroken one.
 CONTEXT = re.compile(
     r"""(?:\bbearer\x20|(?:pass(?:word|wd|phrase|code)|pwd|secret|token|api[_\x20-]?key|private[_\x20-]?key|access[_\x20-]?key|credentials?)"""
-    r"""["'\])]{0,2}(?:\x20{0,3}(?::=|=>|[:=])\x20{0,3}|\x20is\x20))(?:"([^"\s]+)"|'([^'\s]+)'|([^\s"'<>,;]+))""",
+    r"""["'\])]{0,2}(?:\x20{0,3}(?::=|=>|[:=])\x20{0,3}|\x20is\x20))(?:"([^"\n]+)"|'([^'\s]+)'|'([^'\n]+)'(?!\w)|([^\s"'<>,;]+))""",
     re.ASCII | re.IGNORECASE)
+CLOSING = ".:?!…)]}»”’"  # ends a sentence or bracket around an unquoted value
 NAMES = re.compile(r"pass|pwd|secret|token|key|credential|bearer", re.ASCII | re.IGNORECASE)
 
 
@@ -43,7 +44,9 @@ def find_secrets(text: str, min_cost: float = MIN_COST) -> list[tuple[int, int,
         found += [(m.start(), 0, m.end()) for m in ASSIGN.finditer(text) if len(m[1]) >= 6]
         for m in CONTEXT.finditer(text):
             start, end = m.span(m.lastindex)
-            if end - start >= min_cost and any(not c.isalpha() for c in text[start:end]) and guess_cost(text[start:end]) >= min_cost:
+            if m.lastindex == 4:
+                end = start + len(text[start:end].rstrip(CLOSING))
+            if end - start >= min_cost and guess_cost(text[start:end]) >= min_cost:
                 found.append((start, 3, end))
     return sorted(found)
 

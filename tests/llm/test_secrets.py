@@ -2,7 +2,7 @@ import hashlib
 import re
 
 from shiftwise.llm.guess_cost import guess_cost
-from shiftwise.llm.secrets import redact_secrets, secret_spans
+from shiftwise.llm.secrets import find_secrets, redact_secrets, secret_spans
 
 # Credentials in this file are made up for the tests.
 KEY = "9f86d081884c7d659a2feaa0c55ad015a3bf4f1b"
@@ -30,6 +30,20 @@ def test_guess_costs():
     assert guess_cost("a" * 100_000) < 10
 
 
+def test_words_and_sentences_are_cheaper_than_random_letters():
+    easy = ["perseverance", "Schwarzenegger", "uncharacteristically", "self-discipline", "never give up on your dreams"]
+    hard = ["KxqWvTzLmPrBnHs", "kxqwvtzlmprbnhs", "correct horse battery staple"]
+    assert max(map(guess_cost, easy)) < 10 < 14 < min(map(guess_cost, hard))
+
+
+def test_letters_sentence_ends_and_quoted_phrases():
+    assert find_secrets("pwd: KxqWvTzLmPrBnHs") == [(5, 3, 20)]
+    assert find_secrets("The secret is perseverance.") == find_secrets('The secret is "to love what you do".') == []
+    assert find_secrets("The pwd is KxqWvTzLmPrBnHs.") == [(11, 3, 26)]
+    assert find_secrets('passphrase: "correct horse battery staple"') == [(13, 3, 41)]
+    assert find_secrets("passphrase: 'correct horse battery staple'") == [(13, 3, 41)]
+
+
 def test_spans_match_patterns_and_hard_values_are_added(spark):
     texts = [None, "", f"é token = \"{KEY}\" end", "password: short", "Secret='abc.def' passwd=token: abcdefgh", "toKen:abcdef",
              "AKIA" + "A1" * 8 + " AKIASHORT", "x" * 50 + "a" * 30, "our pwd is x9$Kq2!vLr7# now", "the password is password123",
