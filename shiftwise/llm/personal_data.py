@@ -2,11 +2,12 @@
 
 Four shapes are always reported when they are well formed: email addresses,
 IP addresses, payment cards and international phone numbers.  Besides, wide
-patterns propose looser spans (national phone numbers, grouped account
-numbers, spelled-out addresses).  Gradient-boosted trees learn from
+patterns propose looser spans that may overlap (national phone numbers,
+account numbers, spelled-out addresses), as do the parts of strict matches that ran
+on into the next number.  Gradient-boosted trees learn from
 the strict shapes, well formed or not, how the format and the words around a span tell
 personal data from other text, and a threshold calibrated on held-out
-candidates selects among the proposals.
+candidates selects among the proposals; of overlapping ones the likeliest stays.
 
 Everything runs on DataFrame functions: the text is read once, and the
 candidates, a small part of it, are kept for fitting and scoring.
@@ -17,7 +18,7 @@ from __future__ import annotations
 from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shiftwise.llm.frames import saved, text_key
@@ -30,14 +31,24 @@ PATTERNS = {
     "ip": r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++",
     "card": r"[0-9](?:[\x20-]?[0-9]){12,}+",
     "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
-    PROPOSED: r"(?<![0-9+(.-])\(?[0-9]{2,4}\)?[\x20.-][0-9]{2,4}[\x20.-][0-9]{3,4}(?![0-9])"
-              r"|(?<![A-Za-z0-9._-])[A-Za-z0-9._-]{1,64}\x20?[(\[]at[)\]]\x20?[A-Za-z0-9.-]{1,253}(?![A-Za-z0-9.-])",
 }
+# Each is searched on its own, so that spans of different patterns may overlap.
+PROPOSALS = (
+    # three groups of digits, as in most national phone numbers
+    r"(?<![0-9+(.-])\(?[0-9]{2,4}\)?[\x20.-][0-9]{2,4}[\x20.-][0-9]{3,4}(?![0-9])",
+    # all groups in a row, in pairs or longer, nine digits at least
+    r"(?<![0-9+(.-])(?=(?:\(?[0-9]\)?[\x20./-]?){9})\(?[0-9]{2,8}\)?(?:[\x20./-][0-9]{2,8})++(?![0-9])",
+    # a phone number without separators
+    r"(?<![A-Za-z0-9+.,_-])[0-9]{9,12}(?![A-Za-z0-9_]|[.,][0-9])",
+    # an international account number: country, check digits, groups of four
+    r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?:\x20?[A-Z0-9]{4}){2,7}(?:\x20?[A-Z0-9]{1,3})?(?![A-Za-z0-9])",
+    r"(?<![A-Za-z0-9._-])[A-Za-z0-9._-]{1,64}\x20?[(\[]at[)\]]\x20?[A-Za-z0-9.-]{1,253}(?![A-Za-z0-9.-])",
+)
 # Texts without a match of these, all cheap to look for, have none of the shape.
 HINTS = {"email": "@", "phone": "+"}
 CONTEXT = 32
 CONTEXT_WORDS = r"(?i)(phone|tel|call|mobile|fax|mail|contact|card|visa|account|iban|ssn|address|reach)"
-FEATURES = ["digits", "letters", "size", "separators", "groups", "variety", "named"]
+FEATURES = ["digits", "letters", "size", "separators", "groups", "variety", "checked", "named"]
 SAMPLE_ROWS = 4000
 PRECISION = 0.95
 FOUND = "array<struct<kind: string, start: int, end: int, value: string, before: string, valid: boolean>>"
@@ -88,10 +99,10 @@ def candidates(text: Column, name: str = "text") -> Column:
         return lambda x: F.struct(
             F.lit(kind).alias("kind"), x["start"].alias("start"), x["end"].alias("end"), x["value"].alias("value"),
             F.substring(text, F.greatest(x["start"] + 1 - CONTEXT, F.lit(1)), F.least(x["start"], F.lit(CONTEXT))).alias("before"),
-            F.coalesce(well_formed(kind, x["value"]), F.lit(False)).alias("valid"))
+            F.coalesce(well_formed(kind, x["value"]) if kind != PROPOSED else F.lit(False), F.lit(False)).alias("valid"))
 
     parts = []
-    for kind, pattern in PATTERNS.items():
+    for kind, pattern in [*PATTERNS.items(), *((PROPOSED, pattern) for pattern in PROPOSALS)]:
         found = F.expr(located(name, pattern))
         if kind in HINTS:
             found = F.when(F.contains(text, F.lit(HINTS[kind])), found)
@@ -99,19 +110,43 @@ def candidates(text: Column, name: str = "text") -> Column:
     return F.concat(*parts).cast(FOUND)
 
 
+def parts() -> Column:
+    """Cards and phone numbers inside the matches in column ``found`` that are not well formed, as proposals.
+
+    Such a match often holds two numbers in a row.  A part begins and ends with whole groups of
+    digits; a phone number begins with its plus sign, and a card has three digits or more in a
+    group, which keeps columns of small numbers out.
+    """
+    # every group of digits comes with the separators after it; a part is put together from at most 19 of them
+    whole = F.expr(f"""flatten(transform(filter(found, x -> NOT x.valid AND x.kind IN ('card', 'phone')), x ->
+        flatten(transform(array(if(x.kind = 'phone', {located("left(x.value, 64)", "[0-9]++[^0-9]*+")},
+            {located("x.value", "[0-9]{3,}+[^0-9]*+")})), g ->
+            flatten(transform(if(x.kind = 'phone', slice(g, 1, 1), g), (a, i) ->
+                transform(filter(sequence(1, least(19, size(g) - i)), n -> g[i + n - 1].end - a.start BETWEEN 9 AND 40
+                    AND (n = 1 OR forall(sequence(1, n - 1), k -> g[i + k].start = g[i + k - 1].end))), n -> named_struct(
+                    'kind', x.kind, 'start', x.start + if(x.kind = 'phone', 0, a.start),
+                    'value', concat(if(x.kind = 'phone', '+', ''),
+                        regexp_replace(array_join(transform(sequence(i, i + n - 1), k -> g[k].value), ''), '[^0-9]+$', '')),
+                    'before', right(concat(x.before, if(x.kind = 'phone', '',
+                        substring(x.value, greatest(1, a.start + 1 - {CONTEXT}), least(a.start, {CONTEXT})))), {CONTEXT})))))))))""")
+    good = F.filter(whole, lambda x: F.when(x["kind"] == "card", well_formed("card", x["value"])).otherwise(well_formed("phone", x["value"])))
+    return F.transform(good, lambda x: F.struct(F.lit(PROPOSED).alias("kind"), x["start"].alias("start"),
+                                                (x["start"] + F.length(x["value"])).alias("end"), x["value"].alias("value"), x["before"].alias("before"), F.lit(False).alias("valid"))).cast(FOUND)
+
+
 def _features(spans: DataFrame) -> DataFrame:
-    """Format and context of a span, as numbers; none of them tells its kind or whether it is valid."""
+    """Format and context of a span, as numbers; none of them tells its kind."""
     value, number = F.col("value"), digits(F.col("value"))
     columns = {"digits": F.length(number), "letters": F.length(F.regexp_replace(value, "[^A-Za-z]", "")), "size": F.length(value),
                "separators": F.length(F.regexp_replace(value, "[A-Za-z0-9]", "")),
                "groups": F.size(F.split(value, "[^A-Za-z0-9]+")), "variety": F.size(F.array_distinct(F.split(number, ""))),
-               "named": F.col("before").rlike(CONTEXT_WORDS)}
+               "checked": F.length(number).between(13, 19) & luhn(number), "named": F.col("before").rlike(CONTEXT_WORDS)}
     return VectorAssembler(inputCols=FEATURES, outputCol="features").transform(
         spans.withColumns({name: column.cast("double") for name, column in columns.items()}))
 
 
 def accepted(spans: DataFrame, *, sample_rows: int = SAMPLE_ROWS, precision: float = PRECISION) -> DataFrame:
-    """The proposed spans that the trees take for personal data.
+    """The proposed spans that the trees take for personal data, each with its ``chance``.
 
     The trees are fitted on half of at most ``sample_rows`` strict candidates,
     chosen by a hash of their content; on the other half the lowest threshold that
@@ -124,7 +159,7 @@ def accepted(spans: DataFrame, *, sample_rows: int = SAMPLE_ROWS, precision: flo
                    .select("features", F.col("valid").cast("double").alias("label"), (F.pmod(turn, F.lit(2)) == 0).alias("fit")), "candidates")
     labels = {r["label"] for r in sample.where("fit").select("label").distinct().collect()}
     if labels != {0.0, 1.0}:
-        return proposed.limit(0)
+        return proposed.withColumn("chance", F.lit(0.0)).limit(0)
     model = GBTClassifier(maxIter=8, maxDepth=3, stepSize=0.3, seed=1).fit(sample.where("fit"))
     chance = vector_to_array("probability")[1]
     steps = (model.transform(sample.where("not fit")).select(F.floor(chance * 20).alias("step"), "label")
@@ -135,8 +170,21 @@ def accepted(spans: DataFrame, *, sample_rows: int = SAMPLE_ROWS, precision: flo
         if row["step"] >= 10 and right >= precision * n:
             threshold = max(0.5, (below + 1) / 20)  # down to the next candidates that were seen
     if threshold is None:
-        return proposed.limit(0)
-    return model.transform(_features(proposed)).where(chance >= threshold).select(*spans.columns)
+        return proposed.withColumn("chance", F.lit(0.0)).limit(0)
+    return model.transform(_features(proposed)).where(chance >= threshold).select(*spans.columns, chance.alias("chance"))
+
+
+def likeliest(spans: DataFrame) -> DataFrame:
+    """For each (id, key) the spans ``more``, in order: of overlapping ones the likeliest, then the longest, then the first."""
+    in_text = Window.partitionBy("id", "key").orderBy("start", "end")
+    reached = F.max("end").over(in_text.rowsBetween(Window.unboundedPreceding, -1))
+    apart = F.coalesce(reached <= F.col("start"), F.lit(True)).cast("int")
+    taken = """aggregate(array_sort(collect_set(struct(-chance AS chance, start - end AS size, start, end))),
+        cast(array() AS array<struct<start: int, end: int>>),
+        (kept, x) -> if(exists(kept, k -> k.start < x.end AND x.start < k.end), kept, concat(kept, array(struct(x.start AS start, x.end AS end)))))"""
+    return (spans.withColumn("apart", apart).withColumn("cluster", F.sum("apart").over(in_text.rowsBetween(Window.unboundedPreceding, 0)))
+            .groupBy("id", "key", "cluster").agg(F.expr(taken).alias("taken"))
+            .groupBy("id", "key").agg(F.array_sort(F.flatten(F.collect_list("taken"))).alias("more")))
 
 
 def personal_data(documents: DataFrame, id_column: str = "doc_id", text_column: str = "text", *,
@@ -146,16 +194,16 @@ def personal_data(documents: DataFrame, id_column: str = "doc_id", text_column:
     Columns: the id, n_email, n_ip, n_card, n_phone, base_sha256 (digest of the strict
     spans, for comparing runs) and spans (``kind:start:end``, comma-joined by
     kind as listed, then start; code points, end exclusive; accepted proposals come last
-    as ``likely``, without those inside a strict span).  A null text is empty.
+    as ``likely``, without those that touch a strict span).  A null text is empty.
     """
     texts = documents.select(F.col(id_column).alias("id"), F.coalesce(F.col(text_column), F.lit("")).alias("text"))
     found = saved(texts.select("id", text_key(F.col("text")).alias("key"), candidates(F.col("text")).alias("found")), "personal-data")
     strict = F.filter("found", lambda x: x["valid"] & (x["kind"] != PROPOSED))
     apart = lambda x: ~F.exists(strict, lambda s: (s["start"] < x["end"]) & (x["start"] < s["end"]))
-    loose = (found.select("id", "key", F.explode(F.filter("found", lambda x: (x["kind"] != PROPOSED) | apart(x))).alias("x"))
+    spans = F.filter(F.concat("found", parts()), lambda x: (x["kind"] != PROPOSED) | apart(x))
+    loose = (found.select("id", "key", F.explode(spans).alias("x"))
              .select("id", "key", "x.*"))
-    more = (accepted(loose, sample_rows=sample_rows, precision=precision).groupBy("id", "key")
-            .agg(F.array_sort(F.collect_set(F.struct("start", "end"))).alias("more"))
+    more = (likeliest(accepted(loose, sample_rows=sample_rows, precision=precision))
             .withColumnsRenamed({"id": "more_id", "key": "more_key"}))
     listed = lambda spans, kind: F.transform(spans, lambda x: F.concat_ws(":", F.lit(kind) if kind else x["kind"], x["start"], x["end"]))
     count = lambda kind: F.size(F.filter("strict", lambda x: x["kind"] == kind)).cast("long").alias(f"n_{kind}")

@@ -2,7 +2,9 @@ import hashlib
 import random
 import re
 
-from shiftwise.llm.personal_data import personal_data
+from pyspark.sql import functions as F
+
+from shiftwise.llm.personal_data import candidates, likeliest, personal_data
 
 # Addresses and numbers in this file are made up for the tests.
 PATTERNS = [("email", r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+"), ("ip", r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)"),
@@ -54,3 +56,30 @@ def test_trees_accept_loose_numbers(spark):
     texts += ["phone 555 010 9999"]
     rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     assert [r.spans for r in personal_data(rows).where("doc_id = 300").collect()] == ["likely:6:18"]
+
+
+def test_numbers_in_a_row_unseparated_paired_and_whole(spark):
+    rng = random.Random(9)
+    some = lambda n: "".join(str(rng.randrange(10)) for _ in range(n))
+    texts = [f"phone +{some(2)} {some(1)} {some(2)} {some(2)} {some(2)} {some(2)}" for _ in range(100)]
+    texts += [f"phone +{some(11)}" for _ in range(100)] + [f"card {n}" for n in (some(16) for _ in range(2000)) if luhn(n)][:150]
+    texts += [f"account {n[:4]} {n[4:8]} {n[8:12]} {n[12:]}" for n in (some(16) for _ in range(2000)) if luhn(n)][:100]
+    texts += [f"serial {some(16)}" for _ in range(150)]
+    asked = {"card 7536784127813050 4845168114407329": "likely:5:21,likely:22:38", "phone 5551234567": "likely:6:16",
+             "phone 06 12 34 56 78": "likely:6:20", "phone +1 (826) 555-4081 190.137.223.204": "ip:24:39,likely:6:23",
+             "card 2024 4111 1111 1111 1111": "likely:10:29"}
+    rows = spark.createDataFrame(list(enumerate([*texts, *asked])), "doc_id long, text string")
+    out = personal_data(rows).where(f"doc_id >= {len(texts)}").orderBy("doc_id").collect()
+    assert dict(zip(asked, (r.spans for r in out))) == asked
+
+
+def test_whole_account_numbers_are_proposed(spark):
+    text = "account 1234 5678 9012 3456 7890 12, DE89 3704 0044 0532 0130 00"
+    rows = spark.createDataFrame([(text,)], "text string").select(F.explode(candidates(F.col("text"))).alias("x")).where("x.kind = 'likely'")
+    assert {"1234 5678 9012 3456 7890 12", "DE89 3704 0044 0532 0130 00"} <= {r.x.value for r in rows.collect()}
+
+
+def test_likeliest_of_overlapping_spans(spark):
+    rows = [(1, 1, 0, 5, 0.6), (1, 1, 4, 9, 0.8), (1, 1, 8, 12, 0.9), (1, 1, 8, 14, 0.9), (1, 1, 14, 20, 0.7), (None, 1, 0, 5, 0.6)]
+    out = likeliest(spark.createDataFrame(rows, "id long, key long, start int, end int, chance double")).collect()
+    assert {r.id: [tuple(x) for x in r.more] for r in out} == {1: [(0, 5), (8, 14), (14, 20)], None: [(0, 5)]}
