@@ -1,7 +1,9 @@
 """Approximate nearest neighbours by largest inner product: cross-polytope hashing with multiprobe tables.
 
 Vectors are scaled to unit length in one more dimension, so that the largest
-inner product is the smallest angle.  In every table a pseudo-rotation (three
+inner product is the smallest angle.  Candidates are hashed in bands, each
+holding lengths within a factor of two and scaled by its own longest vector, so that a few
+long vectors do not crowd the others together; queries look into all bands.  In every table a pseudo-rotation (three
 rounds of random signs and a fast Hadamard transform) turns them, and the
 nearest signed axis is a vector's bucket.  A query looks into the buckets of its
 ``probes`` nearest signed axes and compares itself exactly with all it finds.
@@ -68,18 +70,18 @@ def _matrix(batch: pa.RecordBatch, name: str) -> np.ndarray:
     return vectors.flatten().to_numpy(zero_copy_only=False).astype(np.float64).reshape(len(batch), -1)
 
 
-def _hashed(axes: int, tables: int, probes: int, longest: float):
+def _hashed(axes: int, tables: int, probes: int, longest: dict[int, float]):
     """A row for each table of a candidate, for each probed bucket of a query."""
     def emit(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:
             for low in range(0, len(whole), 1024):
                 batch = whole.slice(low, 1024)
-                vectors = _matrix(batch, "vector") / longest
-                length = np.sqrt((vectors ** 2).sum(axis=1))
+                vectors = _matrix(batch, "vector")
                 query = batch.column(1).to_numpy(zero_copy_only=False)
-                extra = np.sqrt(np.maximum(0, 1 - length ** 2))
-                candidate = np.c_[vectors, extra][~query]
-                asked = np.c_[vectors[query] / length[query, None], np.zeros(query.sum())]
+                scaled = vectors[~query] / np.array([longest[band] for band in batch.column(3).to_numpy()[~query]])[:, None]
+                candidate = np.c_[scaled, np.sqrt(np.maximum(0, 1 - (scaled ** 2).sum(axis=1)))]
+                asked = vectors[query] / np.abs(vectors[query]).max(axis=1, keepdims=True)
+                asked = np.c_[asked / np.sqrt((asked ** 2).sum(axis=1, keepdims=True)), np.zeros(len(asked))]
                 for table in range(tables):
                     own = nearest_axes(rotated(candidate, axes, table), 1).ravel()
                     probed = nearest_axes(rotated(asked, axes, table), probes)
@@ -88,7 +90,8 @@ def _hashed(axes: int, tables: int, probes: int, longest: float):
                     yield pa.RecordBatch.from_arrays(
                         [batch.column(0).take(pa.array(row)), pa.array(asks),
                          pa.array((np.r_[own, probed.ravel()] + table * 2 * axes).astype(np.int32)),
-                         batch.column(2).take(pa.array(row))], names=["id", "asks", "bucket", "vector"])
+                         batch.column(3).take(pa.array(row)), batch.column(2).take(pa.array(row))],
+                        names=["id", "asks", "bucket", "band", "vector"])
     return emit
 
 
@@ -157,22 +160,29 @@ def nearest_neighbours(vectors: DataFrame, queries: Column, id_column: str = "ve
     spark = vectors.sparkSession
     good = (vectors.select(F.col(id_column).cast("long").alias("id"), F.coalesce(queries, F.lit(False)).alias("query"),
                            F.col(vector_column).alias("vector")).where(F.col("id").isNotNull() & usable(F.col("vector"))))
+    # vectors too short for their squares count as the shortest that have some
     squares = F.aggregate("vector", F.lit(0.0), lambda total, x: total + x.cast("double") * x.cast("double"))
-    largest = good.agg(F.max(F.struct(F.size("vector").alias("size"), F.sqrt(squares).alias("norm"))).alias("one")).first()["one"]
+    norm = F.greatest(F.sqrt(squares), F.lit(1e-162))
+    largest = good.agg(F.max(F.struct(F.size("vector").alias("size"), norm.alias("norm"))).alias("one")).first()["one"]
     if largest is None:
         return spark.createDataFrame([], "query_id long, rank int, vec_id long, score double")
     dimensions, longest = largest
     axes = axes or 1 << dimensions.bit_length()
+    band = F.floor(F.log2(F.lit(longest) / norm)).cast("int")
+    in_band = {r["band"]: r["norm"] for r in good.where(F.size("vector") == dimensions).groupBy(band.alias("band"))
+               .agg(F.max(norm).alias("norm")).collect()}
     copy = F.dense_rank().over(Window.partitionBy("vector").orderBy("id"))
     same = good.where(F.size("vector") == dimensions).dropDuplicates(["id", "vector"])
     kind = good.schema["vector"].dataType.simpleString()
-    candidates = same.withColumn("copy", copy).where(F.col("copy") <= neighbours + 1).select("id", F.lit(False).alias("query"), "vector")
-    asked = same.where("query").select("id", "query", "vector")
+    candidates = same.withColumn("copy", copy).where(F.col("copy") <= neighbours + 1).select(
+        "id", F.lit(False).alias("query"), "vector", band.alias("band"))
+    asked = same.where("query").select("id", "query", "vector", F.lit(0).alias("band"))
     entries = saved(candidates.union(asked).mapInArrow(
-        _hashed(axes, tables, probes, longest), f"id long, asks boolean, bucket int, vector {kind}"), "hash-tables")
-    pieces = (entries.where("not asks").groupBy("bucket").agg(F.ceil(F.count(F.lit(1)) / piece_rows).cast("int").alias("pieces")))
-    dealt = entries.join(F.broadcast(pieces), "bucket").select(
-        "id", "asks", "bucket", F.explode(F.when(F.col("asks"), F.sequence(F.lit(0), F.col("pieces") - 1))
+        _hashed(axes, tables, probes, in_band), f"id long, asks boolean, bucket int, band int, vector {kind}"), "hash-tables")
+    pieces = (entries.where("not asks").groupBy("bucket", F.col("band").alias("of_band"))
+              .agg(F.ceil(F.count(F.lit(1)) / piece_rows).cast("int").alias("pieces")))
+    dealt = entries.join(F.broadcast(pieces), "bucket").where("asks OR band = of_band").select(
+        "id", "asks", (F.col("of_band") * (2 * axes * tables) + F.col("bucket")).alias("bucket"), F.explode(F.when(F.col("asks"), F.sequence(F.lit(0), F.col("pieces") - 1))
                                           .otherwise(F.array(F.pmod(F.xxhash64("id"), F.col("pieces")).cast("int")))).alias("piece"), "vector")
     found = (dealt.repartition("bucket", "piece").sortWithinPartitions("bucket", "piece", "asks")
              .mapInArrow(_compared(neighbours), "query_id long, vec_id long, score double"))

@@ -42,3 +42,13 @@ def test_odd_vectors(spark):
     search = lambda df: sorted(tuple(r) for r in nearest_neighbours(df, F.col("vec_id") % 20 == 0, probes=99).collect())
     assert search(rows) == [(0, 1, 1, 2.0), (0, 2, 8, 2.0)]
     assert search(rows.limit(0)) == []
+
+
+def test_one_very_long_vector_leaves_the_others_findable(spark):
+    vectors = np.random.default_rng(2).normal(size=(1000, 64))
+    vectors /= np.sqrt((vectors ** 2).sum(1, keepdims=True))
+    vectors[7] *= 100
+    rows = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>")
+    got = {(r.query_id, r.vec_id) for r in nearest_neighbours(rows, F.col("vec_id") % 20 == 0).collect()}
+    best = {(query, i) for query, row in plain(list(range(1000)), vectors, 20) for i, _ in row}
+    assert len(best) == 1000 and len(got & best) >= 900
