@@ -10,7 +10,7 @@ nearest signed axis is a vector's bucket.  A query looks into the buckets of its
 
 Buckets are dealt out in pieces of about ``piece_rows`` vectors: a task keeps one piece and
 lets the queries stream past, so neither a hot bucket nor many queries pile up,
-and no candidate is left out.
+and no candidate is left out.  Queries that find too few vectors in their buckets are compared with all.
 
 ``axes`` sets the number of buckets (twice as many).  The work per query is the
 share of vectors in the probed buckets; for larger collections raise ``axes``, so that
@@ -136,6 +136,16 @@ def _best(queries: np.ndarray, asked: np.ndarray, ids: np.ndarray, vectors: np.n
                                          names=["query_id", "vec_id", "score"])
 
 
+def _nearest(dealt: DataFrame, neighbours: int) -> DataFrame:
+    """Compares queries with candidates (id, asks, bucket, piece, vector) of the same piece and ranks what they find."""
+    found = (dealt.repartition("bucket", "piece").sortWithinPartitions("bucket", "piece", "asks")
+             .mapInArrow(_compared(neighbours), "query_id long, vec_id long, score double"))
+    by_score = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
+    # the tables find many pairs more than once: equal rows share a dense rank
+    return (found.withColumn("rank", F.dense_rank().over(by_score)).where(F.col("rank") <= neighbours).distinct()
+            .select("query_id", "rank", "vec_id", "score"))
+
+
 def usable(vector: Column) -> Column:
     """Not null, not all zero, and every component a finite number."""
     number = lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf"))
@@ -184,9 +194,17 @@ def nearest_neighbours(vectors: DataFrame, queries: Column, id_column: str = "ve
     dealt = entries.join(F.broadcast(pieces), "bucket").where("asks OR band = of_band").select(
         "id", "asks", (F.col("of_band") * (2 * axes * tables) + F.col("bucket")).alias("bucket"), F.explode(F.when(F.col("asks"), F.sequence(F.lit(0), F.col("pieces") - 1))
                                           .otherwise(F.array(F.pmod(F.xxhash64("id"), F.col("pieces")).cast("int")))).alias("piece"), "vector")
-    found = (dealt.repartition("bucket", "piece").sortWithinPartitions("bucket", "piece", "asks")
-             .mapInArrow(_compared(neighbours), "query_id long, vec_id long, score double"))
-    by_score = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
-    # the tables find many pairs more than once: equal rows share a dense rank
-    return (found.withColumn("rank", F.dense_rank().over(by_score)).where(F.col("rank") <= neighbours).distinct()
-            .select("query_id", "rank", "vec_id", "score"))
+    best = saved(_nearest(dealt, neighbours), "nearest")
+    # one table holds every candidate once
+    table = entries.where(F.col("bucket") < 2 * axes)
+    every = table.where("not asks")
+    total = every.count()
+    full = best.groupBy("query_id").count().where(F.col("count") >= min(neighbours, total - 1)).select(F.col("query_id").alias("id"))
+    short = saved(table.where("asks").select("id", "vector").distinct().join(full, "id", "left_anti"), "short-queries")
+    if total < 2 or short.isEmpty():
+        return best
+    blocks = -(-total // piece_rows)
+    place = lambda asks, piece: (F.lit(asks).alias("asks"), F.lit(0).alias("bucket"), piece.cast("int").alias("piece"), "vector")
+    compared = _nearest(every.select("id", *place(False, F.pmod(F.xxhash64("id"), F.lit(blocks)))).union(
+        short.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))).select("id", *place(True, F.col("block")))), neighbours)
+    return best.join(short.select(F.col("id").alias("query_id")), "query_id", "left_anti").union(compared)

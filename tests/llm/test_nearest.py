@@ -52,3 +52,14 @@ def test_one_very_long_vector_leaves_the_others_findable(spark):
     got = {(r.query_id, r.vec_id) for r in nearest_neighbours(rows, F.col("vec_id") % 20 == 0).collect()}
     best = {(query, i) for query, row in plain(list(range(1000)), vectors, 20) for i, _ in row}
     assert len(best) == 1000 and len(got & best) >= 900
+
+
+def test_small_tables_return_all_candidates(spark):
+    vectors = np.random.default_rng(3).normal(size=(41, 64))
+    for size, piece_rows in ((15, 4096), (41, 10)):
+        rows = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors[:size])], "vec_id long, embedding array<double>")
+        out = nearest_neighbours(rows, F.col("vec_id") % 20 == 0, piece_rows=piece_rows).orderBy("query_id", "rank").collect()
+        count = min(20, size - 1)
+        assert [(r.query_id, r.rank) for r in out] == [(q, k) for q in range(0, size, 20) for k in range(1, count + 1)]
+        if size == 15:
+            assert [(r.query_id, r.vec_id) for r in out] == [(q, i) for q, row in plain(list(range(size)), vectors[:size], 20) for i, _ in row]
