@@ -552,3 +552,10 @@ WHERE NOT EXISTS (SELECT 1 FROM stg_stores s WHERE s.store_id = keys.store_id) G
 UNION ALL
 SELECT table_name, 'department', k.department, repaired, count(*)
 FROM keys k JOIN best b ON k.department = b.department WHERE k.department <> repaired GROUP BY ALL"""
+
+_BY_BATCH = """count(*) FILTER (WHERE Extracted_At < TIMESTAMPTZ '2024-07-01 00:00:00+00') AS regular_rows,
+       count(*) FILTER (WHERE Extracted_At >= TIMESTAMPTZ '2024-07-01 00:00:00+00') AS backfill_rows"""
+CONCURRENT_EXTRACT_MERGE_SQL = f"""{_W}
+SELECT 'monthly_performance' AS table_name, year_month, {_BY_BATCH} FROM latest_perf GROUP BY year_month
+UNION ALL SELECT 'role_kpis', year_month, {_BY_BATCH} FROM latest_kpis GROUP BY year_month
+UNION ALL SELECT 'business_outcomes', year_month, {_BY_BATCH} FROM latest_outcomes GROUP BY year_month"""

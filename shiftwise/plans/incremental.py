@@ -9,17 +9,22 @@ The clean fact is stored partitioned by month.  After a performance or KPI
 batch, only the months the batch touched are recomputed and replaced in
 one commit; after an employee batch, the months that hold rows of its
 employees are.  Other months are not rewritten.
+
+Several jobs may merge into the same tables at once (see ``sources.partitioned``).
 """
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shiftwise.operators import dedup
 from shiftwise.operators.staging import DEFAULT_AS_OF, stage_table
-from shiftwise.session import checkpoint_root
-from shiftwise.sources.partitioned import merge_months, read_partitioned, replace_months
+from shiftwise.session import saved
+from shiftwise.sources.partitioned import PartRewrite, prepare_merge, read_partitioned
 from shiftwise.sources.raw import raw_schema
 from shiftwise.sources.tables import TableStore
 
@@ -45,54 +50,55 @@ def _empty_raw(spark: SparkSession, table: str) -> DataFrame:
     return spark.createDataFrame([], raw_schema(table))
 
 
-def merge_batch(spark: SparkSession, table_root: str, source_table: str, raw_batch: DataFrame) -> DataFrame:
-    """Merge one raw batch of ``source_table`` into its latest-version table; returns the touched months.
+class BatchMerge:
+    """One raw batch of ``source_table`` merged into its latest-version table, visible after ``publish``.
 
-    Only the months present in the batch are rewritten (see
-    ``sources.partitioned``); rows with an incomplete key are added to the
-    quarantine table as a set, so a replayed batch adds nothing.
+    Only the months present in the batch are rewritten.  Rows with an incomplete key go to the
+    quarantine table as a set, filed by the month they were extracted in, so that a new batch
+    leaves earlier ones alone and a replayed batch adds nothing.
     """
-    name, keys = LATEST_TABLES[source_table]
-    checkpoint_root(spark)
-    store = TableStore(spark, table_root)
-    staged = stage_table(source_table, raw_batch).checkpoint()
-    held = f"{name}_quarantine"
-    bad = dedup.quarantined(staged, keys)
-    previous_bad = store.read(held) if store.current(held) else None
-    store.publish(held, (bad if previous_bad is None else previous_bad.unionByName(bad)).distinct(), with_csv=False)
-    good = staged
-    for k in keys:
-        good = good.where(F.col(k).isNotNull())
-    months = merge_months(spark, latest_path(table_root, source_table), good, keys)
-    return spark.createDataFrame([(m,) for m in months], "year_month date")
-
-
-def merge_employee_batch(spark: SparkSession, table_root: str, raw_batch: DataFrame, as_of=DEFAULT_AS_OF) -> DataFrame:
-    """Merge a raw employee batch into the current employee dimension and the type-2 history.
+
+    def __init__(self, spark: SparkSession, table_root: str, source_table: str, raw_batch: DataFrame):
+        name, keys = LATEST_TABLES[source_table]
+        path = latest_path(table_root, source_table)
+        staged = saved(stage_table(source_table, raw_batch), f"{name}-batch")
+        good = staged.where(reduce(and_, [F.col(k).isNotNull() for k in keys]))
+        self.months = good.select("year_month").distinct()
+        self.held = prepare_merge(spark, f"{path}_quarantine", dedup.quarantined(staged, keys), DataFrame.distinct,
+                                  "trunc(Extracted_At, 'MM')")
+        self.merged = prepare_merge(spark, path, good, lambda rows: dedup.latest_per_key(rows, keys))
+
+    def publish(self) -> DataFrame:
+        """Publish the quarantined and the merged rows; returns the touched months."""
+        self.held.publish()
+        self.merged.publish()
+        return self.months
+
+
+def merge_batch(spark: SparkSession, table_root: str, source_table: str, raw_batch: DataFrame) -> DataFrame:
+    """Merge one raw batch of ``source_table`` into its latest-version table; returns the touched months."""
+    return BatchMerge(spark, table_root, source_table, raw_batch).publish()
+
+
+def merge_employee_batch(spark: SparkSession, table_root: str, raw_batch: DataFrame, as_of=DEFAULT_AS_OF,
+                         buckets: int = 32) -> DataFrame:
+    """Merge a raw employee batch into all snapshots, the current employee dimension and the type-2 history.
 
     Returns the ids in the batch, whose rows in the clean fact ``months_of`` finds.
 
-    The history of an employee is recomputed from all of that employee's
-    snapshots when the batch holds a snapshot of them, so late snapshots
-    that arrive out of order still open and close the right versions;
-    other employees' history rows are carried over unchanged.
+    The three tables are divided into ``buckets`` by employee (set by the first batch), and a batch
+    rewrites only the buckets of its employees.  Dimension and history of a bucket are
+    derived from all its snapshots, so late snapshots that arrive out of order still
+    open and close the right versions.
     """
-    checkpoint_root(spark)
-    store = TableStore(spark, table_root)
-    staged = stage_table("employees", raw_batch, as_of).checkpoint()
-    snapshots = store.read("employee_snapshots").unionByName(staged) if store.current("employee_snapshots") else staged
-    store.publish("employee_snapshots", snapshots.distinct(), with_csv=False)
-    all_snapshots = store.read("employee_snapshots")
-    current = store.read("employees_current") if store.current("employees_current") else None
-    store.publish("employees_current", dedup.merge_latest(current, dedup.current_employees(staged), dedup.EMPLOYEE_KEY),
-                  with_csv=False)
-    touched = staged.select("employee_id").distinct()
-    recomputed = dedup.employee_history(all_snapshots.join(touched, "employee_id", "left_semi"))
-    if store.current("employee_history"):
-        kept = store.read("employee_history").join(touched, "employee_id", "left_anti")
-        recomputed = kept.unionByName(recomputed)
-    store.publish("employee_history", recomputed, with_csv=False)
-    return touched
+    root, bucket = table_root.rstrip("/"), f"pmod(hash(employee_id), {buckets})"
+    staged = saved(stage_table("employees", raw_batch, as_of), "employee-batch")
+    prepare_merge(spark, f"{root}/employee_snapshots", staged, DataFrame.distinct, bucket).publish()
+    bucket = TableStore(spark, root).current("employee_snapshots")["part"]
+    for name, derive in (("employees_current", dedup.current_employees), ("employee_history", dedup.employee_history)):
+        PartRewrite(spark, f"{root}/{name}", bucket, staged,
+                    lambda parts: derive(read_partitioned(spark, f"{root}/employee_snapshots", parts=parts))).publish()
+    return staged.select("employee_id").distinct()
 
 
 def months_of(spark: SparkSession, table_root: str, employees: DataFrame) -> DataFrame:
@@ -103,12 +109,10 @@ def months_of(spark: SparkSession, table_root: str, employees: DataFrame) -> Dat
 
 def refresh_clean_fact(spark: SparkSession, table_root: str, fact_path: str, months: DataFrame | None = None) -> None:
     """Recompute the clean fact for ``months`` (all months when None) and replace only those partitions."""
-    store = TableStore(spark, table_root)
-    perf = read_latest(spark, table_root, "monthly_performance")
-    kpis = read_latest(spark, table_root, "role_kpis")
-    if months is not None:
-        perf = perf.join(months, "year_month", "left_semi")
-        kpis = kpis.join(months, "year_month", "left_semi")
-    fact = dedup.clean_fact(perf, kpis, store.read("employees_current"))
-    touched = months if months is not None else perf.select("year_month").distinct()
-    replace_months(spark, fact_path, fact, [r[0] for r in touched.collect()])
+    def fact(parts: list[str]) -> DataFrame:
+        perf, kpis = [read_partitioned(spark, latest_path(table_root, t), parts=parts) for t in ("monthly_performance", "role_kpis")]
+        return dedup.clean_fact(perf, kpis, TableStore(spark, table_root).read("employees_current"))
+
+    if months is None:
+        months = read_latest(spark, table_root, "monthly_performance").select("year_month").distinct()
+    PartRewrite(spark, fact_path, "year_month", months, fact).publish()

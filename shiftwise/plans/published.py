@@ -9,7 +9,10 @@ tables go through the batch merges, which hold out rows with incomplete keys.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from shiftwise.operators import conform, quality
 from shiftwise.operators.staging import DEFAULT_AS_OF
@@ -112,6 +115,26 @@ def scd2_employee_history(spark: SparkSession, raw_dir: str) -> DataFrame:
     return TableStore(spark, root).read("employee_history")
 
 
+def concurrent_extract_merge(spark: SparkSession, raw_dir: str, backfill_from: str = "2024-07-01 00:00:00+00:00") -> DataFrame:
+    """Two jobs merge a regular and a backfill batch into the same tables, each unaware of the other; count what is left of each.
+
+    Both jobs write their merge of a table before either publishes it, and the
+    second to publish merges again what the first one changed.  The backfill batch holds the rows
+    extracted from ``backfill_from`` on.
+    """
+    root = run_folder(spark, "concurrent-merge")
+    late = F.col("Extracted_At") >= F.lit(backfill_from).cast("timestamp")
+    counts = []
+    for table in incremental.LATEST_TABLES:
+        rows = raw(spark, raw_dir, table)
+        merges = [incremental.BatchMerge(spark, root, table, rows.where(batch)) for batch in (~late, late)]
+        for merge in merges:
+            merge.publish()
+        counts.append(incremental.read_latest(spark, root, table).groupBy(F.lit(table).alias("table_name"), "year_month").agg(
+            F.count_if(~late).alias("regular_rows"), F.count_if(late).alias("backfill_rows")))
+    return reduce(DataFrame.unionByName, counts)
+
+
 def publish_one_table(spark: SparkSession, raw_dir: str, root: str | None = None, name: str = "dim_employee",
                       as_of=DEFAULT_AS_OF) -> DataFrame:
     """Publish one of the twenty tables of the refresh by name and return the rows of its CSV copy.

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings the jobs rely on: UTC timestamps, adaptive execution with skew
 # splitting and partition coalescing.
@@ -41,3 +41,15 @@ def checkpoint_root(spark: SparkSession) -> str:
 def run_folder(spark: SparkSession, purpose: str) -> str:
     """A fresh folder under the checkpoint root for one run's outputs."""
     return f"{checkpoint_root(spark)}/shiftwise/{purpose}-{uuid.uuid4().hex[:12]}"
+
+
+def saved(df: DataFrame, purpose: str) -> DataFrame:
+    """Write ``df`` to a fresh run folder and read it back.
+
+    Later steps then start from files every executor can reach, also after executors
+    are lost.  Unlike ``checkpoint()``, this leaves the optimiser no long list of what
+    the filters and projections of ``df`` imply, which can outgrow the driver's memory.
+    """
+    spark, path = df.sparkSession, run_folder(df.sparkSession, purpose)
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)

@@ -1,29 +1,31 @@
-"""Month-partitioned latest-version tables, merged one batch at a time.
-
-A batch only rewrites the months it touches: the existing rows of those
-months are read back, the batch is merged into them with the
-latest-extract-wins rule, and the merged months go to a new folder.  One commit
-record then names the folder of every month, so readers see either all
-months as they were or all as they are now.  A merge that stops before the
-record leaves nothing but an unused folder, and replaying it starts from the
-same rows; a merge that is replayed after the record changes nothing.
+"""Tables stored in parts (months or hash buckets) of which a merge rewrites only those it touches.
+
+The rows of the touched parts are read back, the batch is merged into them and the result goes
+to a new folder.  One commit record then names the folder of every part, so readers see
+either all parts as they were or all as they are now.  A merge that stops before the record
+leaves nothing but an unused folder, and replaying it starts from the same rows; a merge that
+is replayed after the record changes nothing.
+
+Jobs may merge into one table at the same time.  A record only follows the one its writer has
+seen: when another job was faster, parts that it left alone are kept as written, and parts that it
+changed are merged again from what it published.
 """
 
 from __future__ import annotations
 
-import json
 import time
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from shiftwise.operators.dedup import latest_per_key
 from shiftwise.sources.tables import TableStore
 
 MONTH = "year_month"
-FOLDER = "month_folder"
+FOLDER = "part_folder"
+NO_PART = "none"
 
 
 def _store(spark: SparkSession, path: str) -> tuple[TableStore, str]:
@@ -31,48 +33,81 @@ def _store(spark: SparkSession, path: str) -> tuple[TableStore, str]:
     return TableStore(spark, root), name
 
 
-def read_partitioned(spark: SparkSession, path: str, columns: list[str] | None = None, months: list | None = None) -> DataFrame:
-    """The committed rows of the table at ``path``; only the folders of ``months`` are read when given."""
+def read_partitioned(spark: SparkSession, path: str, columns: list[str] | None = None, parts: list | None = None) -> DataFrame:
+    """The committed rows of the table at ``path``; only the folders of ``parts`` are read when given."""
     store, name = _store(spark, path)
-    record = store.current(name)
-    if record is None:
-        raise FileNotFoundError(f"table {path} was never written")
-    schema = StructType.fromJson(json.loads(record["schema"]))
-    folders = [f for m, f in record["months"].items() if months is None or m in {str(x) for x in months}]
-    rows = spark.read.schema(schema).parquet(*folders) if folders else spark.createDataFrame([], schema)
-    return rows.select(*(columns or schema.names))
+    rows = store.read(name, parts)
+    return rows.select(*columns) if columns else rows
 
 
-def replace_months(spark: SparkSession, path: str, rows: DataFrame, months: list) -> None:
-    """Put ``rows`` in place of all rows of ``months``, the only months they may hold, in one step for readers."""
-    store, name = _store(spark, path)
-    version = f"{time.strftime('%Y%m%dT%H%M%S')}-{uuid.uuid4().hex[:12]}"
-    folder = f"{path.rstrip('/')}/{version}"
-    (rows.withColumn(FOLDER, F.col(MONTH)).hint("rebalance", F.col(FOLDER))
-     .write.partitionBy(FOLDER).parquet(folder))
-    record = store.current(name) or {"months": {}}
-    touched = {str(m) for m in months}
-    kept = {m: f for m, f in record["months"].items() if m not in touched}
-    written = {part.split("=", 1)[1]: f"{folder}/{part}" for part in store.folders(folder) if part.startswith(FOLDER)}
-    store.commit(name, {"version": version, "months": kept | written, "schema": rows.schema.json()})
-
-
-def merge_months(spark: SparkSession, path: str, batch: DataFrame, keys: list[str], reduce=None) -> list:
-    """Merge a staged batch (non-null keys) into the month-partitioned table at ``path``.
-
-    ``reduce`` collapses the union of existing and new rows to one row per
-    key (default: latest extract wins).  Returns the months touched; their
-    number is bounded by the calendar span of one batch, so reading them
-    back to the driver is cheap.
+def _part(expression: str):
+    return F.coalesce(F.expr(expression).cast("string"), F.lit(NO_PART))
+
+
+class PartRewrite:
+    """New contents for some parts of a table: written when made, visible to readers after ``publish``.
+
+    ``build`` returns all rows the parts shall hold.  It is called again when another
+    job publishes one of the parts in between, so it must read its inputs anew.
+    ``part`` is the SQL expression that divides a new table; an existing one keeps its own.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, part: str, touched: DataFrame, build: Callable[[list[str]], DataFrame]):
+        self.path, self.build = path.rstrip("/"), build
+        self.store, self.name = _store(spark, path)
+        self.part = self._record()["part"] or part
+        self.parts = [r[0] for r in touched.select(_part(self.part)).distinct().collect()]
+        self._write()
+
+    def _record(self) -> dict:
+        return self.store.current(self.name) or {"parts": {}, "part": None, "commit": 0}
+
+    def _write(self) -> None:
+        record = self._record()  # read before the rows, so that no later change to them goes unnoticed
+        self.seen = record["parts"]
+        self.idle = bool(record["commit"]) and not self.parts
+        if self.idle:
+            return
+        rows = self.build(self.parts)
+        self.version = f"{time.strftime('%Y%m%dT%H%M%S')}-{uuid.uuid4().hex[:12]}"
+        folder = f"{self.path}/{self.version}"
+        (rows.withColumn(FOLDER, _part(self.part)).hint("rebalance", F.col(FOLDER))
+         .write.partitionBy(FOLDER).parquet(folder))
+        self.schema = rows.schema.json()
+        self.written = {f.split("=", 1)[1]: f"{folder}/{f}" for f in self.store.folders(folder) if f.startswith(FOLDER)}
+
+    def publish(self) -> None:
+        """Make the parts current, merging again those that another job published since they were read."""
+        while not self.idle:
+            now = self._record()
+            if now["part"] not in (None, self.part):
+                raise ValueError(f"table {self.path} was created by another job, divided by {now['part']}")
+            if any(now["parts"].get(p) != self.seen.get(p) for p in self.parts):
+                self._write()
+                continue
+            kept = {p: f for p, f in now["parts"].items() if p not in set(self.parts)}
+            record = {"version": self.version, "part": self.part, "parts": kept | self.written, "schema": self.schema}
+            if self.store.commit(self.name, record, after=now["commit"]):
+                return
+
+
+def prepare_merge(spark: SparkSession, path: str, batch: DataFrame, reduce: Callable[[DataFrame], DataFrame],
+                  part: str = MONTH) -> PartRewrite:
+    """Merge ``batch`` into the parts it touches without publishing them yet.
+
+    ``reduce`` collapses the union of existing and new rows.  ``batch`` is read
+    more than once: it should come from files.  The parts it touches are read back to the
+    driver; their number is bounded by the batch's months or the table's buckets.
     """
-    reduce = reduce or (lambda rows: latest_per_key(rows, keys))
-    columns = batch.columns
-    months = [r[0] for r in batch.select(MONTH).distinct().collect()]
     store, name = _store(spark, path)
-    if not months and store.current(name):
-        return []
-    merged = batch
-    if store.current(name):
-        merged = read_partitioned(spark, path, columns, months).unionByName(batch)
-    replace_months(spark, path, reduce(merged).select(*columns), months)
-    return months
+
+    def merged(parts: list[str]) -> DataFrame:
+        rows = store.read(name, parts).select(*batch.columns).unionByName(batch) if store.current(name) else batch
+        return reduce(rows).select(*batch.columns)
+
+    return PartRewrite(spark, path, part, batch, merged)
+
+
+def merge_months(spark: SparkSession, path: str, batch: DataFrame, keys: list[str], reduce=None) -> None:
+    """Merge a staged batch (non-null keys) into the table at ``path`` by month; the latest extract wins unless ``reduce`` is given."""
+    prepare_merge(spark, path, batch, reduce or (lambda rows: latest_per_key(rows, keys))).publish()

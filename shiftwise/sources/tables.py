@@ -4,12 +4,13 @@ A table named ``t`` under ``root`` is laid out as::
 
     root/t/<version>/parquet/   the data, written by Spark
     root/t/<version>/csv/       the same rows as CSV for reporting tools
-    root/t/_commits/<seq>.json  one record per published version
+    root/t/_commits/<seq>/      one record per published version
 
-A version becomes visible only when its commit record appears, and the
-record is created under a fresh name by a single rename.  Readers always
-take the highest commit, so they see either the previous complete version
-or the new complete one, never a half-written folder.  A job stopped
+A version becomes visible only when its commit record appears, by a single
+rename of a folder.  Readers always take the highest commit, so they see either
+the previous complete version or the new complete one, never a half-written
+folder.  Of two jobs that rename to one number, the second finds the first one's
+record there and knows that it lost.  A job stopped
 part-way leaves at most an uncommitted version folder, which no reader
 looks at.  Older versions are kept for readers still scanning them; they
 expire through the storage's own retention, not through this code.
@@ -26,6 +27,7 @@ import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from shiftwise.sources.csv_format import csv_ready, read_csv, write_csv
 
@@ -46,46 +48,51 @@ class TableStore:
     def _commit_dir(self, name: str) -> str:
         return f"{self.root}/{name}/_commits"
 
-    def _commits(self, name: str) -> list[str]:
+    def _latest(self, name: str) -> int:
+        """Number of the latest commit of ``name``; 0 when there is none."""
         path = self._Path(self._commit_dir(name))
         if not self._fs.exists(path):
-            return []
-        names = [s.getPath().getName() for s in self._fs.listStatus(path)]
-        return sorted(n for n in names if n.endswith(".json") and not n.startswith("."))
+            return 0
+        return max((int(n) for n in self.folders(self._commit_dir(name)) if n.isdigit()), default=0)
 
-    def current(self, name: str) -> dict | None:
-        """The latest commit record of ``name``, or None when it was never published."""
-        commits = self._commits(name)
-        if not commits:
-            return None
-        stream = self._fs.open(self._Path(f"{self._commit_dir(name)}/{commits[-1]}"))
+    def _record(self, name: str, number: int) -> dict:
+        stream = self._fs.open(self._Path(f"{self._commit_dir(name)}/{number:012d}/record.json"))
         try:
             reader = self._jvm.java.io.BufferedReader(self._jvm.java.io.InputStreamReader(stream, "UTF-8"))
             text = "".join(iter(reader.readLine, None))
         finally:
             stream.close()
-        return json.loads(text)
+        return {**json.loads(text), "commit": number}
+
+    def current(self, name: str) -> dict | None:
+        """The latest commit record of ``name`` with its number as ``commit``, or None when it was never published."""
+        number = self._latest(name)
+        return self._record(name, number) if number else None
+
+    def commit(self, name: str, record: dict, after: int | None = None) -> bool:
+        """Make ``record`` the current one of ``name``; it needs a ``version`` of its own.
 
-    def _write_commit(self, name: str, record: dict) -> None:
+        With ``after``, only if the commit of that number is still the latest; returns whether it was.
+        """
         body = json.dumps(record, sort_keys=True)
-        commit_dir = self._commit_dir(name)
-        self._fs.mkdirs(self._Path(commit_dir))
-        tmp = self._Path(f"{commit_dir}/.{record['version']}.tmp")
-        out = self._fs.create(tmp, False)
+        made = self._Path(f"{self._commit_dir(name)}/.{record['version']}-{uuid.uuid4().hex[:8]}")
+        out = self._fs.create(self._Path(made, "record.json"), False)
         try:
             out.write(bytearray(body.encode("utf-8")))
         finally:
             out.close()
-        for _ in range(100):
-            commits = self._commits(name)
-            seq = int(commits[-1].split(".")[0]) + 1 if commits else 1
-            if self._fs.rename(tmp, self._Path(f"{commit_dir}/{seq:012d}.json")):
-                return
-        raise RuntimeError(f"could not commit a new version of {name}")
-
-    def commit(self, name: str, record: dict) -> None:
-        """Make ``record`` the current one of ``name``; it needs a ``version`` of its own."""
-        self._write_commit(name, record)
+        while True:
+            latest = self._latest(name)
+            if after is not None and latest != after:
+                return False
+            # A folder never replaces one that holds a record, on any file system: whose record lies there has won.
+            target = self._Path(f"{self._commit_dir(name)}/{latest + 1:012d}")
+            renamed = self._fs.rename(made, target)
+            if renamed and self._record(name, latest + 1)["version"] == record["version"]:
+                return True
+            if not renamed and self._latest(name) == latest:
+                raise RuntimeError(f"could not commit a new version of {name}")
+            made = made if self._fs.exists(made) else self._Path(target, made.getName())
 
     def folders(self, path: str) -> list[str]:
         """Names of what lies directly below ``path``."""
@@ -129,7 +136,7 @@ class TableStore:
             "columns": df.columns,
             "published_at": time.time(),
         }
-        self._write_commit(name, record)
+        self.commit(name, record)
         return record
 
     def publish_csv(self, name: str, df: DataFrame, *, row_count: int, csv_order: list | None = None) -> dict:
@@ -139,7 +146,7 @@ class TableStore:
         write_csv(csv_ready(ordered), f"{self.root}/{name}/{version}/csv")
         record = {"table": name, "version": version, "row_count": row_count, "fingerprint": None,
                   "columns": df.columns, "published_at": time.time(), "format": "csv"}
-        self._write_commit(name, record)
+        self.commit(name, record)
         return record
 
     def path(self, name: str, kind: str = "parquet") -> str:
@@ -148,11 +155,18 @@ class TableStore:
             raise FileNotFoundError(f"table {name} was never published under {self.root}")
         return f"{self.root}/{name}/{record['version']}/{kind}"
 
-    def read(self, name: str) -> DataFrame:
-        """The latest committed version of ``name``, columns in published order."""
+    def read(self, name: str, parts: list[str] | None = None) -> DataFrame:
+        """The latest committed version of ``name``, columns in published order.
+
+        Of a table stored in parts, ``parts`` picks those to read.
+        """
         record = self.current(name)
         if record is None:
             raise FileNotFoundError(f"table {name} was never published under {self.root}")
+        if "parts" in record:
+            schema = StructType.fromJson(json.loads(record["schema"]))
+            folders = [f for p, f in record["parts"].items() if parts is None or p in set(parts)]
+            return self.spark.read.schema(schema).parquet(*folders) if folders else self.spark.createDataFrame([], schema)
         df = self.spark.read.parquet(f"{self.root}/{name}/{record['version']}/parquet")
         return df.select(*[f"`{c}`" for c in record["columns"]])
 

@@ -45,16 +45,18 @@ def ingest_performance_stream(
     The table lives at ``<table_root>/monthly_performance_latest``,
     partitioned by month; each micro-batch rewrites only the months it
     touches.  Rows whose month does not parse go to
-    ``<table_root>/monthly_performance_quarantine/batch=<id>``, one folder
+    ``<table_root>/monthly_performance_quarantine/run=<id>/batch=<number>``, one folder
     per micro-batch, overwritten if the batch is replayed.  Both writes are
-    idempotent, so a restart that replays the last batch changes nothing.
+    idempotent, so a restart that replays the last batch changes nothing.  A new
+    checkpoint counts its batches from 0 again but has a run id of its own.
     """
     latest = f"{table_root.rstrip('/')}/monthly_performance_latest"
     held = f"{table_root.rstrip('/')}/monthly_performance_quarantine"
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
-        dedup.quarantined(batch, dedup.PERFORMANCE_KEY).write.mode("overwrite").parquet(f"{held}/batch={batch_id}")
+        dedup.quarantined(batch, dedup.PERFORMANCE_KEY).write.mode("overwrite").parquet(
+            f"{held}/run={spark.sparkContext.getLocalProperty('sql.streaming.queryId')}/batch={batch_id}")
         good = batch.where(F.col("employee_id").isNotNull() & F.col("year_month").isNotNull())
         merge_months(spark, latest, good, dedup.PERFORMANCE_KEY)
         batch.unpersist()
