@@ -10,11 +10,14 @@ dates and months are lenient, and they stay text here (staging parses them).
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType, StringType, StructField, StructType, TimestampType
 
 from shiftwise.functions.nulls import null_if_token
+from shiftwise.sources.csv_files import read_csv_files
 
 RAW_TABLES = ("employees", "stores", "monthly_performance", "role_kpis", "business_outcomes")
 
@@ -75,26 +78,17 @@ def _is_csv(path: str) -> bool:
 
 
 def read_extract(spark: SparkSession, path: str) -> DataFrame:
-    """The rows of one extract as exported (Parquet, or CSV when the path ends in ``.csv``), all values untouched.
-
-    Quoted CSV fields may hold line breaks, so a CSV file is read by one task;
-    large extracts should come as a folder of several files.
-    """
-    if _is_csv(path):
-        return (spark.read.option("header", True).option("escape", '"').option("multiLine", True)
-              .option("inferSchema", False).option("ignoreLeadingWhiteSpace", False)
-              .option("ignoreTrailingWhiteSpace", False).option("nullValue", None)
-              .option("emptyValue", "").csv(path))
-    return spark.read.parquet(path)
+    """The rows of one extract as exported (Parquet, or CSV when the path ends in ``.csv``), all values untouched."""
+    return read_csv_files(spark, path) if _is_csv(path) else spark.read.parquet(path)
 
 
-def read_raw(spark: SparkSession, path: str, table: str) -> DataFrame:
+def read_raw(spark: SparkSession, path: str, table: str, free_text: Sequence[str] = ()) -> DataFrame:
     """Read one raw extract, bound by name.
 
-    Text columns have null tokens turned into null; known columns are cast
+    Text columns except ``free_text`` have null tokens turned into null; known columns are cast
     to their raw type by name; unknown columns are kept in place.
     """
-    return bind_raw(read_extract(spark, path), table)
+    return bind_raw(read_extract(spark, path), table, free_text)
 
 
 def raw_schema(table: str) -> StructType:
@@ -105,7 +99,7 @@ def raw_schema(table: str) -> StructType:
 _TYPES = {"string": StringType(), "bigint": LongType(), "double": DoubleType(), "timestamp": TimestampType()}
 
 
-def bind_raw(df: DataFrame, table: str) -> DataFrame:
+def bind_raw(df: DataFrame, table: str, free_text: Sequence[str] = ()) -> DataFrame:
     """Null tokens to null in text columns, known columns cast by name, unknown columns kept."""
     types = dict(RAW_TYPES[table])
     missing = [c for c in types if c not in df.columns]
@@ -115,7 +109,7 @@ def bind_raw(df: DataFrame, table: str) -> DataFrame:
     cols = []
     for name in df.columns:
         col = F.col(f"`{name}`")
-        if current[name] == "string":
+        if current[name] == "string" and name not in free_text:
             col = null_if_token(col)
         if name in types and current[name] != types[name]:
             if types[name] == "bigint" and current[name] == "string":
