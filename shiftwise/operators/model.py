@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shiftwise.operators.skew import hot_keys, split_join
+
 DIM_EMPLOYEE_COLUMNS = [
     "employee_id", "full_name", "age", "age_band", "education_level", "hire_date", "exit_date",
     "is_active", "tenure_days", "department", "job_role", "job_level", "employment_type",
@@ -99,12 +101,13 @@ def fact_employee_monthly(monthly_performance: DataFrame, role_kpis: DataFrame,
     each other (a coalesced month plus an is-null flag); attribute rows
     match on employee_id.  Missing matches give nulls; duplicate matches
     multiply rows.  A placeholder id that holds a large share of the rows
-    is split by adaptive execution (see ``session.RECOMMENDED_CONF``).
+    is dealt to many tasks (see ``operators.skew``).
     """
     month_key = F.coalesce(F.col("year_month"), F.lit("0001-01-01").cast("date")).alias("__ym")
     month_null = F.col("year_month").isNull().alias("__ym_null")
     perf = monthly_performance.select("*", month_key, month_null)
     kpis = role_kpis.select("employee_id", month_key, month_null, *KPI_COLUMNS)
-    joined = (perf.join(kpis, ["employee_id", "__ym", "__ym_null"], "left").drop("__ym", "__ym_null")
-              .join(_employee_attributes(employees), ["employee_id"], "left"))
-    return joined.select(*FACT_COLUMNS)
+    hot = hot_keys(monthly_performance, "employee_id")
+    spread = ["year_month", "Extracted_At"]  # few rows of one employee share both
+    joined = split_join(perf, kpis, ["employee_id", "__ym", "__ym_null"], hot, spread).drop("__ym", "__ym_null")
+    return split_join(joined, _employee_attributes(employees), ["employee_id"], hot, spread).select(*FACT_COLUMNS)
