@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shiftwise.llm import (decontamination, near_copies, nearest, personal_data, repeated_passages, secrets, source_mix,
-                           toxicity, url_rules)
+from shiftwise.llm import (decontamination, filter_audit, near_copies, nearest, personal_data, repeated_passages, secrets, source_mix,
+                           toxicity, url_rules, vector_codes)
 
 MIX_WEIGHTS = [5, 2, 1]
 MIX_SHARE = 1.5
@@ -71,3 +71,18 @@ def judged_pages(spark: SparkSession, folder: str) -> DataFrame:
     """Verdict of the URL rules on every page."""
     rules = spark.createDataFrame(URL_RULES, "host string, path string, verdict string")
     return url_rules.judge_urls(_table(spark, folder, "pages"), rules)
+
+
+def audited_filters(spark: SparkSession, folder: str) -> DataFrame:
+    """What five text filters remove from each source in every order, and how many good and toxic documents they cost."""
+    marks = (_table(spark, folder, "labels").groupBy("doc_id")
+             .agg(F.max(F.col("quality") == 1).alias("good"), F.max(F.col("toxic") == 1).alias("toxic")))
+    docs = _table(spark, folder, "documents").select("doc_id", F.coalesce("source", F.lit("")).alias("source"), "text")
+    counted = filter_audit.repeats_earlier_text(filter_audit.text_counts(docs)).drop("text").join(marks, "doc_id", "left")
+    return filter_audit.filter_interactions(counted, "source", filter_audit.text_failures(),
+                                            {"good_lost": F.col("good"), "toxic_lost": F.col("toxic")})
+
+
+def compressed_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Four-byte codes of all embeddings, with the error of each vector and of all vectors of its label."""
+    return vector_codes.compress_vectors(_table(spark, folder, "embeddings"))
