@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shiftwise.llm import (decontamination, filter_audit, near_copies, nearest, personal_data, repeated_passages, secrets, source_mix,
-                           toxicity, url_rules, vector_codes)
+from shiftwise.llm import (decontamination, filter_audit, main_text, near_copies, nearest, personal_data, repeated_passages, secrets,
+                           source_mix, toxicity, url_rules, vector_codes)
 
 MIX_WEIGHTS = [5, 2, 1]
 MIX_SHARE = 1.5
@@ -86,3 +86,8 @@ def audited_filters(spark: SparkSession, folder: str) -> DataFrame:
 def compressed_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     """Four-byte codes of all embeddings, with the error of each vector and of all vectors of its label."""
     return vector_codes.compress_vectors(_table(spark, folder, "embeddings"))
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The article on each page, without what the site puts around it."""
+    return main_text.main_text(_table(spark, folder, "pages"))
