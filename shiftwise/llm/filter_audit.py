@@ -21,7 +21,7 @@ PREFIXES = """
 WITH RECURSIVE prefixes AS (
   SELECT '' AS prefix, 0 AS step, 0 AS applied, mask, 0 AS bit, 0 AS before FROM {masks}
   UNION ALL
-  SELECT concat(prefix, f.letter), step + 1, applied | f.bit, mask, f.bit, applied
+  SELECT /*+ BROADCAST(f) */ concat(prefix, f.letter), step + 1, applied | f.bit, mask, f.bit, applied
   FROM prefixes JOIN {filters} f ON applied & f.bit = 0)
 SELECT prefix, step, mask,
        mask & applied = 0 AS kept,
@@ -33,8 +33,12 @@ FROM prefixes WHERE step > 0"""
 
 def filter_prefixes(spark: SparkSession, letters: str) -> DataFrame:
     """What a document of each mask meets at the last step of every ordered choice of filters."""
-    filters = spark.createDataFrame([(letter, 1 << i) for i, letter in enumerate(letters)], "letter string, bit int")
-    return spark.sql(PREFIXES, masks=spark.range(1 << len(letters)).select(F.col("id").cast("int").alias("mask")), filters=filters)
+    # Every level of the recursion adds up the partitions of those before it, so the few rows stay in one.
+    one = spark.range(1 << len(letters), numPartitions=1)
+    masks = one.select(F.col("id").cast("int").alias("mask"))
+    filters = one.where(F.col("id") < len(letters)).select(
+        F.substring(F.lit(letters), F.col("id").cast("int") + 1, 1).alias("letter"), F.expr("shiftleft(1, cast(id AS int))").alias("bit"))
+    return spark.sql(PREFIXES, masks=masks, filters=filters)
 
 
 def filter_interactions(docs: DataFrame, part: str, failures: dict[str, Column], losses: dict[str, Column]) -> DataFrame:
