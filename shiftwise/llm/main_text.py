@@ -20,7 +20,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shiftwise.llm.dom import Node, parse_page
-from shiftwise.operators.skew import hot_keys, split_join
 from shiftwise.session import saved
 
 # Elements that never hold the main text.
@@ -147,6 +146,7 @@ def main_text(pages: DataFrame, id_column: str = "page_id", url: str = "url", ht
                     "template-parts")
     kept = F.filter("blocks", lambda b: ~F.array_contains(F.coalesce("removed", F.array().cast("array<string>")), b["path"]))
     text = F.array_join(F.transform(kept, lambda b: b["text"]), "\n\n")
-    return (split_join(parsed.drop("layouts"), removed, ["host"], hot_keys(parsed, "host"), ["page_id"])
+    # Texts only move to their host's parts where Spark finds these too large to send to all; it then splits hot hosts.
+    return (parsed.drop("layouts").join(removed, "host", "left")
             .select(F.col("page_id").alias(id_column), F.col("url").alias(url), text.alias("text"))
             .withColumn("n_chars", F.length("text").cast("long")))
