@@ -8,12 +8,15 @@ group-level statistics are computed with partial aggregation first.
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shiftwise.functions.bins import PERFORMANCE_BANDS, label_bins
 from shiftwise.functions.dates import month_index
 from shiftwise.functions.numeric import exact_mean, exact_total, percentage
+from shiftwise.operators.views import training_bucket
+from shiftwise.session import saved
 
 EXACT = "decimal(18,6)"
 
@@ -263,3 +266,45 @@ def leaver_run_up(fact: DataFrame, employees_now: DataFrame, months: int = 12) -
                   F.try_divide(F.sum(F.col(f"peer_{m}") * F.col(f"n_{m}")), n).alias(f"peer_{m}")]
     return (leavers.join(peers, group, "left").groupBy("months_before")
             .agg(F.sum("rows").alias("leaver_rows"), *means).orderBy("months_before"))
+
+
+def training_before_after(ratings: DataFrame) -> DataFrame:
+    """Mean rating in the three calendar months before and after months with so many training hours.
+
+    Takes one row per employee and month.  A month counts if the employee was rated both before and after it.
+    """
+    months = Window.partitionBy("employee_id").orderBy(month_index(F.col("year_month")))
+    hours = F.col("training_hours")
+    return (ratings.withColumn("before", F.avg("performance_rating").over(months.rangeBetween(-3, -1)))
+            .withColumn("after", F.avg("performance_rating").over(months.rangeBetween(1, 3)))
+            .withColumn("training_bucket", F.when(hours == 0, "0h").otherwise(training_bucket(hours)))
+            .where(F.col("training_bucket").isNotNull() & F.col("before").isNotNull() & F.col("after").isNotNull())
+            .groupBy("training_bucket").agg(F.count(F.lit(1)).alias("employee_months"), F.avg("before").alias("avg_before"),
+                                            F.avg("after").alias("avg_after")))
+
+
+DRIVERS = ["training_hours", "overtime_hours", "absenteeism_days", "engagement_index", "age"]
+
+
+def performance_drivers(fact: DataFrame) -> DataFrame:
+    """Least-squares change in rating per unit and per standard deviation of each driver, others and department held equal.
+
+    Departments have intercepts of their own, so only how drivers and rating vary together inside each department
+    matters.  Spark adds these covariances up to one row, and the driver solves five equations.  Without a unique
+    solution (a driver that never varies, too few rows) all coefficients are null.
+    """
+    pairs = [(a, b) for i, a in enumerate(DRIVERS) for b in [*DRIVERS[i:], "performance_rating"]]
+    used = saved(fact.select("department", "performance_rating", "age_band", *DRIVERS).dropna(), "drivers")
+    inside = used.groupBy("department").agg(F.count(F.lit(1)).alias("n"), *[F.covar_pop(a, b).alias(f"{a}|{b}") for a, b in pairs])
+    products = inside.agg(*[F.sum(F.col("n") * F.col(f"{a}|{b}")).alias(f"{a}|{b}") for a, b in pairs]).first()
+    spread = used.agg(F.count(F.lit(1)).alias("n"), *[F.stddev_samp(d).alias(d) for d in DRIVERS]).first()
+    effects = [None] * len(DRIVERS)
+    if spread["n"] > 1 and all(products[f"{d}|{d}"] > 1e-12 * spread["n"] for d in DRIVERS):
+        scale = np.sqrt([products[f"{d}|{d}"] for d in DRIVERS])
+        together = np.array([[products[f"{a}|{b}"] if f"{a}|{b}" in products else products[f"{b}|{a}"] for b in DRIVERS] for a in DRIVERS])
+        correlation = together / np.outer(scale, scale)
+        if np.linalg.matrix_rank(correlation, tol=1e-9) == len(DRIVERS):
+            with_rating = np.array([products[f"{d}|performance_rating"] for d in DRIVERS])
+            effects = (np.linalg.solve(correlation, with_rating / scale) / scale).tolist()
+    rows = [(d, e, None if e is None else e * spread[d], spread["n"]) for d, e in zip(DRIVERS, effects)]
+    return fact.sparkSession.createDataFrame(rows, "factor string, coefficient double, effect_per_sd double, rows_used long")

@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from shiftwise.operators import dedup
 from shiftwise.operators.staging import DEFAULT_AS_OF, stage_table
+from shiftwise.operators.totals import drilldown_totals
 from shiftwise.session import saved
 from shiftwise.sources.partitioned import PartRewrite, prepare_merge, read_partitioned
 from shiftwise.sources.raw import raw_schema
@@ -116,3 +117,12 @@ def refresh_clean_fact(spark: SparkSession, table_root: str, fact_path: str, mon
     if months is None:
         months = read_latest(spark, table_root, "monthly_performance").select("year_month").distinct()
     PartRewrite(spark, fact_path, "year_month", months, fact).publish()
+
+
+def refresh_month_totals(spark: SparkSession, fact_path: str, totals_path: str, months: DataFrame) -> None:
+    """Recompute the totals of ``months`` from the clean fact's rows of these months alone.
+
+    ``operators.totals.view_from_totals`` turns the table into the averaged views.
+    """
+    PartRewrite(spark, totals_path, "year_month", months,
+                lambda parts: drilldown_totals(read_partitioned(spark, fact_path, parts=parts))).publish()

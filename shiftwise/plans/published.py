@@ -14,9 +14,11 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shiftwise.operators import conform, quality
+from shiftwise.operators import conform, quality, release
 from shiftwise.operators.staging import DEFAULT_AS_OF
+from shiftwise.operators.totals import AVERAGED_VIEWS, view_from_totals
 from shiftwise.plans import incremental, layers, queries, retention
+from shiftwise.plans.changes import view_figures
 from shiftwise.plans.inputs import raw, staged
 from shiftwise.session import run_folder
 from shiftwise.sources.partitioned import read_partitioned
@@ -61,6 +63,7 @@ v_productivity_by_role = _publishing("v_productivity_by_role")
 v_promotion_candidates = _publishing("v_promotion_candidates")
 v_age_vs_performance = _publishing("v_age_vs_performance")
 quarantine_raw_rows = _publishing("quarantine_raw_rows")
+drilldown_totals = _publishing("drilldown_totals")
 
 
 def _merged(spark: SparkSession, raw_dir: str, root: str, table: str) -> DataFrame:
@@ -135,6 +138,32 @@ def concurrent_extract_merge(spark: SparkSession, raw_dir: str, backfill_from: s
     return reduce(DataFrame.unionByName, counts)
 
 
+def refreshed_month_views(spark: SparkSession, raw_dir: str, backfill_from: str = "2024-07-01 00:00:00+00:00") -> DataFrame:
+    """The averaged views' figures over deduplicated employee-months, kept up to date by month totals.
+
+    The rows extracted from ``backfill_from`` on arrive as a second batch, after which clean fact and totals are
+    recomputed for the months it touches only.
+    """
+    root = run_folder(spark, "month-totals")
+    incremental.merge_employee_batch(spark, root, raw(spark, raw_dir, "employees"))
+    _merged(spark, raw_dir, root, "role_kpis")
+    rows, late = raw(spark, raw_dir, "monthly_performance"), F.col("Extracted_At") >= F.lit(backfill_from).cast("timestamp")
+    for batch in (~late, late):
+        months = incremental.merge_batch(spark, root, "monthly_performance", rows.where(batch))
+        incremental.refresh_clean_fact(spark, root, f"{root}/clean_fact", months)
+        incremental.refresh_month_totals(spark, f"{root}/clean_fact", f"{root}/month_totals", months)
+    totals = read_partitioned(spark, f"{root}/month_totals")
+    return view_figures({name: view_from_totals(totals, name) for name in AVERAGED_VIEWS})
+
+
+def anonymised_release(spark: SparkSession, raw_dir: str, k: int = 5) -> DataFrame:
+    """Publish employee-months without ids, names and people whose profile fewer than ``k`` share."""
+    store = TableStore(spark, run_folder(spark, "release"))
+    fact = queries.clean_fact_employee_monthly(spark, raw_dir)
+    store.publish("employee_months", release.anonymised_release(fact, k), with_csv=False)
+    return store.read("employee_months")
+
+
 def publish_one_table(spark: SparkSession, raw_dir: str, root: str | None = None, name: str = "dim_employee",
                       as_of=DEFAULT_AS_OF) -> DataFrame:
     """Publish one of the twenty tables of the refresh by name and return the rows of its CSV copy.

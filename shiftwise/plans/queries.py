@@ -10,7 +10,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from shiftwise.operators import (
+    conform,
     dedup,
+    delivery,
     hierarchy,
     kpis,
     learning,
@@ -19,6 +21,7 @@ from shiftwise.operators import (
     quality,
     staging,
     stores,
+    totals,
     views,
     workforce,
 )
@@ -480,3 +483,26 @@ def store_department_staffing(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 def manager_span_of_control(spark: SparkSession, raw_dir: str) -> DataFrame:
     return workforce.manager_span_of_control(upsert_dim_employee(spark, raw_dir))
+
+
+# -- watching the extracts and what follows from them -------------------------
+def delivery_gaps(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Missing months of employees and store departments, outcomes counted for the store and department they belong to."""
+    outcomes, known = staged(spark, raw_dir, "business_outcomes"), _stores(spark, raw_dir)
+    repairs = conform.key_repairs(staged(spark, raw_dir, "employees"), outcomes, known)
+    repaired = dedup.latest_business_outcomes(conform.repair_keys(outcomes, repairs, "business_outcomes"))
+    return delivery.delivery_gaps(incremental_month_refresh(spark, raw_dir), upsert_role_kpis(spark, raw_dir),
+                                  repaired.join(known, "store_id", "left_semi"), upsert_dim_employee(spark, raw_dir))
+
+
+def drilldown_totals(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return totals.drilldown_totals(fact(spark, raw_dir))
+
+
+def training_before_after(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return performance.training_before_after(
+        dedup.latest_performance(staged(spark, raw_dir, "monthly_performance"), ["performance_rating", "training_hours"]))
+
+
+def performance_drivers(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return performance.performance_drivers(clean_fact_employee_monthly(spark, raw_dir))
