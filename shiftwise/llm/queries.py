@@ -26,7 +26,8 @@ def cut_repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
 
 def mix_documents(spark: SparkSession, folder: str) -> DataFrame:
     """How many words a mix of 1.5 times the corpus takes from each document, sources weighted 5, 2, 1 in turn."""
-    return source_mix.weighted_mix(_table(spark, folder, "documents"), MIX_WEIGHTS, MIX_SHARE)
+    mix = source_mix.weighted_mix(_table(spark, folder, "documents"), MIX_WEIGHTS, MIX_SHARE)
+    return mix.select(*[c for c in mix.columns if c != "source"], "source")
 
 
 def near_copy_groups(spark: SparkSession, folder: str) -> DataFrame:
@@ -54,7 +55,8 @@ def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
 
 def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
     """Credentials in each document."""
-    return secrets.secret_spans(_table(spark, folder, "documents"))
+    spans = secrets.secret_spans(_table(spark, folder, "documents"))
+    return spans.select(*[c for c in spans.columns if c != "n_guess"], "n_guess")
 
 
 def document_personal_data(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,8 +1,10 @@
+import math
 import random
 
+import numpy as np
 from pyspark.sql import functions as F
 
-from shiftwise.llm.toxicity import fit_toxicity, score_toxicity
+from shiftwise.llm.toxicity import FtrlSettings, fit_toxicity, ftrl, score_toxicity
 
 
 def made_up(n, seed):
@@ -27,6 +29,29 @@ def test_held_out_accuracy(spark):
     assert (again.weights == model.weights).all()
 
 
+def test_updates_are_those_of_a_plain_loop():
+    rng = random.Random(4)
+    examples = [(int(i % 4 == 0), sorted(rng.sample(range(30), 6)) + [40] * (i % 4 == 0)) for i in range(60)]
+    s = FtrlSettings(alpha=0.7, beta=0.5, l1=0.05, l2=0.1, epochs=2)
+    model = ftrl([(label, np.array(at)) for label, at in examples], s)
+    z, n, l1 = [0.0] * 50, [0.0] * 50, s.l1 * math.sqrt(60)
+
+    def weight(i):
+        if abs(z[i]) <= l1:
+            return 0.0
+        return -(z[i] - math.copysign(l1, z[i])) / ((s.beta + math.sqrt(n[i])) / s.alpha + s.l2)
+
+    for label, at in examples * s.epochs:
+        w = {i: weight(i) for i in at}
+        g = 1 / (1 + math.exp(-model.offset - sum(w.values()))) - label
+        for i in at:
+            z[i] += g - (math.sqrt(n[i] + g * g) - math.sqrt(n[i])) / s.alpha * w[i]
+            n[i] += g * g
+    expected = {i: weight(i) for i in range(50) if weight(i)}
+    assert list(model.coordinates) == list(expected) and np.allclose(model.weights, list(expected.values()))
+    assert 40 in expected and len(expected) < 31
+
+
 def test_odd_rows(spark):
     labels = spark.createDataFrame([(1, 1), (1, 0), (2, None), (None, 1)], "doc_id long, toxic int")
     rows = spark.createDataFrame([(1, "bad", 5.0), (1, "bad", 5.0), (None, None, None), (3, "", 1.0)],
