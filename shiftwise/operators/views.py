@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from shiftwise.functions.bins import TRAINING_BUCKETS, label_bins
 from shiftwise.functions.numeric import exact_mean, exact_total, half_even, percentage
 from shiftwise.operators.model import dim_manager
+from shiftwise.operators.quantiles import with_quantiles
 
 
 def _non_null(df: DataFrame, *keys: str) -> DataFrame:
@@ -37,16 +38,14 @@ def v_turnover_by_department(employees: DataFrame) -> DataFrame:
 def v_salary_by_job_level(employees: DataFrame) -> DataFrame:
     """Mean and exact median salary and salaried headcount per job level and department.
 
-    The median is Spark's exact ``percentile`` aggregate, whose state is a
-    map from distinct value to count: it combines partially on the map side
-    and holds one entry per distinct salary of a group, not one per row.
+    The median is selected by value ranges, so no task holds all salaries of a group.
     """
-    salary = F.col("base_salary_annual")
-    return (_non_null(employees, "job_level", "department").groupBy("job_level", "department").agg(
-        exact_mean(salary, 2).alias("avg_salary"),
-        half_even(F.median(salary), 2).alias("median_salary"),
-        F.count(salary).alias("employee_count"))
-        .orderBy(F.asc("job_level"), F.desc_nulls_last("avg_salary"), F.asc("department")))
+    keys, salary = ["job_level", "department"], F.col("base_salary_annual")
+    known = _non_null(employees, *keys)
+    agg = known.groupBy(*keys).agg(exact_mean(salary, 2).alias("avg_salary"), F.count(salary).alias("employee_count"))
+    return (with_quantiles(agg, known, keys, salary, {"median_salary": 0.5})
+            .select(*keys, "avg_salary", half_even(F.col("median_salary"), 2).alias("median_salary"), "employee_count")
+            .orderBy(F.asc("job_level"), F.desc_nulls_last("avg_salary"), F.asc("department")))
 
 
 def v_performance_by_month(fact: DataFrame) -> DataFrame:
