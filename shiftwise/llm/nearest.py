@@ -161,7 +161,8 @@ def nearest_neighbours(vectors: DataFrame, queries: Column, id_column: str = "ve
     original vectors in double precision; ties go to the smaller id.  Ids are
     integers, and a row is never its own neighbour.  Vectors that are null, all
     zero or hold a null, NaN or infinite component take no part, nor do those
-    shorter than the longest.  Repeated rows count once.  ``axes`` is a power of
+    without the commonest number of dimensions (of equally common ones, the
+    largest).  Repeated rows count once.  ``axes`` is a power of
     two above the number of dimensions, by default the next one.
 
     Copies of one vector are kept up to ``neighbours + 1`` times as candidates,
@@ -173,10 +174,11 @@ def nearest_neighbours(vectors: DataFrame, queries: Column, id_column: str = "ve
     # vectors too short for their squares count as the shortest that have some
     squares = F.aggregate("vector", F.lit(0.0), lambda total, x: total + x.cast("double") * x.cast("double"))
     norm = F.greatest(F.sqrt(squares), F.lit(1e-162))
-    largest = good.agg(F.max(F.struct(F.size("vector").alias("size"), norm.alias("norm"))).alias("one")).first()["one"]
-    if largest is None:
+    commonest = (good.groupBy(F.size("vector").alias("size")).agg(F.count(F.lit(1)).alias("rows"), F.max(norm).alias("norm"))
+                 .agg(F.max(F.struct("rows", "size", "norm")).alias("one")).first()["one"])
+    if commonest is None:
         return spark.createDataFrame([], "query_id long, rank int, vec_id long, score double")
-    dimensions, longest = largest
+    _, dimensions, longest = commonest
     axes = axes or 1 << dimensions.bit_length()
     band = F.floor(F.log2(F.lit(longest) / norm)).cast("int")
     in_band = {r["band"]: r["norm"] for r in good.where(F.size("vector") == dimensions).groupBy(band.alias("band"))

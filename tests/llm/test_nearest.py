@@ -63,3 +63,9 @@ def test_small_tables_return_all_candidates(spark):
         assert [(r.query_id, r.rank) for r in out] == [(q, k) for q in range(0, size, 20) for k in range(1, count + 1)]
         if size == 15:
             assert [(r.query_id, r.vec_id) for r in out] == [(q, i) for q, row in plain(list(range(size)), vectors[:size], 20) for i, _ in row]
+
+
+def test_one_vector_with_more_dimensions_hides_no_others(spark):
+    rows = spark.createDataFrame([(0, [1.0, 0.0]), (1, [2.0, 1.0]), (2, [3.0, 1.0]), (20, [9.0, 9.0, 9.0])], "vec_id long, embedding array<double>")
+    out = nearest_neighbours(rows, F.col("vec_id") % 20 == 0).orderBy("rank").collect()
+    assert [tuple(r) for r in out] == [(0, 1, 2, 3.0), (0, 2, 1, 2.0)]
