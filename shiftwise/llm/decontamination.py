@@ -37,8 +37,11 @@ UNSPACED = r"\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}
 
 
 def spaced(text: Column) -> Column:
-    """Lower-case text with blanks around characters of unspaced scripts and in place of punctuation beyond ASCII."""
-    return F.regexp_replace(F.lower(text), rf"([{UNSPACED}])|[^\p{{L}}\p{{M}}\p{{N}}\x00-\x7F]", " $1 ")
+    """Lower-case text with blanks around characters of unspaced scripts and in place of punctuation beyond ASCII.
+
+    The pattern first looks whether a character is ASCII, which is several times faster than trying all scripts.
+    """
+    return F.regexp_replace(F.lower(text), rf"(?=[^\x00-\x7F])(?:([{UNSPACED}])|[^\p{{L}}\p{{M}}\p{{N}}])", " $1 ")
 
 
 def expanded(low: np.ndarray, high: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
