@@ -9,10 +9,22 @@ from shiftwise.functions.numeric import EXACT, half_even
 from shiftwise.operators import dedup
 from shiftwise.operators.staging import stage_business_outcomes, stage_monthly_performance
 from shiftwise.sources.partitioned import merge_months, read_partitioned
-from shiftwise.sources.raw import bind_raw, raw_schema
+from shiftwise.sources.raw import bind_raw, raw_path, raw_schema
 from shiftwise.sources.tables import TableStore
 
 
+def extract_files(spark: SparkSession, root: str, table: str) -> dict[str, str]:
+    """Where a stream finds the files of the extract ``<table>.parquet`` under ``root``: as ``source`` and ``file_glob``.
+
+    An extract may be one file or a folder of them, whose names then say nothing about the table.
+    """
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(raw_path(root, table))
+    files = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if files.getFileStatus(path).isDirectory():
+        return {"source": raw_path(root, table)}
+    return {"source": root, "file_glob": path.getName()}
+
+
 def read_raw_stream(spark: SparkSession, source: str, table: str, max_files_per_trigger: int | None = None,
                     file_glob: str | None = None) -> DataFrame:
     """Parquet extract files arriving in the folder ``source`` as a stream, bound like the batch reader.

@@ -4,10 +4,12 @@ import os
 import time
 from concurrent.futures import ThreadPoolExecutor
 
+import pytest
 from pyspark.sql import functions as F
 
 from shiftwise.operators import dedup
 from shiftwise.plans import queries as q
+from shiftwise.sources.raw import raw_path, raw_schema
 from shiftwise.sources.tables import TableStore
 from shiftwise.streaming import jobs
 
@@ -112,3 +114,19 @@ def test_stream_alerts_are_written_once(spark, sf001, scratch):
     keys = ["store_id", "department", "year_month", "Extracted_At"]
     assert got.count() == got.select(*keys).distinct().count()
     assert sorted(got.collect()) == sorted(q.stream_store_achievement_alerts(spark, sf001).collect())
+
+
+@pytest.mark.parametrize("query", ["stream_department_satisfaction"])
+def test_stream_reads_an_extract_of_one_file_and_of_a_folder_of_files(spark, scratch, query):
+    values = {"Year_Month": "2024-0%d", "Employee_Id": "E%d", "Store_Id": "S%d", "Department": "D%d", "Sales_Target": 100, "Extracted_At": None}
+    for table in ("employees", "stores", "monthly_performance", "business_outcomes"):
+        rows = [[v % i if isinstance(v, str) else v for v in (values.get(f.name, float(i) if f.dataType.typeName() == "double" else None)
+                                                             for f in raw_schema(table))] for i in (1, 2, 3)]
+        made = spark.createDataFrame(rows, raw_schema(table)).withColumn("Extracted_At", F.lit("2024-05-01").cast("timestamp"))
+        made = made if table != "stores" else made.drop("Extracted_At")
+        made.repartition(3).write.parquet(raw_path(f"{scratch}/folders", table))
+        made.coalesce(1).write.parquet(f"{scratch}/one/{table}")
+        os.makedirs(f"{scratch}/files", exist_ok=True)
+        os.link(os.path.join(scratch, "one", table, _files(f"{scratch}/one/{table}")[0]), raw_path(f"{scratch}/files", table))
+    found = [sorted(getattr(q, query)(spark, f"{scratch}/{layout}").collect()) for layout in ("files", "folders")]
+    assert len(found[0]) == 3 and found[0] == found[1]
