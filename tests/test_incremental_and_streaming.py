@@ -116,7 +116,8 @@ def test_stream_alerts_are_written_once(spark, sf001, scratch):
     assert sorted(got.collect()) == sorted(q.stream_store_achievement_alerts(spark, sf001).collect())
 
 
-@pytest.mark.parametrize("query", ["stream_department_satisfaction", "stream_monthly_performance_avg", "stream_performance_ingest"])
+@pytest.mark.parametrize("query", ["stream_department_satisfaction", "stream_monthly_performance_avg", "stream_performance_ingest",
+                                   "stream_store_achievement_alerts"])
 def test_stream_reads_an_extract_of_one_file_and_of_a_folder_of_files(spark, scratch, query):
     values = {"Year_Month": "2024-0%d", "Employee_Id": "E%d", "Store_Id": "S%d", "Department": "D%d", "Sales_Target": 100, "Extracted_At": None}
     for table in ("employees", "stores", "monthly_performance", "business_outcomes"):
