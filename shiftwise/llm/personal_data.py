@@ -49,7 +49,6 @@ HINTS = {"email": "@", "phone": "+"}
 CONTEXT = 32
 CONTEXT_WORDS = r"(?i)(phone|tel|call|mobile|fax|mail|contact|card|visa|account|iban|ssn|address|reach)"
 FEATURES = ["digits", "letters", "size", "separators", "groups", "variety", "checked", "named"]
-SAMPLE_ROWS = 4000
 PRECISION = 0.95
 FOUND = "array<struct<kind: string, start: int, end: int, value: string, before: string, valid: boolean>>"
 
@@ -141,29 +140,32 @@ def _features(spans: DataFrame) -> DataFrame:
                "separators": F.length(F.regexp_replace(value, "[A-Za-z0-9]", "")),
                "groups": F.size(F.split(value, "[^A-Za-z0-9]+")), "variety": F.size(F.array_distinct(F.split(number, ""))),
                "checked": F.length(number).between(13, 19) & luhn(number), "named": F.col("before").rlike(CONTEXT_WORDS)}
-    return VectorAssembler(inputCols=FEATURES, outputCol="features").transform(
-        spans.withColumns({name: column.cast("double") for name, column in columns.items()}))
+    return spans.withColumns({name: column.cast("double") for name, column in columns.items()})
 
 
-def accepted(spans: DataFrame, *, sample_rows: int = SAMPLE_ROWS, precision: float = PRECISION) -> DataFrame:
+def accepted(spans: DataFrame, *, precision: float = PRECISION) -> DataFrame:
     """The proposed spans that the trees take for personal data, each with its ``chance``.
 
-    The trees are fitted on half of at most ``sample_rows`` strict candidates,
-    chosen by a hash of their content; on the other half the lowest threshold that
-    reaches ``precision`` is found.  Without both valid and invalid examples, or
+    The trees are fitted on half of all strict candidates, chosen by a hash of
+    their content; on the other half the lowest threshold that reaches
+    ``precision`` is found.  Candidates with equal features count as one row with
+    their number as its weight.  Without both valid and invalid examples, or
     without such a threshold, nothing is accepted.
     """
     proposed = spans.where(F.col("kind") == PROPOSED)
     turn = F.xxhash64("value", "before", "start")
-    sample = saved(_features(spans.where(F.col("kind") != PROPOSED).orderBy(turn, "id").limit(sample_rows))
-                   .select("features", F.col("valid").cast("double").alias("label"), (F.pmod(turn, F.lit(2)) == 0).alias("fit")), "candidates")
-    labels = {r["label"] for r in sample.where("fit").select("label").distinct().collect()}
+    vectors = VectorAssembler(inputCols=FEATURES, outputCol="features")
+    known = vectors.transform(saved(
+        _features(spans.where(F.col("kind") != PROPOSED))
+        .groupBy(*FEATURES, F.col("valid").cast("double").alias("label"), (F.pmod(turn, F.lit(2)) == 0).alias("fit"))
+        .agg(F.count(F.lit(1)).cast("double").alias("weight")).orderBy(*FEATURES, "label", "fit"), "candidates"))
+    labels = {r["label"] for r in known.where("fit").select("label").distinct().collect()}
     if labels != {0.0, 1.0}:
         return proposed.withColumn("chance", F.lit(0.0)).limit(0)
-    model = GBTClassifier(maxIter=8, maxDepth=3, stepSize=0.3, seed=1).fit(sample.where("fit"))
+    model = GBTClassifier(maxIter=8, maxDepth=3, stepSize=0.3, seed=1, weightCol="weight").fit(known.where("fit"))
     chance = vector_to_array("probability")[1]
-    steps = (model.transform(sample.where("not fit")).select(F.floor(chance * 20).alias("step"), "label")
-             .groupBy("step").agg(F.sum("label").alias("right"), F.count(F.lit(1)).alias("n")).orderBy(F.desc("step")).collect())
+    steps = (model.transform(known.where("not fit")).select(F.floor(chance * 20).alias("step"), "label", "weight")
+             .groupBy("step").agg(F.sum(F.col("label") * F.col("weight")).alias("right"), F.sum("weight").alias("n")).orderBy(F.desc("step")).collect())
     threshold, right, n = None, 0.0, 0
     for row, below in zip(steps, [*(r["step"] for r in steps[1:]), -1]):
         right, n = right + row["right"], n + row["n"]
@@ -171,7 +173,7 @@ def accepted(spans: DataFrame, *, sample_rows: int = SAMPLE_ROWS, precision: flo
             threshold = max(0.5, (below + 1) / 20)  # down to the next candidates that were seen
     if threshold is None:
         return proposed.withColumn("chance", F.lit(0.0)).limit(0)
-    return model.transform(_features(proposed)).where(chance >= threshold).select(*spans.columns, chance.alias("chance"))
+    return model.transform(vectors.transform(_features(proposed))).where(chance >= threshold).select(*spans.columns, chance.alias("chance"))
 
 
 def likeliest(spans: DataFrame) -> DataFrame:
@@ -188,7 +190,7 @@ def likeliest(spans: DataFrame) -> DataFrame:
 
 
 def personal_data(documents: DataFrame, id_column: str = "doc_id", text_column: str = "text", *,
-                  sample_rows: int = SAMPLE_ROWS, precision: float = PRECISION) -> DataFrame:
+                  precision: float = PRECISION) -> DataFrame:
     """Personal data of each document, one row per input row.
 
     Columns: the id, n_email, n_ip, n_card, n_phone, base_sha256 (digest of the strict
@@ -203,7 +205,7 @@ def personal_data(documents: DataFrame, id_column: str = "doc_id", text_column:
     spans = F.filter(F.concat("found", parts()), lambda x: (x["kind"] != PROPOSED) | apart(x))
     loose = (found.select("id", "key", F.explode(spans).alias("x"))
              .select("id", "key", "x.*"))
-    more = (likeliest(accepted(loose, sample_rows=sample_rows, precision=precision))
+    more = (likeliest(accepted(loose, precision=precision))
             .withColumnsRenamed({"id": "more_id", "key": "more_key"}))
     listed = lambda spans, kind: F.transform(spans, lambda x: F.concat_ws(":", F.lit(kind) if kind else x["kind"], x["start"], x["end"]))
     count = lambda kind: F.size(F.filter("strict", lambda x: x["kind"] == kind)).cast("long").alias(f"n_{kind}")

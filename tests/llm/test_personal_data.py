@@ -4,7 +4,7 @@ import re
 
 from pyspark.sql import functions as F
 
-from shiftwise.llm.personal_data import candidates, likeliest, personal_data
+from shiftwise.llm.personal_data import accepted, candidates, likeliest, personal_data
 
 # Addresses and numbers in this file are made up for the tests.
 PATTERNS = [("email", r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+"), ("ip", r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)"),
@@ -83,3 +83,13 @@ def test_likeliest_of_overlapping_spans(spark):
     rows = [(1, 1, 0, 5, 0.6), (1, 1, 4, 9, 0.8), (1, 1, 8, 12, 0.9), (1, 1, 8, 14, 0.9), (1, 1, 14, 20, 0.7), (None, 1, 0, 5, 0.6)]
     out = likeliest(spark.createDataFrame(rows, "id long, key long, start int, end int, chance double")).collect()
     assert {r.id: [tuple(x) for x in r.more] for r in out} == {1: [(0, 5), (8, 14), (14, 20)], None: [(0, 5)]}
+
+
+def test_trees_learn_from_every_strict_candidate(spark):
+    shapes = {"phone": ("+1 555 010 9999", "phone ", True), "card": ("1234567890123", "serial ", False), "likely": ("555 010 9999", "phone ", False)}
+    kind = F.when(F.col("id") < 30_000, "phone").when(F.col("id") < 30_010, "card").otherwise("likely")
+    fields = [F.coalesce(*[F.when(F.col("kind") == k, F.lit(v[i])) for k, v in shapes.items()]).alias(n)
+              for i, n in enumerate(("value", "before", "valid"))]
+    spans = (spark.range(30_011).withColumn("kind", kind)
+             .select("id", F.col("id").alias("key"), "kind", F.col("id").cast("int").alias("start"), F.col("id").cast("int").alias("end"), *fields))
+    assert [r.value for r in accepted(spans).collect()] == ["555 010 9999"]
