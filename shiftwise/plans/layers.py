@@ -88,6 +88,16 @@ def csv_order(name: str) -> list | None:
     return [F.desc_nulls_last(c) if desc else F.asc_nulls_last(c) for c, desc in spec]
 
 
+def csv_copy(name: str) -> dict:
+    """How ``TableStore.publish`` makes the CSV copy of ``name``.
+
+    Reports are sorted plain text.  The others hold a row per employee, store or month, and as plain
+    text would take most of what a refresh writes, so they are compressed; ``export_bi_csv`` writes all as plain text.
+    """
+    order = csv_order(name)
+    return {"csv_order": order, "csv_compression": "none" if order else "gzip"}
+
+
 def _summary(spark: SparkSession, rows: list[tuple[str, int]]) -> DataFrame:
     return spark.createDataFrame(rows, "table_name string, row_count bigint")
 
@@ -113,7 +123,7 @@ def _publish(store: TableStore, name: str, df: DataFrame, fingerprint: str | Non
         current = store.current(name)
         if current is not None and current.get("fingerprint") == fingerprint:
             return int(current["row_count"])
-    record = store.publish(name, df, fingerprint=fingerprint, csv_order=csv_order(name))
+    record = store.publish(name, df, fingerprint=fingerprint, **csv_copy(name))
     return int(record["row_count"])
 
 

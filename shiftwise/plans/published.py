@@ -29,7 +29,7 @@ from shiftwise.sources.tables import TableStore
 def publish_table(spark: SparkSession, raw_dir: str, root: str, name: str) -> DataFrame:
     """Build the table ``name`` of ``plans.queries``, publish it under ``root`` as Parquet and CSV, and read it back in order."""
     store, order = TableStore(spark, root), layers.csv_order(name)
-    store.publish(name, getattr(queries, name)(spark, raw_dir), csv_order=order)
+    store.publish(name, getattr(queries, name)(spark, raw_dir), **layers.csv_copy(name))
     rows = store.read(name)
     return rows.orderBy(*order) if order else rows
 
@@ -174,7 +174,7 @@ def publish_one_table(spark: SparkSession, raw_dir: str, root: str | None = None
     if name not in (*RAW_TABLES, *layers.ANALYTICS_TABLES):
         raise ValueError(f"no table is called {name!r}")
     store, order = TableStore(spark, root or run_folder(spark, "tables")), layers.csv_order(name)
-    store.publish(name, layers.build_table(name, {t: staged(spark, raw_dir, t, as_of) for t in RAW_TABLES}), csv_order=order)
+    store.publish(name, layers.build_table(name, {t: staged(spark, raw_dir, t, as_of) for t in RAW_TABLES}), **layers.csv_copy(name))
     rows = store.read_csv(name)
     return rows.orderBy(*order) if order else rows
 

@@ -48,9 +48,10 @@ def csv_ready(df: DataFrame) -> DataFrame:
     return df.select(*cols)
 
 
-def write_csv(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
-    """CSV with a header, doubled quotes, untrimmed text and empty fields for nulls."""
+def write_csv(df: DataFrame, path: str, mode: str = "errorifexists", compression: str = "none") -> None:
+    """CSV with a header, doubled quotes, untrimmed text and empty fields for nulls; ``compression`` may be ``gzip``."""
     (df.write.mode(mode)
+       .option("compression", compression)
        .option("header", True)
        .option("quote", '"')
        .option("escape", '"')

@@ -108,11 +108,13 @@ class TableStore:
         csv_order: list | None = None,
         partition_by: list[str] | None = None,
         with_csv: bool = True,
+        csv_compression: str = "none",
     ) -> dict:
         """Write ``df`` as a new version of ``name`` (Parquet, then CSV made from it) and commit it.
 
         ``csv_order`` re-sorts rows for the CSV copy, since a Parquet scan
-        does not keep the row order of a sorted result.
+        does not keep the row order of a sorted result.  ``csv_compression``
+        (``gzip``) makes the copy several times smaller; its files then end in ``.csv.gz``.
         """
         version = f"{time.strftime('%Y%m%dT%H%M%S')}-{uuid.uuid4().hex[:12]}"
         base = f"{self.root}/{name}/{version}"
@@ -127,7 +129,7 @@ class TableStore:
             ordered = written.select(*columns)
             if csv_order:
                 ordered = ordered.orderBy(*csv_order)
-            write_csv(csv_ready(ordered), f"{base}/csv")
+            write_csv(csv_ready(ordered), f"{base}/csv", compression=csv_compression)
         record = {
             "table": name,
             "version": version,

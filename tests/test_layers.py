@@ -87,3 +87,13 @@ def test_quarantine_table_is_published(spark, sf0001, scratch):
     assert summary[0].row_count == expected.count()
     got = TableStore(spark, scratch).read("quarantined_raw_rows")
     assert sorted(got.collect(), key=str) == sorted(expected.collect(), key=str)
+
+
+def test_row_level_csv_copies_are_compressed_and_whole(spark, scratch):
+    rows = spark.createDataFrame([(1, 'a "quoted" text,\n in two lines ', 0.1), (2, None, 24332751.82)], "i int, t string, x double")
+    store = TableStore(spark, scratch)
+    for name in ("fact_employee_monthly", "v_store_revenue"):
+        store.publish(name, rows, **{**layers.csv_copy(name), "csv_order": None})
+    ends = {n: {f.split(".", 1)[1] for f in os.listdir(store.path(n, "csv")) if f.startswith("part-")} for n in ("fact_employee_monthly", "v_store_revenue")}
+    assert ends == {"fact_employee_monthly": {"csv.gz"}, "v_store_revenue": {"csv"}}
+    assert sorted(store.read_csv("fact_employee_monthly").collect()) == sorted(rows.collect())
