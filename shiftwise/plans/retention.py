@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from shiftwise.operators.dedup import current_employees
 from shiftwise.operators.staging import DEFAULT_AS_OF
-from shiftwise.plans.layers import BUILDERS
+from shiftwise.plans.layers import BUILDERS, csv_copy
 from shiftwise.session import checkpoint_root
 from shiftwise.sources.tables import TableStore
 
@@ -45,9 +45,9 @@ def erase_expired_leavers(spark: SparkSession, staged: dict[str, DataFrame], roo
         report = report.join(staged[name].groupBy("employee_id").agg(F.count(F.lit(1)).alias(column)), "employee_id", "left")
     report = report.join(cleared, "employee_id", "left").na.fill(0)
     for name, df in kept.items():
-        store.publish(name, df)
+        store.publish(name, df, **csv_copy(name))
     written = {name: store.read(name) for name in PERSONAL_TABLES}
     for name in DERIVED_TABLES:
-        store.publish(name, BUILDERS[name](written))
+        store.publish(name, BUILDERS[name](written), **csv_copy(name))
     store.publish("erased_leavers", report)
     return store.read("erased_leavers")
