@@ -218,3 +218,12 @@ def test_segments_cover_every_employee_and_repeat_with_the_seed(spark, sf001):
     assert {r.employee_id for r in first} == employees
     assert {r.segment for r in first} <= {0, 1, 2, 3} and len({r.segment for r in first}) > 1
     assert [(r.employee_id, r.segment) for r in first] == [(r.employee_id, r.segment) for r in again]
+
+
+def test_rows_are_dealt_by_group_before_sketches_are_made(spark):
+    fact = spark.createDataFrame([("S1", dt.date(2024, 1, 1), "A"), ("S1", dt.date(2024, 1, 1), "B"), (None, None, "C")],
+                                 "store_id string, year_month date, employee_id string")
+    found = performance.approx_distinct_employees_by_store_month(fact)
+    plan = found._jdf.queryExecution().executedPlan().toString()  # from the last step down to the first
+    assert plan.index("partial_approx_count_distinct") < plan.index("hashpartitioning(store_id")
+    assert [r.approx_employees for r in found.collect()] == [2]
