@@ -47,3 +47,17 @@ def test_folders_short_rows_and_files_with_only_a_header(spark, scratch):
             out.write(text)
     got = read_csv_files(spark, folder, 5).collect()
     assert sorted(map(str, got)) == sorted(map(str, _by_one_task(spark, folder).collect()))
+
+
+def test_rows_are_saved_in_less_space_than_their_text(spark, scratch):
+    rng = random.Random(3)
+    values = [f"made-up value {rng.random()}" for _ in range(50)]
+    path = os.path.join(scratch, "t.csv")
+    with open(path, "w") as out:
+        out.write("a,b,c\n" + "".join(",".join(rng.choices(values, k=3)) + "\n" for _ in range(20000)))
+    saved = os.path.join(spark.conf.get("spark.checkpoint.dir").removeprefix("file:"), "shiftwise")
+    before = set(os.listdir(saved)) if os.path.isdir(saved) else set()
+    assert read_csv_files(spark, path).count() == 20000
+    new = [os.path.join(saved, folder) for folder in set(os.listdir(saved)) - before]
+    size = sum(os.path.getsize(os.path.join(folder, f)) for folder in new for f in os.listdir(folder))
+    assert 0 < size < os.path.getsize(path) / 10
