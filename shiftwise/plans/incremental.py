@@ -25,7 +25,7 @@ from shiftwise.operators import dedup
 from shiftwise.operators.staging import DEFAULT_AS_OF, stage_table
 from shiftwise.operators.totals import drilldown_totals
 from shiftwise.session import saved
-from shiftwise.sources.partitioned import PartRewrite, prepare_merge, read_partitioned
+from shiftwise.sources.partitioned import PartRewrite, prepare_latest, prepare_merge, read_partitioned
 from shiftwise.sources.raw import raw_schema
 from shiftwise.sources.tables import TableStore
 
@@ -67,7 +67,7 @@ class BatchMerge:
         self.months = good.select("year_month").distinct()
         self.held = prepare_merge(spark, f"{path}_quarantine", dedup.quarantined(staged, keys), DataFrame.distinct,
                                   "trunc(Extracted_At, 'MM')")
-        self.merged = prepare_merge(spark, path, good, lambda rows: dedup.latest_per_key(rows, keys))
+        self.merged = prepare_latest(spark, path, good, keys)
 
     def publish(self) -> DataFrame:
         """Publish the quarantined and the merged rows; returns the touched months."""

@@ -21,6 +21,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shiftwise.operators.dedup import latest_per_key
+from shiftwise.operators.skew import hot_keys
+from shiftwise.session import PARQUET_CODEC
 from shiftwise.sources.tables import TableStore
 
 MONTH = "year_month"
@@ -44,11 +46,17 @@ def _part(expression: str):
     return F.coalesce(F.expr(expression).cast("string"), F.lit(NO_PART))
 
 
+def month_folder():
+    """The column ``FOLDER`` of tables divided by month."""
+    return _part(MONTH)
+
+
 class PartRewrite:
     """New contents for some parts of a table: written when made, visible to readers after ``publish``.
 
     ``build`` returns all rows the parts shall hold.  It is called again when another
-    job publishes one of the parts in between, so it must read its inputs anew.
+    job publishes one of the parts in between, so it must read its inputs anew.  Rows that already
+    lie together by part come with the part in the column ``FOLDER``; others are shuffled for it.
     ``part`` is the SQL expression that divides a new table; an existing one keeps its own.
     """
 
@@ -71,9 +79,9 @@ class PartRewrite:
         rows = self.build(self.parts)
         self.version = f"{time.strftime('%Y%m%dT%H%M%S')}-{uuid.uuid4().hex[:12]}"
         folder = f"{self.path}/{self.version}"
-        (rows.withColumn(FOLDER, _part(self.part)).hint("rebalance", F.col(FOLDER))
-         .write.partitionBy(FOLDER).parquet(folder))
-        self.schema = rows.schema.json()
+        placed = rows if FOLDER in rows.columns else rows.withColumn(FOLDER, _part(self.part)).hint("rebalance", F.col(FOLDER))
+        placed.write.partitionBy(FOLDER).parquet(folder, compression=PARQUET_CODEC)
+        self.schema = rows.drop(FOLDER).schema.json()
         self.written = {f.split("=", 1)[1]: f"{folder}/{f}" for f in self.store.folders(folder) if f.startswith(FOLDER)}
 
     def publish(self) -> None:
@@ -99,15 +107,35 @@ def prepare_merge(spark: SparkSession, path: str, batch: DataFrame, reduce: Call
     more than once: it should come from files.  The parts it touches are read back to the
     driver; their number is bounded by the batch's months or the table's buckets.
     """
+    return PartRewrite(spark, path, part, batch,
+                       lambda parts: reduce(_with_stored(spark, path, batch, parts)).select(*batch.columns))
+
+
+def _with_stored(spark: SparkSession, path: str, batch: DataFrame, parts: list[str]) -> DataFrame:
     store, name = _store(spark, path)
+    return store.read(name, parts).select(*batch.columns).unionByName(batch) if store.current(name) else batch
 
+
+def prepare_latest(spark: SparkSession, path: str, batch: DataFrame, keys: list[str]) -> PartRewrite:
+    """Merge ``batch`` by month as ``prepare_merge`` does; the latest extract of each of ``keys``, which include the month, wins.
+
+    One shuffle by month and a hash of the first key serves both the choice of the latest rows and
+    the files of the months.  Only keys with a large share of the rows are reduced before it.
+    """
     def merged(parts: list[str]) -> DataFrame:
-        rows = store.read(name, parts).select(*batch.columns).unionByName(batch) if store.current(name) else batch
-        return reduce(rows).select(*batch.columns)
+        rows = _with_stored(spark, path, batch, parts)
+        hot = F.broadcast(hot_keys(rows, keys[0]))
+        is_hot = F.col(keys[0]) == F.col("__hot")
+        rows = rows.join(hot, is_hot, "left_anti").unionByName(latest_per_key(rows.join(hot, is_hot, "left_semi"), keys))
+        # So many pieces that every task of the shuffle has work; a month has no more files than pieces.
+        pieces = 1 + 2 * int(spark.conf.get("spark.sql.shuffle.partitions")) // max(len(parts), 1)
+        dealt = (rows.withColumns({FOLDER: month_folder(), "__piece": F.pmod(F.hash(keys[0]), F.lit(pieces))})
+                 .repartition(FOLDER, "__piece"))
+        return latest_per_key(dealt, [FOLDER, "__piece", *keys]).drop("__piece")
 
-    return PartRewrite(spark, path, part, batch, merged)
+    return PartRewrite(spark, path, MONTH, batch, merged)
 
 
 def merge_months(spark: SparkSession, path: str, batch: DataFrame, keys: list[str], reduce=None) -> None:
     """Merge a staged batch (non-null keys) into the table at ``path`` by month; the latest extract wins unless ``reduce`` is given."""
-    prepare_merge(spark, path, batch, reduce or (lambda rows: latest_per_key(rows, keys))).publish()
+    (prepare_merge(spark, path, batch, reduce) if reduce else prepare_latest(spark, path, batch, keys)).publish()

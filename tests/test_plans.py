@@ -2,10 +2,13 @@
 
 import contextlib
 import io
+import re
 
 import pytest
 
+from shiftwise.operators import dedup
 from shiftwise.plans import queries as q
+from shiftwise.sources.partitioned import FOLDER, prepare_latest
 
 PURE_QUERIES = [
     "stage_employees", "dim_manager", "dim_date_spine", "fact_employee_monthly", "v_turnover_by_department",
@@ -47,3 +50,20 @@ def test_view_reads_only_needed_columns(spark, sf0001):
 def test_top_k_per_group_limits_before_shuffle(spark, sf0001):
     plan = _plan(q.top_candidates_per_department(spark, sf0001))
     assert "WindowGroupLimit" in plan
+
+
+def _shuffles(spark, make, columns):
+    """How many shuffles by ``columns`` (a pattern) ``make()`` takes when no table is small enough for a broadcast."""
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        return len(re.findall(rf"Exchange hashpartitioning\({columns}#", make()._jdf.queryExecution().executedPlan().toString()))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+
+
+def test_merged_months_are_written_where_they_are_merged(spark, sf0001, scratch):
+    batch = q.stage_monthly_performance(spark, sf0001).where("year_month is not null")
+    merge = prepare_latest(spark, f"{scratch}/latest", batch, dedup.PERFORMANCE_KEY)
+    assert FOLDER in merge.build(merge.parts).columns  # else all rows would be shuffled again
+    assert _shuffles(spark, lambda: merge.build(merge.parts), FOLDER) == 1
