@@ -24,8 +24,8 @@ from pyspark.sql import functions as F
 from shiftwise.operators import dedup
 from shiftwise.operators.staging import DEFAULT_AS_OF, stage_table
 from shiftwise.operators.totals import drilldown_totals
-from shiftwise.session import saved
-from shiftwise.sources.partitioned import PartRewrite, prepare_latest, prepare_merge, read_partitioned
+from shiftwise.session import saved, session_like
+from shiftwise.sources.partitioned import FOLDER, PartRewrite, month_folder, prepare_latest, prepare_merge, read_partitioned
 from shiftwise.sources.raw import raw_schema
 from shiftwise.sources.tables import TableStore
 
@@ -109,10 +109,18 @@ def months_of(spark: SparkSession, table_root: str, employees: DataFrame) -> Dat
 
 
 def refresh_clean_fact(spark: SparkSession, table_root: str, fact_path: str, months: DataFrame | None = None) -> None:
-    """Recompute the clean fact for ``months`` (all months when None) and replace only those partitions."""
+    """Recompute the clean fact for ``months`` (all months when None) and replace only those partitions.
+
+    Performance and KPI rows are shuffled by employee once, for both joins, and each task writes its
+    share of every month.  The wide rows of the fact are never shuffled; a month has up to one file per task instead.
+    """
+    # Lets a join by employee and month keep rows that already lie together by employee.
+    session = session_like(spark, {"spark.sql.requireAllClusterKeysForCoPartition": "false"})
+
     def fact(parts: list[str]) -> DataFrame:
-        perf, kpis = [read_partitioned(spark, latest_path(table_root, t), parts=parts) for t in ("monthly_performance", "role_kpis")]
-        return dedup.clean_fact(perf, kpis, TableStore(spark, table_root).read("employees_current"))
+        perf, kpis = [read_partitioned(session, latest_path(table_root, t), parts=parts).repartition("employee_id")
+                      for t in ("monthly_performance", "role_kpis")]
+        return dedup.clean_fact(perf, kpis, TableStore(session, table_root).read("employees_current")).withColumn(FOLDER, month_folder())
 
     if months is None:
         months = read_latest(spark, table_root, "monthly_performance").select("year_month").distinct()

@@ -7,8 +7,11 @@ import re
 import pytest
 
 from shiftwise.operators import dedup
+from shiftwise.plans import incremental
 from shiftwise.plans import queries as q
-from shiftwise.sources.partitioned import FOLDER, prepare_latest
+from shiftwise.plans.inputs import raw
+from shiftwise.session import session_like
+from shiftwise.sources.partitioned import FOLDER, PartRewrite, prepare_latest
 
 PURE_QUERIES = [
     "stage_employees", "dim_manager", "dim_date_spine", "fact_employee_monthly", "v_turnover_by_department",
@@ -67,3 +70,17 @@ def test_merged_months_are_written_where_they_are_merged(spark, sf0001, scratch)
     merge = prepare_latest(spark, f"{scratch}/latest", batch, dedup.PERFORMANCE_KEY)
     assert FOLDER in merge.build(merge.parts).columns  # else all rows would be shuffled again
     assert _shuffles(spark, lambda: merge.build(merge.parts), FOLDER) == 1
+
+
+def test_clean_fact_is_written_where_it_is_joined(spark, sf0001, scratch, monkeypatch):
+    for table in ("monthly_performance", "role_kpis"):
+        incremental.merge_batch(spark, scratch, table, raw(spark, sf0001, table))
+    incremental.merge_employee_batch(spark, scratch, raw(spark, sf0001, "employees"))
+    made = []
+    monkeypatch.setattr(incremental, "PartRewrite", lambda *args: made.append(PartRewrite(*args)) or made[0])
+    monkeypatch.setattr(incremental, "session_like", lambda like, settings: session_like(
+        like, {**settings, "spark.sql.autoBroadcastJoinThreshold": "-1"}))
+    incremental.refresh_clean_fact(spark, scratch, f"{scratch}/fact")
+    rows = made[0].build(made[0].parts)
+    assert FOLDER in rows.columns
+    assert _shuffles(spark, lambda: rows, "employee_id") == 3  # one for each input
