@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from shiftwise.operators import dedup
 from shiftwise.operators.staging import DEFAULT_AS_OF, stage_table
 from shiftwise.operators.totals import drilldown_totals
-from shiftwise.session import saved, session_like
+from shiftwise.session import JOIN_CONF, saved, session_like
 from shiftwise.sources.partitioned import FOLDER, PartRewrite, month_folder, prepare_latest, prepare_merge, read_partitioned
 from shiftwise.sources.raw import raw_schema
 from shiftwise.sources.tables import TableStore
@@ -112,15 +112,18 @@ def refresh_clean_fact(spark: SparkSession, table_root: str, fact_path: str, mon
     """Recompute the clean fact for ``months`` (all months when None) and replace only those partitions.
 
     Performance and KPI rows are shuffled by employee once, for both joins, and each task writes its
-    share of every month.  The wide rows of the fact are never shuffled; a month has up to one file per task instead.
+    share of every month.  The wide rows of the fact are neither shuffled nor sorted: both joins keep
+    them in the order of the months they are written to.  A month has up to one file per task.
     """
-    # Lets a join by employee and month keep rows that already lie together by employee.
-    session = session_like(spark, {"spark.sql.requireAllClusterKeysForCoPartition": "false"})
+    session = session_like(spark, JOIN_CONF)
 
     def fact(parts: list[str]) -> DataFrame:
-        perf, kpis = [read_partitioned(session, latest_path(table_root, t), parts=parts).repartition("employee_id")
-                      for t in ("monthly_performance", "role_kpis")]
-        return dedup.clean_fact(perf, kpis, TableStore(session, table_root).read("employees_current")).withColumn(FOLDER, month_folder())
+        perf, kpis = [read_partitioned(session, latest_path(table_root, t), parts=parts).drop("year", "month")
+                      .repartition("employee_id").withColumn(FOLDER, month_folder()) for t in ("monthly_performance", "role_kpis")]
+        # One row per employee: a task's share is small enough to look up, which needs no order by employee.
+        employees = TableStore(session, table_root).read("employees_current").hint("shuffle_hash")
+        perf = perf.withColumns({"year": F.year("year_month"), "month": F.month("year_month")})
+        return dedup.clean_fact(perf, kpis, employees, [FOLDER])
 
     if months is None:
         months = read_latest(spark, table_root, "monthly_performance").select("year_month").distinct()

@@ -129,9 +129,13 @@ def prepare_latest(spark: SparkSession, path: str, batch: DataFrame, keys: list[
         rows = rows.join(hot, is_hot, "left_anti").unionByName(latest_per_key(rows.join(hot, is_hot, "left_semi"), keys))
         # So many pieces that every task of the shuffle has work; a month has no more files than pieces.
         pieces = 1 + 2 * int(spark.conf.get("spark.sql.shuffle.partitions")) // max(len(parts), 1)
+        # The folder stands for the month and what follows from it, which are left out of the shuffle.
+        month = F.col(FOLDER).try_cast("date")
+        derived = {c: v for c, v in ((MONTH, month), ("year", F.year(month)), ("month", F.month(month))) if c in rows.columns}
         dealt = (rows.withColumns({FOLDER: month_folder(), "__piece": F.pmod(F.hash(keys[0]), F.lit(pieces))})
-                 .repartition(FOLDER, "__piece"))
-        return latest_per_key(dealt, [FOLDER, "__piece", *keys]).drop("__piece")
+                 .drop(*derived).repartition(FOLDER, "__piece"))
+        latest = latest_per_key(dealt, [FOLDER, "__piece", *[k for k in keys if k != MONTH]])
+        return latest.withColumns(derived).select(*batch.columns, FOLDER)
 
     return PartRewrite(spark, path, MONTH, batch, merged)
 

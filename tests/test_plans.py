@@ -10,7 +10,7 @@ from shiftwise.operators import dedup
 from shiftwise.plans import incremental
 from shiftwise.plans import queries as q
 from shiftwise.plans.inputs import raw
-from shiftwise.session import session_like
+from shiftwise.session import JOIN_CONF, session_like
 from shiftwise.sources.partitioned import FOLDER, PartRewrite, prepare_latest
 
 PURE_QUERIES = [
@@ -84,3 +84,17 @@ def test_clean_fact_is_written_where_it_is_joined(spark, sf0001, scratch, monkey
     rows = made[0].build(made[0].parts)
     assert FOLDER in rows.columns
     assert _shuffles(spark, lambda: rows, "employee_id") == 3  # one for each input
+
+
+def test_clean_fact_is_written_in_the_order_of_its_join(spark, sf0001, scratch, monkeypatch):
+    for table in ("monthly_performance", "role_kpis"):
+        incremental.merge_batch(spark, scratch, table, raw(spark, sf0001, table))
+    incremental.merge_employee_batch(spark, scratch, raw(spark, sf0001, "employees"))
+    made = []
+    monkeypatch.setattr(incremental, "PartRewrite", lambda *args: made.append(PartRewrite(*args)) or made[0])
+    monkeypatch.setattr(incremental, "session_like", lambda like, settings: session_like(
+        like, {**settings, "spark.sql.autoBroadcastJoinThreshold": "-1"}))
+    incremental.refresh_clean_fact(spark, scratch, f"{scratch}/fact")
+    written = made[0].build(made[0].parts).sortWithinPartitions(FOLDER)
+    # Performance and KPI rows are sorted for their join; the wide rows of the fact never are.
+    assert len(re.findall(r"\bSort \[", written._jdf.queryExecution().executedPlan().toString())) == 2
