@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 from shiftwise import __version__
 from shiftwise.operators import model, views
 from shiftwise.operators.staging import DEFAULT_AS_OF, stage_table
+from shiftwise.session import JOIN_CONF, session_like
 from shiftwise.sources.raw import RAW_TABLES, find_raw, read_raw
 from shiftwise.sources.tables import TableStore
 
@@ -174,7 +175,8 @@ def build_analytics_layer(
     Dimensions and the fact are written first (concurrently); the views
     then read the written fact and are written concurrently as well.
     """
-    staged, out = TableStore(spark, staging_root), TableStore(spark, analytics_root)
+    session = session_like(spark, JOIN_CONF)
+    staged, out = TableStore(session, staging_root), TableStore(session, analytics_root)
     tables = {t: staged.read(t) for t in RAW_TABLES}
 
     def publish(names) -> list[tuple[str, int]]:

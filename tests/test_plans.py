@@ -98,3 +98,9 @@ def test_clean_fact_is_written_in_the_order_of_its_join(spark, sf0001, scratch,
     written = made[0].build(made[0].parts).sortWithinPartitions(FOLDER)
     # Performance and KPI rows are sorted for their join; the wide rows of the fact never are.
     assert len(re.findall(r"\bSort \[", written._jdf.queryExecution().executedPlan().toString())) == 2
+
+
+def test_one_shuffle_serves_both_joins_of_the_fact(spark, sf0001):
+    session = session_like(spark, {**JOIN_CONF, "spark.sql.autoBroadcastJoinThreshold": "-1"})
+    assert _shuffles(session, lambda: q.fact_employee_monthly(session, sf0001), r"employee_id#\d+, __\w+") == 3  # one for each input
+    assert sorted(map(str, q.fact_employee_monthly(session, sf0001).collect())) == sorted(map(str, q.fact_employee_monthly(spark, sf0001).collect()))
